@@ -189,3 +189,116 @@ def daily_arrivals_trend(immigrations: DataFrame, time: DataFrame, days: int = 7
         F.coalesce(F.col("travellers"), F.lit(0)).cast("bigint").alias("travellers"),
         (F.coalesce(F.col("window_sum"), F.lit(0)).cast("double") / days).alias("trailing_7d"),
     )
+
+
+# --- DuckDB SQL for the analyses over the warehouse's common table expressions,
+# used as test oracles ---
+
+def _oracle(select: str) -> str:
+    from .star import warehouse_sql
+
+    return warehouse_sql(select)
+
+
+TOP_ENTRY_CITIES_SQL = _oracle("""
+SELECT CAST(row_number() OVER (ORDER BY arrivals DESC, city_code) AS INTEGER) AS rank,
+       city_code, city, state_code, arrivals
+FROM (
+  SELECT f.city_code, p.city, f.state_code, count(DISTINCT f.id) AS arrivals
+  FROM fact f LEFT JOIN ports p ON f.city_code = p.code
+  GROUP BY f.city_code, p.city, f.state_code
+) ORDER BY arrivals DESC, city_code LIMIT 10
+""")
+
+TOP_ORIGIN_COUNTRIES_SQL = _oracle("""
+SELECT CAST(row_number() OVER (ORDER BY travellers DESC, country) AS INTEGER) AS rank, country, travellers
+FROM (SELECT country, count(DISTINCT immigrant_id) AS travellers FROM immigrants GROUP BY country)
+ORDER BY travellers DESC, country LIMIT 10
+""")
+
+TOP_OCCUPATIONS_SQL = _oracle("""
+SELECT CAST(row_number() OVER (ORDER BY travellers DESC, occupation) AS INTEGER) AS rank, occupation, travellers
+FROM (SELECT occupation, count(DISTINCT immigrant_id) AS travellers FROM immigrants
+      WHERE occupation IS NOT NULL GROUP BY occupation)
+ORDER BY travellers DESC, occupation LIMIT 10
+""")
+
+ARRIVALS_VS_TEMPERATURE_SQL = _oracle("""
+SELECT a.city_code, a.month, a.arrivals, t.avg_temp
+FROM (SELECT city_code, month, count(DISTINCT id) AS arrivals FROM fact GROUP BY city_code, month) a
+LEFT JOIN (SELECT city_code, month, avg(avg_temp) AS avg_temp FROM dim_temperature GROUP BY city_code, month) t
+  ON a.city_code = t.city_code AND a.month = t.month
+""")
+
+MONTHLY_ARRIVALS_BY_STATE_SQL = _oracle("""
+SELECT year, month, state_code, count(DISTINCT id) AS travellers, count(*) AS fact_rows
+FROM fact GROUP BY year, month, state_code
+""")
+
+ARRIVALS_BY_VISA_AND_MODE_SQL = _oracle("""
+SELECT visa_category, mode, count(DISTINCT immigrant_id) AS travellers,
+       count(DISTINCT immigrant_id) / (SELECT count(DISTINCT immigrant_id) FROM immigrants) AS share
+FROM immigrants GROUP BY visa_category, mode
+""")
+
+ORIGIN_DESTINATION_MATRIX_SQL = _oracle("""
+SELECT i.country, f.state_code, count(DISTINCT f.id) AS travellers
+FROM fact f JOIN immigrants i ON f.id = i.immigrant_id
+GROUP BY i.country, f.state_code
+""")
+
+VISA_TYPE_MIX_BY_COUNTRY_SQL = _oracle("""
+SELECT g.country, g.visa_type, g.travellers, g.travellers / c.total AS share
+FROM (SELECT country, visa_type, count(DISTINCT immigrant_id) AS travellers FROM immigrants GROUP BY country, visa_type) g
+JOIN (SELECT country, count(DISTINCT immigrant_id) AS total FROM immigrants GROUP BY country) c
+  ON g.country IS NOT DISTINCT FROM c.country
+""")
+
+ARRIVALS_PER_CAPITA_BY_CITY_SQL = _oracle("""
+SELECT c.city_code, c.city, c.state_code, c.total_population, coalesce(t.travellers, 0) AS travellers,
+       coalesce(t.travellers, 0) * 1000.0 / nullif(c.total_population, 0) AS per_thousand
+FROM dim_cities c LEFT JOIN (SELECT city_code, count(DISTINCT id) AS travellers FROM fact GROUP BY city_code) t
+  ON c.city_code = t.city_code
+""")
+
+ARRIVALS_VS_FOREIGN_BORN_BY_STATE_SQL = _oracle("""
+SELECT s.state_code, s.state, coalesce(t.travellers, 0) AS travellers,
+       coalesce(t.travellers, 0) * 100000.0 / nullif(s.population, 0) AS per_100k,
+       s.foreign_born / nullif(s.population, 0) AS foreign_born_share
+FROM dim_states s LEFT JOIN (SELECT state_code, count(DISTINCT id) AS travellers FROM fact GROUP BY state_code) t
+  ON s.state_code = t.state_code
+""")
+
+PORT_AIRPORT_FANOUT_SQL = _oracle("""
+SELECT a.city_code, a.airports, coalesce(f.fact_rows, 0) AS fact_rows, coalesce(f.travellers, 0) AS travellers,
+       coalesce(f.fact_rows, 0) - coalesce(f.travellers, 0) AS extra_rows
+FROM (SELECT city_code, count(DISTINCT airport_id) AS airports FROM staged_airports GROUP BY city_code) a
+LEFT JOIN (SELECT city_code, count(*) AS fact_rows, count(DISTINCT id) AS travellers FROM fact GROUP BY city_code) f
+  ON a.city_code = f.city_code
+""")
+
+RANK_PORTS_WITHIN_STATE_SQL = _oracle("""
+SELECT p.state_code, p.city_code, p.travellers,
+       CAST(row_number() OVER (PARTITION BY p.state_code ORDER BY p.travellers DESC, p.city_code) AS INTEGER) AS rank,
+       p.travellers / s.total AS share
+FROM (SELECT state_code, city_code, count(DISTINCT id) AS travellers FROM fact GROUP BY state_code, city_code) p
+JOIN (SELECT state_code, count(DISTINCT id) AS total FROM fact GROUP BY state_code) s ON p.state_code = s.state_code
+""")
+
+CUMULATIVE_ARRIVALS_BY_STATE_SQL = _oracle("""
+SELECT state_code, year, month, travellers,
+       CAST(sum(travellers) OVER (PARTITION BY state_code, year ORDER BY month
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS to_date
+FROM (SELECT state_code, year, month, count(DISTINCT id) AS travellers FROM fact GROUP BY state_code, year, month)
+""")
+
+DAILY_ARRIVALS_TREND_SQL = _oracle("""
+SELECT d.arrival_date, coalesce(t.travellers, 0) AS travellers,
+       (SELECT coalesce(sum(t2.travellers), 0) FROM
+          (SELECT arrival_date, count(DISTINCT id) AS travellers FROM fact
+           WHERE arrival_date IS NOT NULL GROUP BY arrival_date) t2
+        WHERE t2.arrival_date BETWEEN d.arrival_date - INTERVAL 6 DAY AND d.arrival_date) / 7.0 AS trailing_7d
+FROM (SELECT DISTINCT arrival_date FROM dim_time WHERE arrival_date IS NOT NULL) d
+LEFT JOIN (SELECT arrival_date, count(DISTINCT id) AS travellers FROM fact GROUP BY arrival_date) t
+  ON d.arrival_date = t.arrival_date
+""")

@@ -172,3 +172,72 @@ def nearest_station_to_airport(
         F.col("lon").alias("station_longitude"),
         "distance_km",
     )
+
+
+# --- DuckDB SQL for the climate jobs, used as test oracles ---
+
+def _climate_sql() -> dict[str, str]:
+    from .star import SIGNED_SQL, warehouse_sql
+
+    annual = """
+annual AS (
+  SELECT city_code, year, avg(avg_temp) AS annual_mean
+  FROM dim_temperature WHERE avg_temp IS NOT NULL AND NOT isnan(avg_temp)
+  GROUP BY city_code, year HAVING count(DISTINCT month) = 12)"""
+    anomalies = warehouse_sql(f"""
+, {annual.strip()}
+SELECT a.city_code, a.year, a.annual_mean, b.baseline, a.annual_mean - b.baseline AS anomaly
+FROM annual a LEFT JOIN (SELECT city_code, avg(annual_mean) AS baseline FROM annual
+                         WHERE year BETWEEN 1951 AND 1980 GROUP BY city_code) b ON a.city_code = b.city_code
+""")
+    trend = warehouse_sql(f"""
+, {annual.strip()}
+SELECT c.city_code, coalesce(f.years, 0) AS years,
+       CASE WHEN coalesce(f.years, 0) >= 10 THEN f.slope * 10.0 END AS slope_per_decade
+FROM (SELECT DISTINCT city_code FROM dim_temperature) c
+LEFT JOIN (SELECT city_code, count(*) AS years, regr_slope(annual_mean, year) AS slope FROM annual GROUP BY city_code) f
+  ON c.city_code = f.city_code
+""")
+    stations = f"""
+SELECT city, country, latitude, longitude, count(*) AS readings,
+       {SIGNED_SQL.format(x='latitude', letter='N')} AS lat, {SIGNED_SQL.format(x='longitude', letter='E')} AS lon
+FROM city_temperatures GROUP BY city, country, latitude, longitude
+"""
+    airports = r"""
+SELECT ident,
+       TRY_CAST(regexp_replace(string_split(coordinates, ',')[1], '\s', '', 'g') AS DOUBLE) AS longitude,
+       TRY_CAST(regexp_replace(string_split(coordinates, ',')[2], '\s', '', 'g') AS DOUBLE) AS latitude
+FROM airport_codes
+"""
+    nearest = warehouse_sql(f"""
+, stations AS (
+  SELECT * FROM (
+    SELECT DISTINCT city, latitude AS lat_text, longitude AS lon_text,
+           {SIGNED_SQL.format(x='latitude', letter='N')} AS lat, {SIGNED_SQL.format(x='longitude', letter='E')} AS lon
+    FROM city_temperatures WHERE country = 'United States')
+  WHERE lat IS NOT NULL AND lon IS NOT NULL AND NOT isnan(lat) AND NOT isnan(lon)),
+points AS (
+  SELECT DISTINCT ON (airport_id) airport_id, latitude, longitude FROM staged_airports
+  WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND NOT isnan(latitude) AND NOT isnan(longitude)
+  ORDER BY airport_id, latitude, longitude),
+pairs AS (
+  SELECT p.airport_id, s.city, s.lat_text, s.lon_text, s.lat, s.lon,
+         2 * 6371.0 * asin(sqrt(least(1.0,
+           pow(sin((radians(s.lat) - radians(p.latitude)) / 2), 2)
+           + cos(radians(p.latitude)) * cos(radians(s.lat)) * pow(sin((radians(s.lon) - radians(p.longitude)) / 2), 2)))) AS distance_km
+  FROM points p, stations s)
+SELECT p.airport_id, b.city AS station_city, b.lat AS station_latitude, b.lon AS station_longitude, b.distance_km
+FROM points p LEFT JOIN (
+  SELECT * FROM pairs QUALIFY row_number() OVER (PARTITION BY airport_id ORDER BY distance_km, city, lat_text, lon_text) = 1
+) b ON p.airport_id = b.airport_id
+""")
+    return {
+        "temperature_anomalies": anomalies,
+        "temperature_trend_per_city": trend,
+        "station_coordinates": stations,
+        "airport_coordinates": airports,
+        "nearest_station_to_airport": nearest,
+    }
+
+
+CLIMATE_SQL = _climate_sql()

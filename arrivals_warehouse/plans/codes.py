@@ -183,3 +183,16 @@ SELECT code, name FROM (
   WHERE line_no BETWEEN 982 AND 1036 AND regexp_matches(line, '^\s*''([^'']*)''\s*=\s*''(.*)''\s*;?\s*$')
 ) WHERE rn = 1
 """
+
+VISA_CATEGORIES_SQL = "SELECT * FROM (VALUES (1, 'Business'), (2, 'Pleasure'), (3, 'Student')) AS v(id, category)"
+TRAVEL_MODES_SQL = "SELECT * FROM (VALUES (1, 'Air'), (2, 'Sea'), (3, 'land'), (9, 'Not reported')) AS m(id, mode)"
+
+LISTED_PORT_CODES_SQL = r"""
+SELECT DISTINCT regexp_extract(line, '^\s*''([^'']*)''', 1) AS code
+FROM label_lines WHERE line_no BETWEEN 303 AND 962 AND regexp_matches(line, '^\s*''[^'']*''')
+"""
+
+LISTED_COUNTRY_CODES_SQL = r"""
+SELECT DISTINCT TRY_CAST(regexp_extract(line, '^\s*([+-]?[0-9]+)', 1) AS INTEGER) AS code
+FROM label_lines WHERE line_no BETWEEN 10 AND 298 AND regexp_matches(line, '^\s*[+-]?[0-9]+')
+"""

@@ -177,3 +177,95 @@ def stage_temperature(temperatures: DataFrame, ports: DataFrame) -> DataFrame:
         "latitude",
         "longitude",
     )
+
+
+# --- the staged places in DuckDB SQL over views `ports`, `airport_codes`,
+# `city_demographics` and `city_temperatures`, used as test oracles ---
+
+STAGED_AIRPORTS_SQL = """
+SELECT a.ident AS airport_id, p.code AS city_code, lower(a.municipality) AS city,
+       p.state_code, a.type, a.name, a.elevation_ft, a.gps_code, a.iata_code, a.local_code,
+       TRY_CAST(trim(CASE WHEN strpos(a.coordinates, ',') > 0
+                          THEN substr(a.coordinates, strpos(a.coordinates, ',') + 1) END) AS DOUBLE) AS latitude,
+       TRY_CAST(trim(CASE WHEN strpos(a.coordinates, ',') > 0
+                          THEN substr(a.coordinates, 1, strpos(a.coordinates, ',') - 1)
+                          ELSE a.coordinates END) AS DOUBLE) AS longitude
+FROM airport_codes a JOIN ports p ON lower(a.municipality) = lower(p.city)
+WHERE lower(a.iso_country) = 'us'
+  AND a.type IN ('small_airport', 'medium_airport', 'large_airport')
+  AND contains(a.name, 'International')
+  AND a.municipality IS NOT NULL
+"""
+
+CITY_TOTALS_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT lower(city) AS city_key, state_code, state, city, total_population, female_population,
+         number_of_veterans, foreign_born, average_household_size,
+         row_number() OVER (
+           PARTITION BY lower(city), state_code
+           ORDER BY total_population NULLS FIRST, female_population NULLS FIRST,
+                    number_of_veterans NULLS FIRST, foreign_born NULLS FIRST,
+                    average_household_size NULLS FIRST, state NULLS FIRST, city NULLS FIRST) AS rn
+  FROM city_demographics
+) WHERE rn = 1
+"""
+
+STAGED_STATES_SQL = f"""
+SELECT t.state_code, t.state, t.population, t.female_population, t.num_veterans, t.foreign_born,
+       t.num_households,
+       round_even(t.population / nullif(t.num_households, 0) * 100, 0) / 100 AS avg_households,
+       m.native / nullif(m.total, 0) AS native, m.asian / nullif(m.total, 0) AS asian,
+       m.black / nullif(m.total, 0) AS black, m.hispanic / nullif(m.total, 0) AS hispanic,
+       m.white / nullif(m.total, 0) AS white
+FROM (
+  SELECT state_code, state,
+         CAST(coalesce(sum(total_population), 0) AS BIGINT) AS population,
+         CAST(coalesce(sum(female_population), 0) AS BIGINT) AS female_population,
+         CAST(coalesce(sum(number_of_veterans), 0) AS BIGINT) AS num_veterans,
+         CAST(coalesce(sum(foreign_born), 0) AS BIGINT) AS foreign_born,
+         CAST(coalesce(sum(CAST(round_even(total_population / nullif(average_household_size, 0), 0) AS BIGINT)), 0) AS BIGINT) AS num_households
+  FROM ({CITY_TOTALS_SQL}) GROUP BY state_code, state
+) t LEFT JOIN (
+  SELECT state_code, native, asian, black, hispanic, white,
+         coalesce(native, 0) + coalesce(asian, 0) + coalesce(black, 0) + coalesce(hispanic, 0) + coalesce(white, 0) AS total
+  FROM (
+    SELECT state_code,
+           avg(CASE WHEN race = 'American Indian and Alaska Native' THEN count END) AS native,
+           avg(CASE WHEN race = 'Asian' THEN count END) AS asian,
+           avg(CASE WHEN race = 'Black or African-American' THEN count END) AS black,
+           avg(CASE WHEN race = 'Hispanic or Latino' THEN count END) AS hispanic,
+           avg(CASE WHEN race = 'White' THEN count END) AS white
+    FROM city_demographics GROUP BY state_code
+  )
+) m ON t.state_code = m.state_code
+"""
+
+STAGED_CITIES_SQL = f"""
+SELECT p.code AS city_code, upper(substr(c.city, 1, 1)) || lower(substr(c.city, 2)) AS city,
+       c.state_code, c.state, c.total_population, c.female_population,
+       c.number_of_veterans AS num_veterans, c.foreign_born, c.average_household_size AS avg_households,
+       coalesce(r.native, 0) / nullif(c.total_population, 0) AS native,
+       coalesce(r.asian, 0) / nullif(c.total_population, 0) AS asian,
+       coalesce(r.black, 0) / nullif(c.total_population, 0) AS black,
+       coalesce(r.hispanic, 0) / nullif(c.total_population, 0) AS hispanic,
+       coalesce(r.white, 0) / nullif(c.total_population, 0) AS white
+FROM ({CITY_TOTALS_SQL}) c
+LEFT JOIN (
+  SELECT lower(city) AS city_key, state_code,
+         max(CASE WHEN race = 'American Indian and Alaska Native' THEN count END) AS native,
+         max(CASE WHEN race = 'Asian' THEN count END) AS asian,
+         max(CASE WHEN race = 'Black or African-American' THEN count END) AS black,
+         max(CASE WHEN race = 'Hispanic or Latino' THEN count END) AS hispanic,
+         max(CASE WHEN race = 'White' THEN count END) AS white
+  FROM city_demographics GROUP BY lower(city), state_code
+) r ON c.city_key = r.city_key AND c.state_code = r.state_code
+JOIN ports p ON p.state_code = c.state_code AND lower(p.city) = c.city_key
+"""
+
+STAGED_TEMPERATURE_SQL = """
+SELECT p.code AS city_code, CAST(try_strptime(t.dt, '%Y-%m-%d') AS DATE) AS dt,
+       t.average_temperature AS avg_temp, t.average_temperature_uncertainty AS avg_temp_uncertainty,
+       t.latitude, t.longitude
+FROM city_temperatures t JOIN ports p ON lower(t.city) = lower(p.city)
+WHERE t.country = 'United States' AND CAST(try_strptime(t.dt, '%Y-%m-%d') AS DATE) >= DATE '1900-01-01'
+"""

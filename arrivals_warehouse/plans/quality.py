@@ -107,3 +107,64 @@ def input_profiles(tables: dict[str, DataFrame]) -> DataFrame:
         p = table_profile(df, name)
         out = p if out is None else out.unionByName(p)
     return out
+
+
+# --- DuckDB SQL for the checks and profiles, used as test oracles ---
+
+def _check_sql(table: str, check: str, observed: str, expected: str, source: str) -> str:
+    return (
+        f"SELECT '{table}' AS \"table\", '{check}' AS \"check\", CAST({observed} AS BIGINT) AS observed, "
+        f"CAST({expected} AS BIGINT) AS expected, coalesce(CAST({observed} AS BIGINT) = CAST({expected} AS BIGINT), false) AS passed "
+        f"FROM {source}"
+    )
+
+
+def _checks_sql() -> dict[str, str]:
+    from .star import warehouse_sql
+
+    parts = {
+        "check_time_max_year": _check_sql("time", "max_year", "max(year)", str(EXPECTED_TIME_MAX_YEAR), "dim_time"),
+        "check_id_not_null": _check_sql("immigrations", "id_not_null", "count(*) FILTER (WHERE id IS NULL)", "0", "fact"),
+        "check_id_unique": _check_sql(
+            "immigrations", "id_unique",
+            "count(DISTINCT id) + coalesce(max(CASE WHEN id IS NULL THEN 1 ELSE 0 END), 0)", "count(*)", "fact",
+        ),
+        "check_temperature_max_year": _check_sql(
+            "temperature", "max_year", "max(year)", str(EXPECTED_TEMPERATURE_MAX_YEAR), "dim_temperature"
+        ),
+        "check_states_row_count": _check_sql("states", "row_count", "count(*)", str(EXPECTED_STATE_ROWS), "dim_states"),
+    }
+    out = {name: warehouse_sql(sql) for name, sql in parts.items()}
+    out["quality_report"] = warehouse_sql("\nUNION ALL\n".join(parts.values()))
+    return out
+
+
+CHECKS_SQL = _checks_sql()
+
+
+def _profiles_sql() -> tuple[str, str]:
+    from .. import schemas
+
+    def missing(name: str, dtype) -> str:
+        if dtype.simpleString() == "double":
+            return f'("{name}" IS NULL OR isnan("{name}"))'
+        return f'"{name}" IS NULL'
+
+    rows = [
+        f"SELECT '{f.name}' AS \"column\", count(*) FILTER (WHERE {missing(f.name, f.dataType)}) AS nulls, "
+        f"count(*) FILTER (WHERE {missing(f.name, f.dataType)}) / nullif(count(*), 0) AS fraction FROM arrival_records"
+        for f in schemas.ARRIVAL_RECORDS.fields
+    ]
+    nulls = "\nUNION ALL\n".join(rows)
+    profile = []
+    for table, schema in schemas.RAW_TABLES.items():
+        for f in schema.fields:
+            profile.append(
+                f"SELECT '{table}' AS \"table\", '{f.name}' AS \"column\", '{f.dataType.simpleString()}' AS type, "
+                f"count(*) AS rows, count(*) FILTER (WHERE NOT {missing(f.name, f.dataType)}) AS non_null, "
+                f'count(DISTINCT "{f.name}") AS "distinct" FROM {table}'
+            )
+    return nulls, "\nUNION ALL\n".join(profile)
+
+
+NULL_PROFILE_SQL, TABLE_PROFILE_SQL = _profiles_sql()

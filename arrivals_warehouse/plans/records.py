@@ -273,3 +273,144 @@ def port_month_over_month(arrivals: DataFrame, year: int = 2016) -> DataFrame:
         "i94port", F.col("month").cast("int").alias("month"), "travellers", "previous",
         F.try_divide((F.col("travellers") - F.col("previous")).cast("double"), F.col("previous").cast("double")).alias("change"),
     )
+
+
+# --- DuckDB SQL over the `arrival_records` and `label_lines` views, used as test oracles ---
+
+def _sas(x: str) -> str:
+    from .star import SAS_DATE_SQL
+
+    return SAS_DATE_SQL.format(x=x)
+
+
+_SAS_KEEP_ZERO = "CASE WHEN {x} IS NULL OR isnan({x}) THEN NULL ELSE DATE '1960-01-01' + CAST(floor({x}) AS INTEGER) END"
+_COMPACT = "CASE WHEN regexp_matches({x}, '^[0-9]{{8}}$') THEN CAST(try_strptime({x}, '%Y%m%d') AS DATE) END"
+
+
+def _with_codes(select: str) -> str:
+    from .star import warehouse_sql
+
+    return warehouse_sql(select)
+
+
+STAY_LENGTH_BY_VISA_TYPE_SQL = f"""
+SELECT visatype, count(*) AS records, count(stay_days) AS departed, avg(stay_days) AS mean_stay,
+       CAST(max(stay_days) AS INTEGER) AS max_stay, count(*) FILTER (WHERE stay_days < 0) AS negative
+FROM (SELECT visatype, datediff('day', {_SAS_KEEP_ZERO.format(x='arrdate')}, {_SAS_KEEP_ZERO.format(x='depdate')}) AS stay_days
+      FROM arrival_records)
+GROUP BY visatype
+"""
+
+FILING_LAG_HISTOGRAM_SQL = f"""
+SELECT CAST(trunc(i94yr) AS INTEGER) AS i94yr, CAST(trunc(i94mon) AS INTEGER) AS i94mon,
+       CAST(datediff('day', {_sas('arrdate')}, {_COMPACT.format(x='dtadfile')}) AS INTEGER) AS lag_days, count(*) AS records
+FROM arrival_records
+WHERE {_sas('arrdate')} IS NOT NULL AND {_COMPACT.format(x='dtadfile')} IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+
+NORMALIZE_STATE_CODES_SQL = _with_codes("""
+SELECT coalesce(s.code, '99') AS state, count(*) AS records, count(DISTINCT a.i94addr) AS distinct_raw
+FROM arrival_records a LEFT JOIN state_codes s ON a.i94addr = s.code
+GROUP BY 1
+""")
+
+DISTINCT_CODES_PER_MONTH_SQL = """
+SELECT CAST(trunc(i94yr) AS INTEGER) AS i94yr, CAST(trunc(i94mon) AS INTEGER) AS i94mon, count(*) AS records,
+       count(DISTINCT i94port) + max(CASE WHEN i94port IS NULL THEN 1 ELSE 0 END) AS ports,
+       count(DISTINCT i94cit) + max(CASE WHEN i94cit IS NULL THEN 1 ELSE 0 END) AS countries,
+       count(DISTINCT i94addr) + max(CASE WHEN i94addr IS NULL THEN 1 ELSE 0 END) AS states
+FROM arrival_records GROUP BY 1, 2
+"""
+
+VISA_TYPES_BY_CATEGORY_SQL = """
+SELECT CAST(trunc(i94visa) AS INTEGER) AS i94visa,
+       list_sort(list_distinct(list(visatype) FILTER (WHERE visatype IS NOT NULL))) AS visa_types,
+       count(*) AS records
+FROM arrival_records GROUP BY 1
+"""
+
+WEEKDAY_ARRIVAL_PROFILE_SQL = f"""
+WITH dated AS (
+  SELECT i94port, cicid, CAST(dayofweek({_sas('arrdate')}) + 1 AS INTEGER) AS weekday
+  FROM arrival_records WHERE {_sas('arrdate')} IS NOT NULL)
+SELECT g.i94port, g.weekday, g.travellers, g.travellers / p.total AS share
+FROM (SELECT i94port, weekday, count(DISTINCT cicid) AS travellers FROM dated GROUP BY 1, 2) g
+JOIN (SELECT i94port, count(DISTINCT cicid) AS total FROM dated GROUP BY 1) p ON g.i94port = p.i94port
+"""
+
+LATE_FILED_RECORDS_SQL = f"""
+SELECT i94yr, i94mon, count(*) AS records, count(*) FILTER (WHERE late) AS late,
+       min(arrival_date) FILTER (WHERE late) AS earliest
+FROM (SELECT CAST(trunc(i94yr) AS INTEGER) AS i94yr, CAST(trunc(i94mon) AS INTEGER) AS i94mon,
+             {_sas('arrdate')} AS arrival_date,
+             {_sas('arrdate')} < make_date(CAST(trunc(i94yr) AS INTEGER), CAST(trunc(i94mon) AS INTEGER), 1) AS late
+      FROM arrival_records)
+GROUP BY 1, 2
+"""
+
+DEDUPE_ARRIVAL_RECORDS_SQL = f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY cicid
+    ORDER BY {_COMPACT.format(x='dtadfile')} DESC NULLS LAST, depdate IS NULL, depdate DESC,
+             i94yr NULLS FIRST, i94mon NULLS FIRST, i94cit NULLS FIRST, i94res NULLS FIRST, i94port NULLS FIRST,
+             arrdate NULLS FIRST, i94mode NULLS FIRST, i94addr NULLS FIRST, depdate NULLS FIRST, i94bir NULLS FIRST,
+             i94visa NULLS FIRST, count NULLS FIRST, dtadfile NULLS FIRST, visapost NULLS FIRST, occup NULLS FIRST,
+             entdepa NULLS FIRST, entdepd NULLS FIRST, entdepu NULLS FIRST, matflag NULLS FIRST, biryear NULLS FIRST,
+             dtaddto NULLS FIRST, gender NULLS FIRST, insnum NULLS FIRST, airline NULLS FIRST, admnum NULLS FIRST,
+             fltno NULLS FIRST, visatype NULLS FIRST) AS rn
+  FROM arrival_records
+) WHERE rn = 1
+"""
+
+VALIDATE_ARRIVAL_RECORDS_SQL = _with_codes(f"""
+SELECT cicid, i94yr, i94mon, reasons FROM (
+  SELECT a.cicid, a.i94yr, a.i94mon,
+         list_sort(list_filter([
+           CASE WHEN {_sas('a.arrdate')} IS NULL THEN 'no_arrival_date' END,
+           CASE WHEN NOT EXISTS (SELECT 1 FROM ports p WHERE p.code = a.i94port) THEN 'unknown_port' END,
+           CASE WHEN NOT EXISTS (SELECT 1 FROM countries c WHERE CAST(c.id AS DOUBLE) = a.i94cit) THEN 'unknown_country' END,
+           CASE WHEN a.i94mode IS NULL OR isnan(a.i94mode) OR a.i94mode NOT IN (1, 2, 3, 9) THEN 'unknown_mode' END,
+           CASE WHEN NOT EXISTS (SELECT 1 FROM state_codes s WHERE s.code = a.i94addr AND s.code <> '99') THEN 'unknown_state' END,
+           CASE WHEN {_sas('a.arrdate')} IS NOT NULL AND {_sas('a.depdate')} IS NOT NULL AND a.depdate < a.arrdate
+                THEN 'departure_before_arrival' END
+         ], lambda x: x IS NOT NULL)) AS reasons
+  FROM arrival_records a
+) WHERE len(reasons) > 0
+""")
+
+def _unmatched_sql() -> tuple[str, str]:
+    from .codes import LISTED_COUNTRY_CODES_SQL, LISTED_PORT_CODES_SQL
+
+    ports = _with_codes(f"""
+SELECT a.i94port AS port, count(*) AS records,
+       coalesce(max(l.code IS NOT NULL), false) AS in_label
+FROM arrival_records a LEFT JOIN ({LISTED_PORT_CODES_SQL}) l ON a.i94port = l.code
+WHERE a.i94port NOT IN (SELECT code FROM ports)
+GROUP BY a.i94port
+""")
+    countries = _with_codes(f"""
+SELECT CAST(trunc(a.i94cit) AS INTEGER) AS code, count(*) AS records,
+       coalesce(max(l.code IS NOT NULL), false) AS in_label
+FROM arrival_records a LEFT JOIN ({LISTED_COUNTRY_CODES_SQL}) l ON CAST(trunc(a.i94cit) AS INTEGER) = l.code
+WHERE a.i94cit IS NOT NULL AND CAST(trunc(a.i94cit) AS INTEGER) NOT IN (SELECT id FROM countries)
+GROUP BY 1
+""")
+    return ports, countries
+
+
+UNMATCHED_PORT_CODES_SQL, UNMATCHED_COUNTRY_CODES_SQL = _unmatched_sql()
+
+PORT_MONTH_OVER_MONTH_SQL = """
+WITH yearly AS (SELECT * FROM arrival_records WHERE i94yr = 2016),
+counts AS (SELECT i94port, CAST(trunc(i94mon) AS INTEGER) AS month, count(DISTINCT cicid) AS travellers
+           FROM yearly GROUP BY 1, 2),
+grid AS (SELECT p.i94port, CAST(m.month AS INTEGER) AS month
+         FROM (SELECT DISTINCT i94port FROM yearly) p, range(1, 13) m(month)),
+filled AS (SELECT g.i94port, g.month, coalesce(c.travellers, 0) AS travellers
+           FROM grid g LEFT JOIN counts c ON g.i94port = c.i94port AND g.month = c.month)
+SELECT i94port, month, travellers, previous,
+       (travellers - previous) / nullif(previous, 0) AS change
+FROM (SELECT *, lag(travellers) OVER (PARTITION BY i94port ORDER BY month) AS previous FROM filled)
+"""

@@ -137,3 +137,123 @@ def dim_time(arrivals: DataFrame) -> DataFrame:
     A null date (day 0, null or NaN) gives one all-null row.
     """
     return with_calendar_parts(arrival_dates(arrivals))
+
+
+# --- the warehouse in DuckDB SQL over views named after the five input tables,
+# used as test oracles. `WAREHOUSE_SQL_CTES` defines every staged and published
+# table as a common table expression; each oracle selects from them. ---
+
+SAS_DATE_SQL = (
+    "CASE WHEN {x} IS NULL OR isnan({x}) OR {x} = 0 THEN NULL "
+    "ELSE DATE '1960-01-01' + CAST(floor({x}) AS INTEGER) END"
+)
+
+FACT_ROWS_SQL = f"""
+SELECT CAST(trunc(a.cicid) AS BIGINT) AS id, CAST(trunc(a.i94yr) AS INTEGER) AS year,
+       CAST(trunc(a.i94mon) AS INTEGER) AS month, CAST(trunc(a.i94cit) AS INTEGER) AS country_code,
+       s.airport_id, a.i94addr AS state_code, a.count, a.i94port AS city_code,
+       {SAS_DATE_SQL.format(x='a.arrdate')} AS arrival_date, CAST(trunc(a.cicid) AS BIGINT) AS immigrant_id
+FROM arrival_records a JOIN {{airports}} s ON a.i94port = s.city_code AND a.i94addr = s.state_code
+"""
+
+FACT_SQL = "SELECT DISTINCT * FROM (" + FACT_ROWS_SQL.format(airports="staged_airports") + ")"
+
+ONE_AIRPORT_PER_PORT_SQL = (
+    "SELECT DISTINCT * FROM ("
+    + FACT_ROWS_SQL.format(
+        airports="(SELECT * FROM staged_airports QUALIFY row_number() OVER "
+        "(PARTITION BY city_code ORDER BY airport_id) = 1)"
+    )
+    + ")"
+)
+
+IMMIGRANTS_SQL = """
+SELECT DISTINCT CAST(trunc(a.cicid) AS BIGINT) AS immigrant_id, a.gender, a.visatype AS visa_type,
+       a.occup AS occupation, m.mode, v.category AS visa_category, c.country
+FROM arrival_records a
+JOIN travel_modes m ON CAST(trunc(a.i94mode) AS INTEGER) = m.id
+JOIN visa_categories v ON CAST(trunc(a.i94visa) AS INTEGER) = v.id
+JOIN countries c ON CAST(trunc(a.i94cit) AS INTEGER) = c.id
+"""
+
+TIME_SQL = f"""
+SELECT arrival_date, CAST(year(arrival_date) AS INTEGER) AS year, CAST(month(arrival_date) AS INTEGER) AS month,
+       CAST(day(arrival_date) AS INTEGER) AS day, CAST(weekofyear(arrival_date) AS INTEGER) AS week,
+       CAST(dayofweek(arrival_date) + 1 AS INTEGER) AS weekday
+FROM (SELECT DISTINCT {SAS_DATE_SQL.format(x='arrdate')} AS arrival_date FROM arrival_records)
+"""
+
+SIGNED_SQL = (
+    "CASE WHEN contains({x}, '{letter}') THEN TRY_CAST(substr({x}, 1, length({x}) - 1) AS DOUBLE) "
+    "ELSE -TRY_CAST(substr({x}, 1, length({x}) - 1) AS DOUBLE) END"
+)
+
+DIM_TEMPERATURE_SQL = f"""
+SELECT city_code, dt AS date, CAST(year(dt) AS INTEGER) AS year, CAST(month(dt) AS INTEGER) AS month,
+       avg_temp, avg_temp_uncertainty,
+       {SIGNED_SQL.format(x='latitude', letter='N')} AS latitude,
+       {SIGNED_SQL.format(x='longitude', letter='E')} AS longitude
+FROM staged_temperature
+"""
+
+DIM_AIRPORTS_SQL = """
+SELECT * REPLACE (round(latitude, 2) AS latitude, round(longitude, 2) AS longitude) FROM staged_airports
+"""
+
+DIM_STATES_SQL = "SELECT * EXCLUDE (num_households) FROM staged_states"
+
+
+def _warehouse_ctes() -> str:
+    from . import codes, places
+
+    ctes = {
+        "ports": codes.PORTS_SQL,
+        "countries": codes.COUNTRIES_SQL,
+        "state_codes": codes.STATE_CODES_SQL,
+        "visa_categories": codes.VISA_CATEGORIES_SQL,
+        "travel_modes": codes.TRAVEL_MODES_SQL,
+        "staged_airports": places.STAGED_AIRPORTS_SQL,
+        "staged_states": places.STAGED_STATES_SQL,
+        "staged_cities": places.STAGED_CITIES_SQL,
+        "staged_temperature": places.STAGED_TEMPERATURE_SQL,
+        "fact": FACT_SQL,
+        "immigrants": IMMIGRANTS_SQL,
+        "dim_time": TIME_SQL,
+        "dim_temperature": DIM_TEMPERATURE_SQL,
+        "dim_airports": DIM_AIRPORTS_SQL,
+        "dim_states": DIM_STATES_SQL,
+        "dim_cities": "SELECT * FROM staged_cities",
+    }
+    return ",\n".join(f"{name} AS ({sql})" for name, sql in ctes.items())
+
+
+WAREHOUSE_SQL_CTES = _warehouse_ctes()
+
+
+def warehouse_sql(select: str) -> str:
+    """An oracle query: `select` over the warehouse's common table expressions."""
+    return f"WITH {WAREHOUSE_SQL_CTES}\n{select}"
+
+
+STAGE_PORTS_ORACLE = warehouse_sql("SELECT * FROM ports")
+STAGE_COUNTRIES_ORACLE = warehouse_sql("SELECT * FROM countries")
+STAGE_STATE_CODES_ORACLE = warehouse_sql("SELECT * FROM state_codes")
+STAGE_AIRPORTS_ORACLE = warehouse_sql("SELECT * FROM staged_airports")
+STAGE_STATES_ORACLE = warehouse_sql("SELECT * FROM staged_states")
+STAGE_CITIES_ORACLE = warehouse_sql("SELECT * FROM staged_cities")
+STAGE_TEMPERATURE_ORACLE = warehouse_sql("SELECT * FROM staged_temperature")
+STAGE_ARRIVALS_ORACLE = (
+    "SELECT cicid, i94yr, i94mon, i94cit, i94port, arrdate, i94mode, i94addr, i94bir, i94visa, "
+    "count, occup, gender, visatype FROM arrival_records"
+)
+FACT_IMMIGRATIONS_ORACLE = warehouse_sql("SELECT * FROM fact")
+ONE_AIRPORT_PER_PORT_ORACLE = warehouse_sql(ONE_AIRPORT_PER_PORT_SQL)
+DIM_IMMIGRANTS_ORACLE = warehouse_sql("SELECT * FROM immigrants")
+DIM_TIME_ORACLE = warehouse_sql("SELECT * FROM dim_time")
+DIM_TEMPERATURE_ORACLE = warehouse_sql("SELECT * FROM dim_temperature")
+DIM_AIRPORTS_ORACLE = warehouse_sql("SELECT * FROM dim_airports")
+DIM_STATES_ORACLE = warehouse_sql("SELECT * FROM dim_states")
+DIM_CITIES_ORACLE = warehouse_sql("SELECT * FROM dim_cities")
+SAS_ARRIVAL_DATES_ORACLE = (
+    f"SELECT cicid, arrdate, {SAS_DATE_SQL.format(x='arrdate')} AS arrival_date FROM arrival_records"
+)

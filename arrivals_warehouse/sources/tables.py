@@ -36,6 +36,10 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, table_path(tables_dir, name), schemas.RAW_TABLES[name])
 
 
+# Stands for an unquoted empty field while parsing; never expected in real text.
+NULL_MARK = "\u0000"
+
+
 def read_csv_strings(
     spark: SparkSession,
     path: str | list[str],
@@ -55,6 +59,8 @@ def read_csv_strings(
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "PERMISSIVE")
+        # An unquoted empty field is null and a quoted one ("") the empty string.
+        .option("nullValue", NULL_MARK)
         .csv(path)
     )
     tokens = list(null_tokens)

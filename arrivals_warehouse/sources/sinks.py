@@ -7,9 +7,12 @@ replaced, so a rerun after a partial write leaves no stale partitions.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+COALESCE_SETTING = "spark.sql.adaptive.coalescePartitions.enabled"
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
@@ -29,19 +32,35 @@ def write_partitioned(
 
     Rows are first rebalanced on the partition columns, so each task writes few
     folders and adaptive execution splits a folder that holds a large share of
-    the rows instead of leaving it to one task. ``overwrite='dynamic'`` replaces
-    only the partitions present in ``df``.
+    the rows instead of leaving it to one task. Small shuffle partitions are not
+    merged for this write: a table of many small folders (a calendar layout) is
+    then written by all tasks in parallel instead of one task opening every
+    file. ``overwrite='dynamic'`` replaces only the partitions present in ``df``.
     """
-    (
-        df.hint("rebalance", *partition_by)
-        .write.mode(mode)
-        .option("partitionOverwriteMode", overwrite)
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
+    with _uncoalesced(df.sparkSession):
+        (
+            df.hint("rebalance", *partition_by)
+            .write.mode(mode)
+            .option("partitionOverwriteMode", overwrite)
+            .partitionBy(*partition_by)
+            .parquet(path)
+        )
     return path
 
 
+@contextmanager
+def _uncoalesced(spark: SparkSession) -> Iterator[None]:
+    previous = spark.conf.get(COALESCE_SETTING, None)
+    spark.conf.set(COALESCE_SETTING, "false")
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(COALESCE_SETTING)
+        else:
+            spark.conf.set(COALESCE_SETTING, previous)
+
+
 CSV_OPTIONS = {
     "header": True,
     "quote": '"',

@@ -430,3 +430,35 @@ def nearest_station_to_airport(spark: SparkSession, tables_dir: str) -> DataFram
     shared_root(spark)
     w = _w(spark, tables_dir)
     return climate.nearest_station_to_airport(w.staged_airports, climate.us_stations(w.city_temperatures))
+
+
+# --- streams ----------------------------------------------------------------------------------------
+
+
+def stream_upsert_arrivals(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
+    """Streams the arrival files of ``tables_dir`` into a current-records table and returns it.
+
+    Runs until every available file is processed; run again on the same
+    ``output_dir`` to pick up new files from the saved progress.
+    """
+    from .streaming import arrival_stream, read_merged, upsert_current_records
+
+    root = _out(spark, output_dir, "current-records-stream")
+    stream = arrival_stream(spark, tables_dir, "arrival_records*.parquet", files_per_batch)
+    upsert_current_records(stream, f"{root}/table", f"{root}/progress").awaitTermination()
+    return read_merged(spark, f"{root}/table", schemas.ARRIVAL_RECORDS)
+
+
+def stream_port_daily_counts(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
+    """Streams the arrival files into distinct travellers per port and day, and returns the table."""
+    from .streaming import arrival_stream, port_daily_counts, read_merged
+    from .streaming.arrivals import DAILY_COUNTS
+
+    root = _out(spark, output_dir, "port-daily-stream")
+    stream = arrival_stream(spark, tables_dir, "arrival_records*.parquet", files_per_batch)
+    port_daily_counts(stream, f"{root}/table", f"{root}/progress").awaitTermination()
+    return read_merged(spark, f"{root}/table", DAILY_COUNTS)

@@ -462,3 +462,37 @@ def stream_port_daily_counts(
     stream = arrival_stream(spark, tables_dir, "arrival_records*.parquet", files_per_batch)
     port_daily_counts(stream, f"{root}/table", f"{root}/progress").awaitTermination()
     return read_merged(spark, f"{root}/table", DAILY_COUNTS)
+
+
+# --- forecasts, segments, predictions and name matching ------------------------------------------
+
+
+def forecast_monthly_arrivals(spark: SparkSession, tables_dir: str, history: int = 12) -> DataFrame:
+    """Next month's distinct travellers per port from the trend of its recent months."""
+    from .plans import models
+
+    return models.forecast_monthly_arrivals(_w(spark, tables_dir).arrival_records, history)
+
+
+def cluster_ports_by_origin_mix(spark: SparkSession, tables_dir: str, k: int = 8) -> DataFrame:
+    """Segments of ports by the mix of their travellers' countries and visa categories."""
+    from .plans import models
+
+    shared_root(spark)
+    return models.cluster_ports_by_origin_mix(_w(spark, tables_dir).arrival_records, k)
+
+
+def predict_visa_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visa category predicted for held-out records by a model trained on the rest."""
+    from .plans import models
+
+    shared_root(spark)
+    return models.predict_visa_category(_w(spark, tables_dir).arrival_records)
+
+
+def fuzzy_place_matching(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Airport municipalities and temperature cities matched to port cities despite spelling."""
+    from .plans import matching
+
+    w = _w(spark, tables_dir)
+    return matching.match_places(matching.place_names(w.airport_codes, w.city_temperatures), w.ports)

@@ -11,7 +11,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..sources import read_table
+from .. import schemas
+from ..sources import read_csv_typed, read_parquet, read_table, read_text_lines
 from . import codes, places, star
 
 
@@ -46,6 +47,40 @@ class Warehouse:
             read_table(spark, tables_dir, "city_temperatures"),
         )
 
+    @classmethod
+    def from_raw_files(
+        cls,
+        spark: SparkSession,
+        arrivals: str,
+        label_file: str,
+        airports_csv: str,
+        demographics_csv: str,
+        temperatures_csv: str,
+        null_tokens: tuple[str, ...] = (),
+    ) -> Warehouse:
+        """Inputs in the formats they are delivered in.
+
+        Arrivals are Parquet (see :mod:`arrivals_warehouse.sources.sas` to land
+        SAS files first); the label file is SAS format text, numbered by line;
+        airports and temperatures are comma CSV and demographics semicolon CSV,
+        each with a header, read by column name with declared types.
+        """
+        lines = read_text_lines(spark, label_file).select("line_no", "line")
+        return cls(
+            spark,
+            read_parquet(spark, arrivals, schemas.ARRIVAL_RECORDS),
+            lines,
+            read_csv_typed(spark, airports_csv, schemas.AIRPORT_CODES, null_tokens=null_tokens),
+            read_csv_typed(
+                spark, demographics_csv, schemas.CITY_DEMOGRAPHICS, schemas.DEMOGRAPHICS_CSV_HEADERS,
+                sep=";", null_tokens=null_tokens,
+            ),
+            read_csv_typed(
+                spark, temperatures_csv, schemas.CITY_TEMPERATURES, schemas.TEMPERATURE_CSV_HEADERS,
+                null_tokens=null_tokens,
+            ),
+        )
+
     # --- staged lookups -------------------------------------------------------
 
     @cached_property

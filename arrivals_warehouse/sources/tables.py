@@ -118,7 +118,7 @@ def read_text_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """
     files = spark.read.text(path, wholetext=True).select(
         F.col("_metadata.file_path").alias("path"),
-        F.regexp_replace("value", r"\r?\n$", "").alias("value"),
+        F.regexp_replace("value", r"\r?\n\z", "").alias("value"),
     )
     lines = files.select(
         "path", F.posexplode(F.split(F.col("value"), r"\r?\n")).alias("pos", "line")

@@ -1,0 +1,130 @@
+"""Landing monthly arrival files delivered in SAS formats (SAS7BDAT or XPORT) as Parquet.
+
+The folder is listed with Spark's binary-file source without reading file
+contents; the paths are spread over tasks, and each task decodes its files in
+chunks of rows with ``pandas.read_sas`` (so memory per task is bounded by the
+chunk, not the file) and hands Arrow batches back to Spark. Columns are taken
+by name (case-insensitively) into the declared schema; missing numbers (NaN)
+and blank texts become null. Executors must be able to open the paths: local
+or shared file systems, or any file system that ``pyarrow.fs`` can open.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from urllib.parse import unquote, urlparse
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from .. import schemas
+from .sinks import write_partitioned
+from .tables import read_parquet
+
+SAS_PATTERN = "*.{sas7bdat,SAS7BDAT,xpt,XPT}"
+
+
+def sas_file_listing(spark: SparkSession, path: str, pattern: str = SAS_PATTERN) -> DataFrame:
+    """`(path, length)` of the SAS files under ``path``; file contents are not read."""
+    files = (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", pattern)
+        .option("recursiveFileLookup", "true")
+        .load(path)
+    )
+    return files.select("path", "length")
+
+
+def _open(path: str):
+    parsed = urlparse(path)
+    if parsed.scheme in ("", "file"):
+        return open(unquote(parsed.path), "rb")
+    from pyarrow import fs
+
+    filesystem, inner = fs.FileSystem.from_uri(path)
+    return filesystem.open_input_file(inner)
+
+
+def _format(path: str) -> str:
+    return "xport" if path.lower().endswith(".xpt") else "sas7bdat"
+
+
+# Smallest magnitude an IBM double can hold; pandas decodes an XPORT zero as this value.
+IBM_ZERO = 16.0 ** -65
+
+
+def _conform(chunk: pd.DataFrame, schema: T.StructType, encoding: str, xport: bool = False) -> pd.DataFrame:
+    by_name = {c.lower(): c for c in chunk.columns}
+    out = {}
+    for field in schema.fields:
+        src = by_name.get(field.name.lower())
+        if src is None:
+            out[field.name] = pd.Series([None] * len(chunk), dtype="object")
+            continue
+        col = chunk[src]
+        if isinstance(field.dataType, T.StringType):
+            def text(v):
+                if v is None or (isinstance(v, float) and pd.isna(v)):
+                    return None
+                if isinstance(v, bytes):
+                    v = v.decode(encoding)
+                v = str(v).rstrip()
+                return v if v else None
+
+            out[field.name] = col.map(text).astype("object")
+        else:
+            values = pd.to_numeric(col, errors="coerce").astype("float64")
+            if xport:
+                values = values.mask(values.abs() <= IBM_ZERO, 0.0)
+            out[field.name] = values
+    return pd.DataFrame(out)
+
+
+def decode_sas_files(
+    listing: DataFrame,
+    schema: T.StructType = schemas.ARRIVAL_RECORDS,
+    chunk_rows: int = 100_000,
+    encoding: str = "latin-1",
+) -> DataFrame:
+    """Decodes every listed file into rows of ``schema`` (plus `source_file`), in parallel.
+
+    Files are hash-spread over as many tasks as there are files (bounded by the
+    listing), and each file is read in chunks of ``chunk_rows``.
+    """
+    out_schema = T.StructType(list(schema.fields) + [T.StructField("source_file", T.StringType())])
+    n = max(1, listing.count())
+
+    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for path in batch["path"]:
+                with _open(path) as handle:
+                    reader = pd.read_sas(handle, format=_format(path), chunksize=chunk_rows)
+                    try:
+                        for chunk in reader:
+                            rows = _conform(chunk, schema, encoding, _format(path) == "xport")
+                            rows["source_file"] = path
+                            yield rows
+                    finally:
+                        reader.close()
+
+    return listing.select("path").repartition(n, "path").mapInPandas(decode, out_schema)
+
+
+def ingest_sas_files(
+    spark: SparkSession,
+    path: str,
+    output: str,
+    schema: T.StructType = schemas.ARRIVAL_RECORDS,
+    partition_by: tuple[str, ...] = ("i94yr", "i94mon"),
+    mode: str = "overwrite",
+    chunk_rows: int = 100_000,
+) -> DataFrame:
+    """Decodes the SAS files under ``path`` and lands them at ``output`` as partitioned Parquet.
+
+    Returns the landed rows as read back, in the declared column order.
+    """
+    rows = decode_sas_files(sas_file_listing(spark, path), schema, chunk_rows).drop("source_file")
+    write_partitioned(rows.select(*[F.col(f.name) for f in schema.fields]), output, list(partition_by), mode=mode)
+    return read_parquet(spark, output, schema)

@@ -123,14 +123,20 @@ def listed_country_codes(
     )
 
 
+def _literal_table(spark: SparkSession, rows: list[tuple[int, str]], names: tuple[str, str]) -> DataFrame:
+    """A small constant table built on the JVM side (no Python rows are shipped)."""
+    structs = [F.struct(F.lit(k).cast("int").alias(names[0]), F.lit(v).alias(names[1])) for k, v in rows]
+    return spark.range(1).select(F.inline(F.array(*structs)))
+
+
 def stage_visa_categories(spark: SparkSession) -> DataFrame:
     """`(id, category)`: the three visa categories."""
-    return spark.createDataFrame(VISA_CATEGORIES, "id int, category string")
+    return _literal_table(spark, VISA_CATEGORIES, ("id", "category"))
 
 
 def stage_travel_modes(spark: SparkSession) -> DataFrame:
     """`(id, mode)`: the four travel modes."""
-    return spark.createDataFrame(TRAVEL_MODES, "id int, mode string")
+    return _literal_table(spark, TRAVEL_MODES, ("id", "mode"))
 
 
 # --- the same lists in DuckDB SQL over a `label_lines` view, used as test oracles ---

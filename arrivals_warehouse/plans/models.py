@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import sas_date, whole
+from ..operators import broadcast_if_small
 from .records import dedupe_arrival_records
 
 VISA_IDS = [1, 2, 3]
@@ -87,7 +88,7 @@ def port_mix_features(arrivals: DataFrame) -> DataFrame:
         (F.dense_rank().over(Window.orderBy("code")) - 1).cast("int").alias("slot"),
         F.count(F.lit(1)).over(Window.partitionBy()).cast("int").alias("width"),
     )
-    slots = by_country.join(F.broadcast(codes), "code").join(totals, "i94port").select(
+    slots = by_country.join(broadcast_if_small(codes), "code").join(totals, "i94port").select(
         "i94port", "code", "slot", "width", (F.col("n") / F.col("travellers")).alias("share"), "n"
     )
     mixes = slots.groupBy("i94port").agg(

@@ -101,14 +101,10 @@ def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def check_published(spark: SparkSession, root: str) -> DataFrame:
+def check_published(spark: SparkSession, root: str, published: dict[str, DataFrame] | None = None) -> DataFrame:
     """The quality report over the published tables as read back."""
-    return quality.quality_report(
-        read_published(spark, root, "time"),
-        read_published(spark, root, "immigrations"),
-        read_published(spark, root, "temperature"),
-        read_published(spark, root, "states"),
-    )
+    t = published or {name: read_published(spark, root, name) for name in ("time", "immigrations", "temperature", "states")}
+    return quality.quality_report(t["time"], t["immigrations"], t["temperature"], t["states"])
 
 
 def build_warehouse(
@@ -124,14 +120,14 @@ def build_warehouse(
     staged = staged_warehouse(w, root)
     for table, df in staged.published().items():
         write_published(df, root, table, mode=mode)
-    report = check_published(spark, root)
-    results = report.collect()
+    # One read-back per table (one listing of its folders) serves both the checks and the counts.
+    published = {t: read_published(spark, root, t) for t in schemas.PUBLISHED}
+    results = check_published(spark, root, published).collect()
     failed = [
         r for r in results if not r["passed"] and (r["check"] != "id_unique" or enforce_unique_ids)
     ]
     if failed:
         raise CheckFailed("; ".join(f"{r['table']}.{r['check']}: {r['observed']} != {r['expected']}" for r in failed))
-    published = {t: read_published(spark, root, t) for t in schemas.PUBLISHED}
     return row_counts(published), spark.createDataFrame(results, schemas.CHECK_RESULT)
 
 

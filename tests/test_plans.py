@@ -61,3 +61,15 @@ def test_skewed_distinct_counts_shuffle_on_key_and_id(spark, data_root):
     # over many tasks; the fact's own duplicate removal is dropped as redundant.
     assert any("city_code#" in k and "id#" in k for k in keys)
     assert not any("airport_id#" in k for k in keys)
+
+
+def test_published_fact_reads_prune_partitions(spark, data_root, tmp_path):
+    from pyspark.sql import functions as F
+
+    from arrivals_warehouse.plans import warehouse
+
+    w = Warehouse.from_tables(spark, f"{data_root}/sf0.001")
+    warehouse.write_published(w.immigrations, str(tmp_path), "immigrations")
+    fact = warehouse.read_published(spark, str(tmp_path), "immigrations")
+    p = plan(fact.where((F.col("year") == 2016) & (F.col("month") == 7)).groupBy("state_code").count())
+    assert "PartitionFilters: [isnotnull(year" in p and "(month#" in p

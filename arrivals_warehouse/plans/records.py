@@ -120,17 +120,19 @@ def late_filed_records(arrivals: DataFrame) -> DataFrame:
     )
 
 
-def current_record_order(df: DataFrame) -> list:
-    """Order that puts a record's current version first.
+FILED_DAYS = "__filed_days"
+
+
+def current_record_order() -> list:
+    """Order that puts a record's current version first (needs the `__filed_days` column).
 
     Latest `dtadfile` (null or unreadable counts as earliest), then a filled
     departure date, then the larger departure date. Remaining ties go to the
     first row in ascending order of all columns (see :func:`pick_row`).
     """
-    filed = compact_date("dtadfile")
     return [
-        filed.isNull(),
-        -F.datediff(filed, F.lit(_dt.date(1960, 1, 1))),
+        F.col(FILED_DAYS).isNull(),
+        -F.col(FILED_DAYS),
         F.col("depdate").isNull(),
         -F.col("depdate"),
     ]
@@ -141,9 +143,11 @@ def dedupe_arrival_records(arrivals: DataFrame) -> DataFrame:
 
     ``min`` over (order keys, columns) is combined map-side, so exact copies of a
     record collapse in the task that reads them and no record's copies are
-    gathered in one place.
+    gathered in one place. The filing date is parsed once per row.
     """
-    best = pick_row(arrivals, ["cicid"], current_record_order(arrivals), ARRIVAL_RECORDS.fieldNames())
+    filed = F.datediff(compact_date("dtadfile"), F.lit(_dt.date(1960, 1, 1)))
+    keyed = arrivals.withColumn(FILED_DAYS, filed)
+    best = pick_row(keyed, ["cicid"], current_record_order(), ARRIVAL_RECORDS.fieldNames())
     return best.select(*ARRIVAL_RECORDS.fieldNames())
 
 

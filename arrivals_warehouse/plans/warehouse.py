@@ -22,6 +22,7 @@ from .. import schemas
 from ..functions import register_sql_functions
 from ..sources import read_csv_typed, read_parquet, write_csv, write_parquet, write_partitioned
 from . import quality, star
+from ..session import shared_root
 from .model import Warehouse
 
 STAGING = "staging"
@@ -172,34 +173,44 @@ def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-def extend_dim_time(arrivals: DataFrame, path: str) -> None:
-    """Appends the arrival dates of ``arrivals`` not yet in the time table at ``path``.
+def append_new_dates(dates: DataFrame, path: str) -> None:
+    """Appends to the time table at ``path`` the dates of ``dates`` it does not hold yet.
 
-    Dates compare null-safe, so at most one all-null row is ever written.
+    Dates compare null-safe, so at most one all-null row is ever written; the
+    new rows keep the table's year and month partition layout.
     """
-    spark = arrivals.sparkSession
+    spark = dates.sparkSession
     existing = _read_or_empty(spark, path, schemas.TIME).select(F.col("arrival_date").alias("_known"))
-    dates = star.arrival_dates(arrivals)
-    new = dates.join(existing, dates["arrival_date"].eqNullSafe(existing["_known"]), "left_anti")
+    new = dates.select("arrival_date").distinct().join(
+        existing, F.col("arrival_date").eqNullSafe(F.col("_known")), "left_anti"
+    )
     write_partitioned(star.with_calendar_parts(new), path, ["year", "month"], mode="append")
 
 
+def extend_dim_time(arrivals: DataFrame, path: str) -> None:
+    """The monthly step: adds the arrival dates of one file's records not yet in the table."""
+    append_new_dates(star.arrival_dates(arrivals), path)
+
+
 def incremental_dim_time(arrivals: DataFrame, path: str) -> DataFrame:
     """Builds the time table one file month at a time, then returns it.
 
-    The file months are the distinct (i94yr, i94mon) pairs: a calendar-bounded
-    list, so looping over it on the driver is cheap; each step reads only its
-    month's records.
+    One pass reduces the records to their distinct (file month, arrival date)
+    pairs, a calendar-bounded set that is checkpointed; each month's step then
+    appends from its own dates. The list of file months is brought to the
+    driver to drive the loop (one row per month).
     """
     spark = arrivals.sparkSession
-    months = (
-        arrivals.select("i94yr", "i94mon").distinct().orderBy("i94yr", "i94mon").collect()
+    shared_root(spark)
+    monthly = (
+        arrivals.select("i94yr", "i94mon", star.sas_date("arrdate").alias("arrival_date"))
+        .distinct()
+        .checkpoint(eager=True)
     )
+    months = monthly.select("i94yr", "i94mon").distinct().orderBy("i94yr", "i94mon").collect()
     for m in months:
-        extend_dim_time(
-            arrivals.where(F.col("i94yr").eqNullSafe(m["i94yr"]) & F.col("i94mon").eqNullSafe(m["i94mon"])),
-            path,
-        )
+        in_month = F.col("i94yr").eqNullSafe(m["i94yr"]) & F.col("i94mon").eqNullSafe(m["i94mon"])
+        append_new_dates(monthly.where(in_month), path)
     return _read_or_empty(spark, path, schemas.TIME)
 
 

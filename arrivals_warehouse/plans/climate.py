@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from ..functions import haversine_km, signed_latitude, signed_longitude, split_fields, unit_vector
 from ..functions.geo import EARTH_RADIUS_KM
-from ..operators import broadcast_if_small, pick_row
+from ..operators import pick_row
+from ..operators.joins import BROADCAST_MAX_ROWS
 
 BASELINE_YEARS = (1951, 1980)
 MIN_TREND_YEARS = 10
@@ -93,8 +94,19 @@ def _on_sphere(df: DataFrame, lat: str, lon: str) -> DataFrame:
     return df.withColumns({"_x": x, "_y": y, "_z": z})
 
 
+def first_cell_size(stations: int) -> float:
+    """A starting cell edge that puts a few stations in an airport's 27-cell block on average.
+
+    Stations lie on the unit sphere (area 4*pi); a cell of edge s cuts about
+    s*s of it, so 27 cells hold about 27 * n * s*s / (4*pi) stations.
+    """
+    if stations <= 0:
+        return 2.0
+    return max(0.002, min(2.0, math.sqrt(4 * 4 * math.pi / (27 * stations))))
+
+
 def nearest_station_to_airport(
-    airports: DataFrame, stations: DataFrame, cell_size: float = 0.01
+    airports: DataFrame, stations: DataFrame, cell_size: float | None = None
 ) -> DataFrame:
     """For each airport, the station at the least haversine distance.
 
@@ -104,7 +116,9 @@ def nearest_station_to_airport(
     that block (a chord is at least the gap to the block's faces). Unsettled
     airports repeat with cells twice as large; once a cell spans the whole
     sphere every station is a candidate, so the answer is exact while each
-    airport is compared with nearby stations only. Ties go to the station city,
+    airport is compared with nearby stations only. The first cell edge follows
+    from the number of stations (counted once; the station grid is broadcast
+    only when that count is at most the broadcast limit). Ties go to the station city,
     then latitude text, then longitude text. Airports are null-padded when there
     are no stations.
     """
@@ -113,11 +127,15 @@ def nearest_station_to_airport(
         & ~F.isnan("latitude") & ~F.isnan("longitude")
     ).select("airport_id", "latitude", "longitude")
     points = _on_sphere(pick_row(points, ["airport_id"], [F.col("latitude"), F.col("longitude")]), "latitude", "longitude")
-    located = _on_sphere(stations, "lat", "lon").select("city", "lat_text", "lon_text", "lat", "lon", "_x", "_y", "_z")
+    located = _on_sphere(stations, "lat", "lon").select(
+        "city", "lat_text", "lon_text", "lat", "lon", "_x", "_y", "_z"
+    ).checkpoint(eager=True)
+    station_count = located.count()
+    small = station_count <= BROADCAST_MAX_ROWS
     offsets = F.sequence(F.lit(-1), F.lit(1))
     found = None
     pending = points
-    size = cell_size
+    size = cell_size or first_cell_size(station_count)
     while True:
         covers_all = size >= 2.0
         probes = (
@@ -127,12 +145,11 @@ def nearest_station_to_airport(
             .withColumn("_dz", F.explode(offsets))
             .withColumns({f"_p{a}": F.col(f"_c{a}") + F.col(f"_d{a}") for a in "xyz"})
         )
-        st = broadcast_if_small(
-            _cells(located, size).select(
-                "city", "lat_text", "lon_text", "lat", "lon",
-                *[F.col(f"_c{a}").alias(f"_p{a}") for a in "xyz"],
-            )
+        st = _cells(located, size).select(
+            "city", "lat_text", "lon_text", "lat", "lon",
+            *[F.col(f"_c{a}").alias(f"_p{a}") for a in "xyz"],
         )
+        st = F.broadcast(st) if small else st
         cand = probes.join(st, ["_px", "_py", "_pz"]).withColumn(
             "distance_km", haversine_km(F.col("latitude"), F.col("longitude"), F.col("lat"), F.col("lon"))
         )

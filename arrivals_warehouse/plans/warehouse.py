@@ -13,6 +13,9 @@ stopped part-way (even inside a write) leaves nothing behind once rerun.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +29,8 @@ from ..session import shared_root
 from .model import Warehouse
 
 STAGING = "staging"
+# Independent table writes submitted at the same time.
+PARALLEL_WRITES = 4
 
 
 class CheckFailed(RuntimeError):
@@ -52,13 +57,33 @@ def read_published(spark: SparkSession, root: str, table: str) -> DataFrame:
     return read_parquet(spark, _path(root, table), schema)
 
 
+def run_concurrently(tasks: dict[str, Callable[[], str]], workers: int = PARALLEL_WRITES) -> dict[str, str]:
+    """Runs independent Spark writes from a few threads, so small jobs share the cluster.
+
+    Spark schedules jobs from different threads side by side. Every task is
+    waited for; the first failure is raised after all have finished.
+    """
+    results, errors = {}, []
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        for name, future in futures.items():
+            try:
+                results[name] = future.result()
+            except Exception as error:
+                errors.append(error)
+    if errors:
+        raise errors[0]
+    return results
+
+
 def write_staging(w: Warehouse, root: str) -> dict[str, str]:
     """Writes the staged tables and the staged arrivals, replacing earlier staging."""
-    paths = {}
-    for name, df in w.staged().items():
-        paths[name] = write_parquet(df, _path(root, STAGING, name), mode="overwrite")
-    paths["arrivals"] = write_parquet(w.staged_arrivals, _path(root, STAGING, "arrivals"), mode="overwrite")
-    return paths
+    tasks = {
+        name: partial(write_parquet, df, _path(root, STAGING, name), "overwrite")
+        for name, df in w.staged().items()
+    }
+    tasks["arrivals"] = partial(write_parquet, w.staged_arrivals, _path(root, STAGING, "arrivals"), "overwrite")
+    return run_concurrently(tasks)
 
 
 def read_staged(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -119,8 +144,9 @@ def build_warehouse(
     spark = w.spark
     write_staging(w, root)
     staged = staged_warehouse(w, root)
-    for table, df in staged.published().items():
-        write_published(df, root, table, mode=mode)
+    run_concurrently(
+        {table: partial(write_published, df, root, table, mode) for table, df in staged.published().items()}
+    )
     # One read-back per table (one listing of its folders) serves both the checks and the counts.
     published = {t: read_published(spark, root, t) for t in schemas.PUBLISHED}
     results = check_published(spark, root, published).collect()

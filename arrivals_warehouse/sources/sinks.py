@@ -8,6 +8,7 @@ replaced, so a rerun after a partial write leaves no stale partitions.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+import threading
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,17 +49,34 @@ def write_partitioned(
     return path
 
 
+_coalesce_lock = threading.Lock()
+_coalesce_users = 0
+_coalesce_saved: str | None = None
+
+
 @contextmanager
 def _uncoalesced(spark: SparkSession) -> Iterator[None]:
-    previous = spark.conf.get(COALESCE_SETTING, None)
-    spark.conf.set(COALESCE_SETTING, "false")
+    """Partition coalescing off while any partitioned write of this process runs.
+
+    Writes may run concurrently from several threads; the first one in turns
+    the setting off and the last one out restores it.
+    """
+    global _coalesce_users, _coalesce_saved
+    with _coalesce_lock:
+        if _coalesce_users == 0:
+            _coalesce_saved = spark.conf.get(COALESCE_SETTING, None)
+            spark.conf.set(COALESCE_SETTING, "false")
+        _coalesce_users += 1
     try:
         yield
     finally:
-        if previous is None:
-            spark.conf.unset(COALESCE_SETTING)
-        else:
-            spark.conf.set(COALESCE_SETTING, previous)
+        with _coalesce_lock:
+            _coalesce_users -= 1
+            if _coalesce_users == 0:
+                if _coalesce_saved is None:
+                    spark.conf.unset(COALESCE_SETTING)
+                else:
+                    spark.conf.set(COALESCE_SETTING, _coalesce_saved)
 
 
 CSV_OPTIONS = {

@@ -234,13 +234,15 @@ def approx_age_quantiles_by_visa(arrivals: DataFrame, accuracy: int = 10000) ->
 def frequent_countries(arrivals: DataFrame, support: float = 0.01) -> DataFrame:
     """Country codes holding at least `support` of all records, with their record counts.
 
-    One aggregation pass: counts are combined map-side per task, so memory per
-    task is bounded by the number of distinct codes, not by the records.
+    One pass over the records: counts are combined map-side per task, so memory
+    per task is bounded by the number of distinct codes, not by the records. The
+    total is the sum of the per-code counts (null code included), taken over the
+    code groups, not by scanning the records again.
     """
     counts = arrivals.groupBy(whole("i94cit").alias("code")).agg(F.count(F.lit(1)).alias("records"))
-    total = arrivals.select(F.count(F.lit(1))).scalar()
-    return counts.where(
-        F.col("code").isNotNull() & (F.col("records") >= total * F.lit(support))
+    total = F.sum("records").over(Window.partitionBy())
+    return counts.withColumn("total", total).where(
+        F.col("code").isNotNull() & (F.col("records") >= F.col("total") * F.lit(support))
     ).select("code", F.col("records").cast("double").alias("records"))
 
 

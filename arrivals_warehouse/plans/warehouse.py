@@ -134,16 +134,22 @@ def check_published(spark: SparkSession, root: str, published: dict[str, DataFra
 
 
 def build_warehouse(
-    w: Warehouse, root: str, mode: str = "errorifexists", enforce_unique_ids: bool = False
+    w: Warehouse, root: str, mode: str = "errorifexists", one_airport_per_port: bool = False
 ) -> tuple[DataFrame, DataFrame]:
     """Runs the whole build into ``root`` and returns `(rows per table, check report)`.
 
-    Raises :class:`CheckFailed` after publishing when a check fails; id uniqueness
-    is reported but only enforced with ``enforce_unique_ids``.
+    Raises :class:`CheckFailed` after publishing when a check fails. Id
+    uniqueness is reported but only enforced with ``one_airport_per_port``,
+    which also joins each port to its single airport of smallest id.
     """
     spark = w.spark
     write_staging(w, root)
     staged = staged_warehouse(w, root)
+    if one_airport_per_port:
+        staged.__dict__["immigrations"] = star.fact_one_airport_per_port(
+            staged.staged_arrivals, staged.staged_airports
+        )
+    enforce_unique_ids = one_airport_per_port
     run_concurrently(
         {table: partial(write_published, df, root, table, mode) for table, df in staged.published().items()}
     )

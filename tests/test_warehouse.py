@@ -110,3 +110,12 @@ def test_views_and_sql_functions(spark, tables, tmp_path):
     n = spark.sql("SELECT count(*) FROM immigrations JOIN time USING (arrival_date)").first()[0]
     assert n > 0
     assert spark.sql("SELECT sas_date(20545.0)").first()[0].isoformat() == "2016-04-01"
+
+
+def test_one_airport_per_port_build_enforces_unique_ids(spark, tables, tmp_path):
+    w = Warehouse.from_tables(spark, tables)
+    counts, report = warehouse.build_warehouse(w, str(tmp_path / "wh"), one_airport_per_port=True)
+    checks = {(r.table, r.check): r.passed for r in report.collect()}
+    assert checks[("immigrations", "id_unique")]
+    fact = warehouse.read_published(spark, str(tmp_path / "wh"), "immigrations")
+    assert fact.count() == fact.select("id").distinct().count()

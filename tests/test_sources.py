@@ -2,8 +2,6 @@
 
 import csv
 
-import pandas as pd
-from pyspark.sql import functions as F
 
 from arrivals_warehouse import schemas
 from arrivals_warehouse.plans.model import Warehouse

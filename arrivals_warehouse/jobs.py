@@ -205,24 +205,29 @@ def publish_warehouse_views(spark: SparkSession, tables_dir: str, output_dir: st
 
 
 def check_time_max_year(spark: SparkSession, tables_dir: str, expected: int = quality.EXPECTED_TIME_MAX_YEAR) -> DataFrame:
+    """Whether the latest year in the time dimension is the expected year (2016)."""
     return quality.check_time_max_year(_w(spark, tables_dir).time, expected)
 
 
 def check_id_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether every fact row has an id."""
     return quality.check_id_not_null(_w(spark, tables_dir).immigrations)
 
 
 def check_id_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the fact's id identifies its rows; fails when a port has several airports."""
     return quality.check_id_unique(_w(spark, tables_dir).immigrations)
 
 
 def check_temperature_max_year(
     spark: SparkSession, tables_dir: str, expected: int = quality.EXPECTED_TEMPERATURE_MAX_YEAR
 ) -> DataFrame:
+    """Whether the latest year in the temperature dimension is the expected year (2013)."""
     return quality.check_temperature_max_year(_w(spark, tables_dir).temperature, expected)
 
 
 def check_states_row_count(spark: SparkSession, tables_dir: str, expected: int = quality.EXPECTED_STATE_ROWS) -> DataFrame:
+    """Whether the state dimension has the expected number of rows (49)."""
     return quality.check_states_row_count(_w(spark, tables_dir).states, expected)
 
 
@@ -233,10 +238,12 @@ def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing values (null or NaN) per column of the raw arrival records."""
     return quality.arrival_null_profile(_w(spark, tables_dir).arrival_records)
 
 
 def table_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Type, row count, non-null and distinct counts per column of the five input tables."""
     w = _w(spark, tables_dir)
     return quality.input_profiles(
         {
@@ -266,11 +273,13 @@ def validate_arrival_records(spark: SparkSession, tables_dir: str, output_dir: s
 
 
 def unmatched_port_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ports used by records but missing from the staged port list, with record counts."""
     w = _w(spark, tables_dir)
     return records.unmatched_port_codes(w.arrival_records, w.ports, codes.listed_port_codes(w.label_lines))
 
 
 def unmatched_country_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Country codes used by records but missing from the staged country list."""
     w = _w(spark, tables_dir)
     return records.unmatched_country_codes(
         w.arrival_records, w.countries, codes.listed_country_codes(w.label_lines)
@@ -287,59 +296,72 @@ def top_entry_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_origin_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten countries of citizenship with the most distinct travellers."""
     return analyses.top_origin_countries(_w(spark, tables_dir).immigrants)
 
 
 def top_occupations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten declared occupations with the most distinct travellers."""
     return analyses.top_occupations(_w(spark, tables_dir).immigrants)
 
 
 def arrivals_vs_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly distinct travellers per port city beside its usual temperature that month."""
     w = _w(spark, tables_dir)
     return analyses.arrivals_vs_temperature(w.immigrations, w.temperature)
 
 
 def monthly_arrivals_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct travellers and fact rows per year, month and state."""
     return analyses.monthly_arrivals_by_state(_w(spark, tables_dir).immigrations)
 
 
 def arrivals_by_visa_and_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct travellers per visa category and travel mode, with their share."""
     return analyses.arrivals_by_visa_and_mode(_w(spark, tables_dir).immigrants)
 
 
 def origin_destination_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct travellers from each country of citizenship to each state of entry."""
     w = _w(spark, tables_dir)
     return analyses.origin_destination_matrix(w.immigrations, w.immigrants)
 
 
 def visa_type_mix_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each country's share of travellers per class of admission."""
     return analyses.visa_type_mix_by_country(_w(spark, tables_dir).immigrants)
 
 
 def arrivals_per_capita_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct travellers per port city and per thousand residents."""
     w = _w(spark, tables_dir)
     return analyses.arrivals_per_capita_by_city(w.immigrations, w.cities)
 
 
 def arrivals_vs_foreign_born_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Travellers per 100,000 residents beside the foreign-born share, per state."""
     w = _w(spark, tables_dir)
     return analyses.arrivals_vs_foreign_born_by_state(w.immigrations, w.states)
 
 
 def port_airport_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much each port's several airports multiply its fact rows."""
     w = _w(spark, tables_dir)
     return analyses.port_airport_fanout(w.staged_airports, w.immigrations)
 
 
 def rank_ports_within_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ports ranked by distinct travellers within their state."""
     return analyses.rank_ports_within_state(_w(spark, tables_dir).immigrations)
 
 
 def cumulative_arrivals_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Year-to-date distinct travellers per state, month by month."""
     return analyses.cumulative_arrivals_by_state(_w(spark, tables_dir).immigrations)
 
 
 def daily_arrivals_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct travellers per arrival day with a trailing seven-day mean."""
     w = _w(spark, tables_dir)
     return analyses.daily_arrivals_trend(w.immigrations, w.time)
 
@@ -348,35 +370,43 @@ def daily_arrivals_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sas_arrival_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each record's SAS arrival day number with its calendar date."""
     return records.sas_arrival_dates(_w(spark, tables_dir).arrival_records)
 
 
 def stay_length_by_visa_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stay lengths per class of admission from arrival and departure dates."""
     return records.stay_length_by_visa_type(_w(spark, tables_dir).arrival_records)
 
 
 def filing_lag_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records per file month by days between arrival and filing."""
     return records.filing_lag_histogram(_w(spark, tables_dir).arrival_records)
 
 
 def normalize_state_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records per listed state code, everything unlisted counted as 99."""
     w = _w(spark, tables_dir)
     return records.normalize_state_codes(w.arrival_records, w.state_codes)
 
 
 def distinct_codes_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct ports, countries and states per monthly file."""
     return records.distinct_codes_per_month(_w(spark, tables_dir).arrival_records)
 
 
 def visa_types_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The classes of admission seen under each visa category."""
     return records.visa_types_by_category(_w(spark, tables_dir).arrival_records)
 
 
 def weekday_arrival_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct travellers per port and weekday of arrival."""
     return records.weekday_arrival_profile(_w(spark, tables_dir).arrival_records)
 
 
 def late_filed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per monthly file, the records that arrived before the file's month."""
     return records.late_filed_records(_w(spark, tables_dir).arrival_records)
 
 
@@ -388,22 +418,27 @@ def dedupe_arrival_records(spark: SparkSession, tables_dir: str, output_dir: str
 
 
 def port_month_over_month(spark: SparkSession, tables_dir: str, year: int = 2016) -> DataFrame:
+    """Month-over-month change in distinct travellers per port."""
     return records.port_month_over_month(_w(spark, tables_dir).arrival_records, year)
 
 
 def approx_distinct_travellers_by_port(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct travellers per port (HyperLogLog++)."""
     return records.approx_distinct_travellers_by_port(_w(spark, tables_dir).arrival_records)
 
 
 def approx_age_quantiles_by_visa(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of age per visa category."""
     return records.approx_age_quantiles_by_visa(_w(spark, tables_dir).arrival_records)
 
 
 def approx_frequent_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Country codes holding at least one per cent of the records."""
     return records.frequent_countries(_w(spark, tables_dir).arrival_records)
 
 
 def sample_arrivals_by_visa(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
+    """About a thousand records per visa category, sampled with a fixed seed."""
     return records.sample_by_visa(_w(spark, tables_dir).arrival_records, seed=seed)
 
 
@@ -411,22 +446,27 @@ def sample_arrivals_by_visa(spark: SparkSession, tables_dir: str, seed: int = 42
 
 
 def temperature_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly temperature anomaly per port city against its 1951-1980 mean."""
     return climate.temperature_anomalies(_w(spark, tables_dir).temperature)
 
 
 def temperature_trend_per_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Warming trend per port city in degrees per decade."""
     return climate.temperature_trend_per_city(_w(spark, tables_dir).temperature)
 
 
 def station_coordinates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each temperature station's coordinate text as signed decimal degrees."""
     return climate.station_coordinates(_w(spark, tables_dir).city_temperatures)
 
 
 def airport_coordinates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each airport's coordinate text as numeric longitude and latitude."""
     return climate.airport_coordinates(_w(spark, tables_dir).airport_codes)
 
 
 def nearest_station_to_airport(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nearest US temperature station to each staged airport."""
     shared_root(spark)
     w = _w(spark, tables_dir)
     return climate.nearest_station_to_airport(w.staged_airports, climate.us_stations(w.city_temperatures))

@@ -2,7 +2,6 @@
 
 import csv
 
-
 from arrivals_warehouse import schemas
 from arrivals_warehouse.plans.model import Warehouse
 from arrivals_warehouse.sources import read_csv_typed, read_table, read_text_lines

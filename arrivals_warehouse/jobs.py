@@ -88,7 +88,9 @@ def stage_temperature(spark: SparkSession, tables_dir: str, output_dir: str | No
 def stage_arrivals(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """The 14 warehouse columns of every arrival record, landed as staging Parquet."""
     df = _w(spark, tables_dir).staged_arrivals
-    return _write_back(df, _out(spark, output_dir, "stage-arrivals"), schemas.STAGE_ARRIVALS)
+    path = _out(spark, output_dir, "stage-arrivals")
+    warehouse.write_staged_arrivals(df, path)
+    return read_parquet(spark, path, schemas.STAGE_ARRIVALS)
 
 
 # --- published tables ---------------------------------------------------------------

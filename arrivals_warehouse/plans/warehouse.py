@@ -76,13 +76,22 @@ def run_concurrently(tasks: dict[str, Callable[[], str]], workers: int = PARALLE
     return results
 
 
+def write_staged_arrivals(df: DataFrame, path: str) -> str:
+    """Lands the staged arrivals partitioned by file year and month, replacing earlier staging.
+
+    Monthly jobs then read only their month's folder. The rows are not
+    shuffled for this layout: arrival files come a month at a time.
+    """
+    return write_partitioned(df, path, ["i94yr", "i94mon"], mode="overwrite", rebalance=False)
+
+
 def write_staging(w: Warehouse, root: str) -> dict[str, str]:
     """Writes the staged tables and the staged arrivals, replacing earlier staging."""
     tasks = {
         name: partial(write_parquet, df, _path(root, STAGING, name), "overwrite")
         for name, df in w.staged().items()
     }
-    tasks["arrivals"] = partial(write_parquet, w.staged_arrivals, _path(root, STAGING, "arrivals"), "overwrite")
+    tasks["arrivals"] = partial(write_staged_arrivals, w.staged_arrivals, _path(root, STAGING, "arrivals"))
     return run_concurrently(tasks)
 
 

@@ -28,6 +28,7 @@ def write_partitioned(
     partition_by: Sequence[str],
     mode: str = "errorifexists",
     overwrite: str = "static",
+    rebalance: bool = True,
 ) -> str:
     """Writes Parquet partitioned by ``partition_by``.
 
@@ -37,7 +38,12 @@ def write_partitioned(
     merged for this write: a table of many small folders (a calendar layout) is
     then written by all tasks in parallel instead of one task opening every
     file. ``overwrite='dynamic'`` replaces only the partitions present in ``df``.
+    With ``rebalance=False`` rows are written where they are (no shuffle): right
+    for large inputs that already arrive grouped by the partition columns.
     """
+    if not rebalance:
+        df.write.mode(mode).option("partitionOverwriteMode", overwrite).partitionBy(*partition_by).parquet(path)
+        return path
     with _uncoalesced(df.sparkSession):
         (
             df.hint("rebalance", *partition_by)

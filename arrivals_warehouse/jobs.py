@@ -269,7 +269,8 @@ def validate_arrival_records(spark: SparkSession, tables_dir: str, output_dir: s
     labelled = flagged.withColumn(
         "dataset", F.when(F.size("reasons") > 0, F.lit("quarantine")).otherwise(F.lit("clean"))
     )
-    write_partitioned(labelled, path, ["dataset"], mode="overwrite")
+    # Rows are written where they are: splitting into two folders is no reason to shuffle every record.
+    write_partitioned(labelled, path, ["dataset"], mode="overwrite", rebalance=False)
     back = spark.read.parquet(path)
     return back.where(F.col("dataset") == "quarantine").select("cicid", "i94yr", "i94mon", "reasons")
 

@@ -517,6 +517,13 @@ def forecast_monthly_arrivals(spark: SparkSession, tables_dir: str, history: int
     return models.forecast_monthly_arrivals(_w(spark, tables_dir).arrival_records, history)
 
 
+def forecast_backtest(spark: SparkSession, tables_dir: str, history: int = 12) -> DataFrame:
+    """Each port's last month forecast from its earlier months, beside the actual count."""
+    from .plans import models
+
+    return models.forecast_backtest(_w(spark, tables_dir).arrival_records, history)
+
+
 def cluster_ports_by_origin_mix(spark: SparkSession, tables_dir: str, k: int = 8) -> DataFrame:
     """Segments of ports by the mix of their travellers' countries and visa categories."""
     from .plans import models

@@ -45,7 +45,38 @@ def forecast_monthly_arrivals(arrivals: DataFrame, history: int = 12) -> DataFra
     fitted per port with Spark's regression aggregates; a port with one month
     of history is forecast flat. Forecasts are not negative.
     """
+    return forecast_from_monthly(monthly_port_travellers(arrivals), history)
+
+
+def forecast_backtest(arrivals: DataFrame, history: int = 12) -> DataFrame:
+    """Each port's last month forecast from the months before it, beside what happened.
+
+    Ports with a single month have nothing to learn from and are left out.
+    Returns `(i94port, year, month, actual, forecast, abs_error)`.
+    """
     monthly = monthly_port_travellers(arrivals)
+    last = monthly.groupBy("i94port").agg(F.max("t").alias("last_t"))
+    with_last = monthly.join(last, "i94port")
+    earlier = with_last.where(F.col("t") < F.col("last_t")).select("i94port", "t", "travellers")
+    actual = with_last.where(F.col("t") == F.col("last_t")).select(
+        "i94port", F.col("t").alias("target_t"), F.col("travellers").alias("actual")
+    )
+    predicted = forecast_from_monthly(earlier, history).select(
+        "i94port", (F.col("year") * 12 + F.col("month") - 1).alias("predicted_t"), "forecast"
+    )
+    joined = actual.join(predicted, "i94port")
+    return joined.where(F.col("predicted_t") == F.col("target_t")).select(
+        "i94port",
+        F.floor(F.col("target_t") / 12).cast("int").alias("year"),
+        (F.pmod(F.col("target_t"), F.lit(12)) + 1).cast("int").alias("month"),
+        "actual",
+        "forecast",
+        F.abs(F.col("forecast") - F.col("actual")).alias("abs_error"),
+    )
+
+
+def forecast_from_monthly(monthly: DataFrame, history: int = 12) -> DataFrame:
+    """The trend forecast for the month after each port's last month of `monthly` (i94port, t, travellers)."""
     last = Window.partitionBy("i94port").orderBy(F.col("t").desc())
     recent = monthly.withColumn("age", F.row_number().over(last)).where(F.col("age") <= history)
     fits = recent.groupBy("i94port").agg(

@@ -38,6 +38,23 @@ def test_forecast_matches_least_squares(spark):
     assert (got["BBB"].year, got["BBB"].month, got["BBB"].forecast) == (2017, 1, 1.0)
 
 
+def test_backtest_forecasts_the_last_month_from_the_earlier_ones(spark):
+    rows = []
+    cicid = 0
+    for month, n in [(1, 3), (2, 5), (3, 4), (4, 6), (6, 9)]:
+        for _ in range(n):
+            cicid += 1
+            rows.append((cicid, "AAA", 2016, month, 100, 2))
+    rows.append((9999, "BBB", 2016, 12, 100, 1))
+    got = {r.i94port: r for r in models.forecast_backtest(records(spark, rows)).collect()}
+    assert set(got) == {"AAA"}
+    slope, intercept = np.polyfit(np.arange(5), [3, 5, 4, 6, 0], 1)
+    expected = max(0.0, intercept + slope * 5)
+    r = got["AAA"]
+    assert (r.year, r.month, r.actual) == (2016, 6, 9)
+    assert r.forecast == pytest.approx(expected) and r.abs_error == pytest.approx(abs(expected - 9))
+
+
 def test_segments_group_identical_mixes(spark):
     rows = []
     cicid = 0

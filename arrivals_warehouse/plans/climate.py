@@ -193,7 +193,7 @@ def nearest_station_to_airport(
 
 # --- DuckDB SQL for the climate jobs, used as test oracles ---
 
-def _climate_sql() -> dict[str, str]:
+def _climate_sql() -> tuple[str, str, str, str, str]:
     from .star import SIGNED_SQL, warehouse_sql
 
     annual = """
@@ -248,13 +248,13 @@ FROM points p LEFT JOIN (
   SELECT * FROM pairs QUALIFY row_number() OVER (PARTITION BY airport_id ORDER BY distance_km, city, lat_text, lon_text) = 1
 ) b ON p.airport_id = b.airport_id
 """)
-    return {
-        "temperature_anomalies": anomalies,
-        "temperature_trend_per_city": trend,
-        "station_coordinates": stations,
-        "airport_coordinates": airports,
-        "nearest_station_to_airport": nearest,
-    }
+    return anomalies, trend, stations, airports, nearest
 
 
-CLIMATE_SQL = _climate_sql()
+(
+    TEMPERATURE_ANOMALIES_SQL,
+    TEMPERATURE_TREND_SQL,
+    STATION_COORDINATES_SQL,
+    AIRPORT_COORDINATES_SQL,
+    NEAREST_STATION_SQL,
+) = _climate_sql()

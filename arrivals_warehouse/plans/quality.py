@@ -119,27 +119,31 @@ def _check_sql(table: str, check: str, observed: str, expected: str, source: str
     )
 
 
-def _checks_sql() -> dict[str, str]:
+def _oracle(select: str) -> str:
     from .star import warehouse_sql
 
-    parts = {
-        "check_time_max_year": _check_sql("time", "max_year", "max(year)", str(EXPECTED_TIME_MAX_YEAR), "dim_time"),
-        "check_id_not_null": _check_sql("immigrations", "id_not_null", "count(*) FILTER (WHERE id IS NULL)", "0", "fact"),
-        "check_id_unique": _check_sql(
-            "immigrations", "id_unique",
-            "count(DISTINCT id) + coalesce(max(CASE WHEN id IS NULL THEN 1 ELSE 0 END), 0)", "count(*)", "fact",
-        ),
-        "check_temperature_max_year": _check_sql(
-            "temperature", "max_year", "max(year)", str(EXPECTED_TEMPERATURE_MAX_YEAR), "dim_temperature"
-        ),
-        "check_states_row_count": _check_sql("states", "row_count", "count(*)", str(EXPECTED_STATE_ROWS), "dim_states"),
-    }
-    out = {name: warehouse_sql(sql) for name, sql in parts.items()}
-    out["quality_report"] = warehouse_sql("\nUNION ALL\n".join(parts.values()))
-    return out
-
-
-CHECKS_SQL = _checks_sql()
+    return warehouse_sql(select)
+
+
+_TIME_MAX_YEAR = _check_sql("time", "max_year", "max(year)", str(EXPECTED_TIME_MAX_YEAR), "dim_time")
+_ID_NOT_NULL = _check_sql("immigrations", "id_not_null", "count(*) FILTER (WHERE id IS NULL)", "0", "fact")
+_ID_UNIQUE = _check_sql(
+    "immigrations", "id_unique",
+    "count(DISTINCT id) + coalesce(max(CASE WHEN id IS NULL THEN 1 ELSE 0 END), 0)", "count(*)", "fact",
+)
+_TEMPERATURE_MAX_YEAR = _check_sql(
+    "temperature", "max_year", "max(year)", str(EXPECTED_TEMPERATURE_MAX_YEAR), "dim_temperature"
+)
+_STATES_ROW_COUNT = _check_sql("states", "row_count", "count(*)", str(EXPECTED_STATE_ROWS), "dim_states")
+
+CHECK_TIME_MAX_YEAR_SQL = _oracle(_TIME_MAX_YEAR)
+CHECK_ID_NOT_NULL_SQL = _oracle(_ID_NOT_NULL)
+CHECK_ID_UNIQUE_SQL = _oracle(_ID_UNIQUE)
+CHECK_TEMPERATURE_MAX_YEAR_SQL = _oracle(_TEMPERATURE_MAX_YEAR)
+CHECK_STATES_ROW_COUNT_SQL = _oracle(_STATES_ROW_COUNT)
+QUALITY_REPORT_SQL = _oracle(
+    "\nUNION ALL\n".join([_TIME_MAX_YEAR, _ID_NOT_NULL, _ID_UNIQUE, _TEMPERATURE_MAX_YEAR, _STATES_ROW_COUNT])
+)
 
 
 def _profiles_sql() -> tuple[str, str]:

@@ -287,3 +287,36 @@ def publish_views(spark: SparkSession, root: str) -> DataFrame:
         [(t, len(df.columns)) for t, df in tables.items()], "table string, columns int"
     )
     return counts.join(widths, "table").select(F.col("table").alias("view"), "columns", "rows")
+
+
+# --- DuckDB SQL for the whole runs over the warehouse's common table expressions, used as test oracles ---
+
+def _runs_sql() -> tuple[str, str, str, str]:
+    from .star import warehouse_sql
+
+    published = {
+        "immigrations": "fact", "immigrants": "immigrants", "states": "dim_states", "cities": "dim_cities",
+        "temperature": "dim_temperature", "airports": "dim_airports", "time": "dim_time",
+    }
+    staged = {
+        "stage_countries": "countries", "stage_ports": "ports", "stage_state_codes": "state_codes",
+        "stage_visa_categories": "visa_categories", "stage_travel_modes": "travel_modes",
+        "stage_airports": "staged_airports", "stage_states": "staged_states", "stage_cities": "staged_cities",
+        "stage_temperature": "staged_temperature",
+    }
+    counts = "\nUNION ALL\n".join(
+        f"SELECT '{table}' AS \"table\", count(*) AS rows FROM {cte}" for table, cte in published.items()
+    )
+    exports = "\nUNION ALL\n".join(
+        f"SELECT '{table}' AS \"table\", count(*) AS rows FROM {cte}" for table, cte in staged.items()
+    )
+    views = "\nUNION ALL\n".join(
+        f"SELECT '{table}' AS view, CAST({len(schemas.PUBLISHED[table][0].fields)} AS INTEGER) AS columns, "
+        f"count(*) AS rows FROM {cte}"
+        for table, cte in published.items()
+    )
+    month = "SELECT * FROM fact WHERE year = 2016 AND month = 7"
+    return warehouse_sql(counts), warehouse_sql(exports), warehouse_sql(views), warehouse_sql(month)
+
+
+PUBLISHED_ROW_COUNTS_SQL, STAGED_ROW_COUNTS_SQL, PUBLISHED_VIEWS_SQL, FACT_JULY_2016_SQL = _runs_sql()

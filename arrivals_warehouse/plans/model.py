@@ -57,6 +57,7 @@ class Warehouse:
         demographics_csv: str,
         temperatures_csv: str,
         null_tokens: tuple[str, ...] = (),
+        label_encoding: str = "UTF-8",
     ) -> Warehouse:
         """Inputs in the formats they are delivered in.
 
@@ -65,7 +66,7 @@ class Warehouse:
         airports and temperatures are comma CSV and demographics semicolon CSV,
         each with a header, read by column name with declared types.
         """
-        lines = read_text_lines(spark, label_file).select("line_no", "line")
+        lines = read_text_lines(spark, label_file, label_encoding).select("line_no", "line")
         return cls(
             spark,
             read_parquet(spark, arrivals, schemas.ARRIVAL_RECORDS),

@@ -109,16 +109,17 @@ def read_csv_typed(
     return raw.select(*cols)
 
 
-def read_text_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
+def read_text_lines(spark: SparkSession, path: str | list[str], encoding: str = "UTF-8") -> DataFrame:
     """Numbered lines of text files: `(path, line_no, line)`, numbered from 1 per file.
 
     Each file is read whole by one task, which suits code lists of a few thousand
-    lines; the line number is the position in the file, not a read order. Line
-    ends (`\\n` or `\\r\\n`) are removed; a final line end adds no empty line.
+    lines; the line number is the position in the file, not a read order. The
+    bytes are decoded with ``encoding`` (SAS format files are often Latin-1).
+    Line ends (`\\n` or `\\r\\n`) are removed; a final line end adds no empty line.
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("path"),
-        F.regexp_replace("value", r"\r?\n\z", "").alias("value"),
+    files = spark.read.format("binaryFile").load(path).select(
+        F.col("path"),
+        F.regexp_replace(F.decode("content", encoding), r"\r?\n\z", "").alias("value"),
     )
     lines = files.select(
         "path", F.posexplode(F.split(F.col("value"), r"\r?\n")).alias("pos", "line")

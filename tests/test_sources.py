@@ -42,6 +42,13 @@ def test_text_lines_are_numbered_from_one(spark, tmp_path):
     assert [tuple(r) for r in rows] == [(1, "first"), (2, "\tsecond 'x'"), (3, ""), (4, "last")]
 
 
+def test_text_lines_in_latin_1(spark, tmp_path):
+    path = tmp_path / "codes.sas"
+    path.write_bytes("   101 =  'CURA\u00c7AO'\n".encode("latin-1"))
+    row = read_text_lines(spark, str(path), encoding="ISO-8859-1").first()
+    assert (row.line_no, row.line) == (1, "   101 =  'CURA\u00c7AO'")
+
+
 def test_semicolon_csv_by_header_name_with_types(spark, tmp_path):
     path = tmp_path / "d.csv"
     path.write_text(

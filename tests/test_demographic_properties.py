@@ -66,7 +66,7 @@ def expected_states(pdf):
     for (code, state), g in cities.groupby(["state_code", "state"]):
         pop = int(g["total_population"].fillna(0).sum())
         hh = int(pd.Series([h for h in g["households"] if h is not None], dtype="float64").sum())
-        vets = int(g["number_of_veterans"].fillna(0).sum())
+        vets = int(pd.to_numeric(g["number_of_veterans"]).fillna(0).sum())
         rows = pdf[pdf["state_code"] == code]
         means = {r: rows.loc[rows["race"] == race, "count"].mean() for race, r in zip(RACES, SHARES)}
         total = sum(0.0 if pd.isna(m) else m for m in means.values())

@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 
 #: The characters that end a word: space and the five ASCII controls from tab to carriage return.
 SPACES = np.zeros(256, bool)

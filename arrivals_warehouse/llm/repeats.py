@@ -46,11 +46,13 @@ from arrivals_warehouse.llm.blocks import (
 )
 
 #: Bytes of pieces that a task gathers before it sends them on, and that one search takes.
-SEND_BYTES = 64 << 20
-SEARCH_BYTES = 3 << 20
+SEND_BYTES = 48 << 20
+SEARCH_BYTES = 2 << 20
 NO_ID = -(1 << 63)
 
-_PIECE = pa.schema([("key", pa.uint64()), ("doc", pa.int64()), ("start", pa.int32()), ("windows", pa.int32()), ("text", pa.large_binary())])
+#: key holds the high bits of the anchor's fingerprint: enough to tell which pieces can't meet.
+_PIECE = pa.schema([("key", pa.uint32()), ("doc", pa.int64()), ("start", pa.int32()), ("windows", pa.int32()), ("text", pa.binary())])
+_PACKING = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=3))
 
 
 @dataclass
@@ -121,15 +123,15 @@ def cut_pieces(letters: Letters, window: int, anchor: int) -> tuple[np.ndarray,
 def spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     """Byte spans, which may overlap, as an Arrow array."""
     sizes = ends - starts
-    offsets = np.zeros(len(starts) + 1, np.int64)
+    offsets = np.zeros(len(starts) + 1, np.int32)
     np.cumsum(sizes, out=offsets[1:])
     taken = pa.LargeListViewArray.from_arrays(pa.array(starts), pa.array(sizes), pa.array(data)).flatten()
-    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(offsets), taken.buffers()[1]])
+    return pa.BinaryArray.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), taken.buffers()[1]])
 
 
 def packed(batches: list[pa.RecordBatch]) -> bytes:
     sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, _PIECE, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+    with pa.ipc.new_stream(sink, _PIECE, options=_PACKING) as out:
         out.write_table(pa.Table.from_batches(batches).combine_chunks())
     return sink.getvalue().to_pybytes()
 
@@ -165,7 +167,8 @@ def send_pieces(batches: Iterator[pa.RecordBatch], repeats: Repeats, groups: int
         full = send[use]
         data = spans(block.data, letters.starts[starts[use]], np.where(full, letters.ends[ends[use] - 1], letters.starts[starts[use]]))
         table = pa.RecordBatch.from_arrays(
-            [pa.array(keys[use]), pa.array(docs[use]), pa.array(own[use].astype(np.int32)), pa.array(windows[use].astype(np.int32)), data], schema=_PIECE
+            [pa.array(x[use].astype(kind)) for x, kind in ((keys >> np.uint64(32), np.uint32), (docs, np.int64), (own, np.int32), (windows, np.int32))] + [data],
+            schema=_PIECE,
         )
         cuts = np.flatnonzero(np.diff(place[use], prepend=-1))
         for at, to in zip(cuts, np.append(cuts[1:], len(use))):
@@ -192,9 +195,9 @@ def search_pieces(group: pa.Table, repeats: Repeats) -> pa.Table:
     known = np.flatnonzero(~full)
     found = [(docs[known], starts[known], starts[known] + windows[known] + repeats.window - 1)]
     shared = np.flatnonzero(full)
-    shared = np.sort(shared[equal_groups(keys[shared])[0]])
+    shared = np.sort(shared[equal_groups(keys[shared].astype(np.uint64))[0]])
     portions = 1 + int(pc.sum(pc.binary_length(texts.take(pa.array(shared)))).as_py() or 0) // SEARCH_BYTES
-    portion = mix(keys[shared]) % np.uint64(portions)
+    portion = mix(keys[shared].astype(np.uint64)) % np.uint64(portions)
     for k in range(portions):
         own = shared[portion == k]
         if len(own):
@@ -205,9 +208,9 @@ def search_pieces(group: pa.Table, repeats: Repeats) -> pa.Table:
 
 
 def search_portion(texts: pa.Array, docs: np.ndarray, starts: np.ndarray, windows: np.ndarray, repeats: Repeats) -> tuple[np.ndarray, ...]:
-    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]
-    block = Block(None, data, offsets - offsets[0])
+    block = Block(None, data, offsets.astype(np.int64) - offsets[0])
     letters = repeats.letters(block)
     at, leader = repeats.find(letters, windows, repeats.window)
     piece, first = (np.searchsorted(letters.first, x, "right") - 1 for x in (at, leader))

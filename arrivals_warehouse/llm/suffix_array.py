@@ -177,7 +177,7 @@ def equal_windows(letters: Letters, windows: np.ndarray, width: int) -> tuple[np
     return back[order[several]], back[leaders[several]]
 
 
-def remove_repeated_bytes(documents: DataFrame, window: int = 100, anchor: int = 24, id_column: str = "doc_id", text: str = "text") -> DataFrame:
+def remove_repeated_bytes(documents: DataFrame, window: int = 100, anchor: int = 16, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """Documents without the byte passages that already stand earlier in the corpus.
 
     Texts count as UTF-8. Every byte goes that lies in a run of window bytes found earlier

@@ -39,7 +39,7 @@ def deep_nodes(letters: Letters, windows: np.ndarray, depth: int) -> tuple[np.nd
     return suffixes, suffixes[heads][node.astype(np.int64)]
 
 
-def remove_repeated_passages(documents: DataFrame, window: int = 20, anchor: int = 5, id_column: str = "doc_id", text: str = "text") -> DataFrame:
+def remove_repeated_passages(documents: DataFrame, window: int = 20, anchor: int = 4, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """Documents without the word passages that already stand earlier in the corpus.
 
     Words are runs of characters that are no ASCII white space. Every word goes that

@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 
 SHARD_ROWS, QUERY_ROWS = 32_768, 8_192
 TREES, LEAF_ROWS = 16, 64
+#: Distinct rows of a shard that a query looks at in any case.
+LEAST_ROWS = 1_000
 #: Queries that are searched at once.
 STEP = 128
 
@@ -96,7 +98,8 @@ def search(ids: np.ndarray, rows: np.ndarray, query_ids: np.ndarray, queries: np
         order = np.argsort(leaf_priorities(forest, part), axis=1, kind="stable")
         # Leaves of several trees share rows, so they are opened until their rows reach the share counted once.
         expected = 1 - np.cumprod(1 - sizes[order] / len(first), axis=1)
-        opened = np.argmax(expected >= min(share, expected.min(axis=0)[-1]), axis=1) + 1
+        enough = min(max(share, LEAST_ROWS / len(first)), expected[:, -1].min())
+        opened = np.argmax(expected >= enough, axis=1) + 1
         scores = part @ rows.T
         for q, (number, leaves) in enumerate(zip(query_ids[at : at + STEP], order)):
             seen = np.zeros(len(first), bool)

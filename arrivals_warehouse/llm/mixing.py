@@ -68,7 +68,8 @@ def mix_sources(
 ) -> DataFrame:
     """Repeat documents so that sources reach their target shares, in random order.
 
-    Returns the columns of documents and copy, the number of the repetition from 1. Shares are counted in
+    Returns the columns of documents and copy, the number of the repetition from 1, which
+    takes the place of a column of that name. Shares are counted in
     bytes of text. Documents of a null source form a source of their own; those of a source without any text
     keep a mean of one copy. A source that would need over MOST_REPEATS copies of each document is an error.
     """
@@ -76,15 +77,16 @@ def mix_sources(
         "rate", F.when(F.col("rate") > MOST_REPEATS, F.raise_error(F.lit("a source is too small for its weight"))).otherwise(F.col("rate"))
     )
     sums = stored(rates.select("of", poisson_sums(F.col("rate")).alias("sums")), "source-rates")
-    chance = uniform(F.lit(seed), F.col(id_column))
+    chance = uniform(F.lit(seed), F.col("id"))
     # The size of the filtered list inverts the distribution: as many copies as sums the chance has passed.
     copies = F.size(F.filter("sums", lambda total: total <= chance))
+    rows = documents.select(F.struct("*").alias("row"), F.col(id_column).alias("id"), F.col(source).alias("in"))
     repeated = (
-        documents.join(sums, documents[source].eqNullSafe(sums["of"]))
+        rows.join(sums, F.col("in").eqNullSafe(F.col("of")))
         .withColumn("copies", copies)
         .where("copies > 0")
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-        .select(*(documents[c] for c in documents.columns), "copy")
+        .select("row", "id", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
     )
-    place = uniform(F.lit(seed + 1), documents[id_column], F.col("copy"))
-    return repeated.withColumn("place", place).repartition("place").sortWithinPartitions("place").drop("place")
+    place = uniform(F.lit(seed + 1), F.col("id"), F.col("copy"))
+    mixed = repeated.withColumn("place", place).repartition("place").sortWithinPartitions("place")
+    return mixed.select(*(F.col("row")[c].alias(c) for c in documents.columns if c != "copy"), "copy")

@@ -21,7 +21,7 @@ from arrivals_warehouse.session import new_output_dir
 
 
 def chosen(docs: DataFrame, judged: DataFrame) -> DataFrame:
-    """The documents that were judged worth keeping."""
+    """The documents that were judged worth keeping. One without an id can't be told apart and goes."""
     return docs.join(judged.where("kept").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
 
 
@@ -37,10 +37,11 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: st
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replace credentials in the texts by a mark; no document is dropped."""
-    spans = secret_spans(docs).where(F.size("spans") > 0)
-    text = without_secrets(F.col("text"), F.coalesce("spans", F.array().cast(spans.schema["spans"].dataType)))
-    masked = docs.join(spans, "doc_id", "left").withColumn("text", text).withColumn("n_chars", F.char_length("text").cast("long"))
-    return masked.select(*docs.columns)
+    found = secret_spans(docs).where(F.size("spans") > 0)
+    spans = F.coalesce(found["spans"], F.array().cast(found.schema["spans"].dataType))
+    text = without_secrets(docs["text"], spans)
+    new = {"text": text.alias("text"), "n_chars": F.char_length(text).cast("long").alias("n_chars")}
+    return docs.join(found, docs["doc_id"] == found["doc_id"], "left").select(*(new.get(c, docs[c]) for c in docs.columns))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

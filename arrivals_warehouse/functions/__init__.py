@@ -16,7 +16,7 @@ from .geo import (
     split_first_comma,
     unit_vector,
 )
-from .numbers import ratio, round_half_even
+from .numbers import round_half_even
 from .sql import register_sql_functions
 from .text import capitalize, strip
 
@@ -26,7 +26,6 @@ __all__ = [
     "compact_date",
     "haversine_km",
     "iso_date",
-    "ratio",
     "register_sql_functions",
     "round_half_even",
     "sas_date",

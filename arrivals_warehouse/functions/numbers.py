@@ -16,8 +16,3 @@ def round_half_even(x: Column | str, places: int = 0) -> Column:
         return F.rint(x)
     scale = float(10**places)
     return F.rint(x * scale) / scale
-
-
-def ratio(a: Column, b: Column) -> Column:
-    """a / b as a double; a zero or null divisor gives null."""
-    return F.try_divide(a.cast("double"), b.cast("double"))

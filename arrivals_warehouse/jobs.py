@@ -114,14 +114,14 @@ def one_airport_per_port_fact(
 ) -> DataFrame:
     """The fact with one airport per port, published after its ids are checked to be unique."""
     w = _w(spark, tables_dir)
-    df = star.fact_one_airport_per_port(w.staged_arrivals, w.staged_airports)
-    published = _publish(spark, df, "immigrations", output_dir, mode)
-    check = quality.check_id_unique(published).first()
+    # Checked where no reader looks for the table, then published from there.
+    trial = _write_back(warehouse.one_airport_fact(w, w.staged_airports), new_output_dir(spark, "unchecked-fact"), schemas.IMMIGRATIONS)
+    check = quality.check_id_unique(trial).first()
     if not check["passed"]:
         raise warehouse.CheckFailed(
             f"immigrations.id_unique: {check['observed']} distinct ids for {check['expected']} rows"
         )
-    return published
+    return _publish(spark, trial, "immigrations", output_dir, mode)
 
 
 def dim_immigrants(spark: SparkSession, tables_dir: str, output_dir: str | None = None, mode: str = "errorifexists") -> DataFrame:
@@ -197,10 +197,46 @@ def export_staging_csv(spark: SparkSession, tables_dir: str, output_dir: str | N
 
 
 def publish_warehouse_views(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Builds the warehouse and registers its tables as views plus the SQL conversion functions."""
+    """Registers the published tables as views plus the SQL conversion functions."""
+    return warehouse.publish_views(spark, _published_root(spark, tables_dir, output_dir))
+
+
+def _published_root(spark: SparkSession, tables_dir: str, output_dir: str | None) -> str:
+    """The folder of a published warehouse, which is built only if ``output_dir`` holds no table yet."""
     root = _out(spark, output_dir, "warehouse")
-    warehouse.build_warehouse(_w(spark, tables_dir), root, mode="overwrite")
-    return warehouse.publish_views(spark, root)
+    if not any(warehouse.is_published(spark, root, table) for table in schemas.PUBLISHED):
+        warehouse.build_warehouse(_w(spark, tables_dir), root)
+    return root
+
+
+def audit_published_warehouse(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Checks the tables of a published warehouse and the links between them; the report stays beside them."""
+    return warehouse.audit_published(spark, _published_root(spark, tables_dir, output_dir))
+
+
+def build_from_files(
+    spark: SparkSession, arrivals: str, labels: str, airports: str, demographics: str, temperatures: str,
+    output_dir: str | None = None, mode: str = "errorifexists",
+) -> DataFrame:
+    """The whole batch run over inputs as delivered; returns rows per published table.
+
+    ``arrivals`` is Parquet, ``labels`` the code-label text file, ``airports`` and
+    ``temperatures`` comma CSV and ``demographics`` semicolon CSV. Columns are found by header.
+    """
+    w = Warehouse.from_raw_files(spark, arrivals, labels, airports, demographics, temperatures)
+    return warehouse.build_warehouse(w, _out(spark, output_dir, "warehouse"), mode=mode)[0]
+
+
+def reconcile_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every raw arrival record ended up: in the fact and the traveller dimension, or why not."""
+    w = _w(spark, tables_dir)
+    return records.reconcile_arrivals(w.arrival_records, w.ports, w.staged_airports, w.travel_modes, w.visa_categories, w.countries)
+
+
+def overstays_by_country(spark: SparkSession, tables_dir: str, as_of: str = "2016-12-31") -> DataFrame:
+    """Travellers per country of citizenship who stayed beyond the date until which they were admitted."""
+    w = _w(spark, tables_dir)
+    return records.overstays_by_country(w.arrival_records, w.countries, as_of)
 
 
 # --- checks and profiles ----------------------------------------------------------------
@@ -271,7 +307,7 @@ def validate_arrival_records(spark: SparkSession, tables_dir: str, output_dir: s
     )
     # Rows are written where they are: splitting into two folders is no reason to shuffle every record.
     write_partitioned(labelled, path, ["dataset"], mode="overwrite", rebalance=False)
-    back = spark.read.parquet(path)
+    back = read_parquet(spark, path, labelled.schema)
     return back.where(F.col("dataset") == "quarantine").select("cicid", "i94yr", "i94mon", "reasons")
 
 
@@ -498,30 +534,29 @@ def stream_port_daily_counts(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Streams the arrival files into distinct travellers per port and day, and returns the table."""
-    from .streaming import arrival_stream, port_daily_counts, read_merged
-    from .streaming.arrivals import DAILY_COUNTS
+    from .streaming import arrival_stream, port_daily_travellers, read_port_daily_counts
 
     root = _out(spark, output_dir, "port-daily-stream")
     stream = arrival_stream(spark, tables_dir, "arrival_records*.parquet", files_per_batch)
-    port_daily_counts(stream, f"{root}/table", f"{root}/progress").awaitTermination()
-    return read_merged(spark, f"{root}/table", DAILY_COUNTS)
+    port_daily_travellers(stream, f"{root}/table", f"{root}/progress").awaitTermination()
+    return read_port_daily_counts(spark, f"{root}/table")
 
 
 # --- forecasts, segments, predictions and name matching ------------------------------------------
 
 
-def forecast_monthly_arrivals(spark: SparkSession, tables_dir: str, history: int = 12) -> DataFrame:
-    """Next month's distinct travellers per port from the trend of its recent months."""
+def forecast_monthly_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next month's distinct travellers per port from the trend of all its months."""
     from .plans import models
 
-    return models.forecast_monthly_arrivals(_w(spark, tables_dir).arrival_records, history)
+    return models.forecast_monthly_arrivals(_w(spark, tables_dir).arrival_records)
 
 
-def forecast_backtest(spark: SparkSession, tables_dir: str, history: int = 12) -> DataFrame:
-    """Each port's last month forecast from its earlier months, beside the actual count."""
+def forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The last month of each port forecast from its earlier months, beside the actual count."""
     from .plans import models
 
-    return models.forecast_backtest(_w(spark, tables_dir).arrival_records, history)
+    return models.forecast_backtest(_w(spark, tables_dir).arrival_records)
 
 
 def cluster_ports_by_origin_mix(spark: SparkSession, tables_dir: str, k: int = 8) -> DataFrame:

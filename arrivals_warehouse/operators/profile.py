@@ -1,4 +1,4 @@
-"""Column profiles computed in one aggregate pass per table."""
+"""Column profiles from plain grouped counts, which Spark combines before it shuffles them."""
 
 from __future__ import annotations
 
@@ -31,26 +31,21 @@ def table_profile(df: DataFrame, table: str) -> DataFrame:
 
     ``non_null`` skips nulls and NaN; ``distinct`` counts distinct non-null values.
     """
-    cols = df.columns
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    for i, c in enumerate(cols):
-        aggs.append(F.count_if(~_missing(df, c)).alias(f"n{i}"))
-        aggs.append(F.count_distinct(F.col(f"`{c}`")).alias(f"d{i}"))
-    wide = df.agg(*aggs)
-    rows = [
-        F.struct(
-            F.lit(c).alias("column"),
-            F.lit(df.schema[c].dataType.simpleString()).alias("type"),
-            F.col(f"n{i}").cast("bigint").alias("non_null"),
-            F.col(f"d{i}").cast("bigint").alias("distinct"),
-        )
-        for i, c in enumerate(cols)
-    ]
-    return wide.select(F.col("__rows").alias("rows"), F.explode(F.array(*rows)).alias("p")).select(
-        F.lit(table).alias("table"),
-        "p.column",
-        "p.type",
-        F.col("rows").cast("bigint").alias("rows"),
-        "p.non_null",
-        "p.distinct",
+
+    def value(name: str):
+        c = F.col(f"`{name}`")
+        # As numbers, 0.0 and -0.0 are one value.
+        c = F.when(c == 0, F.lit(0.0)).otherwise(c) if isinstance(df.schema[name].dataType, (T.DoubleType, T.FloatType)) else c
+        return F.when(~_missing(df, name), c.cast("string"))
+
+    names = F.array(*[F.struct(F.lit(i).alias("i"), value(c).alias("value")) for i, c in enumerate(df.columns)])
+    counts = df.select(F.inline(names)).groupBy("i", "value").agg(F.count(F.lit(1)).alias("n"))
+    present = F.when(F.col("value").isNotNull(), F.col("n"))
+    found = counts.groupBy("i").agg(
+        F.sum("n").alias("rows"), F.coalesce(F.sum(present), F.lit(0)).alias("non_null"), F.count("value").alias("distinct")
+    )
+    columns = df.sparkSession.createDataFrame(
+        [(i, f.name, f.dataType.simpleString()) for i, f in enumerate(df.schema.fields)], "i int, column string, type string"
     )
+    counted = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("rows", "non_null", "distinct")]
+    return columns.join(found, "i", "left").select(F.lit(table).alias("table"), "column", "type", *counted)

@@ -2,9 +2,9 @@
 
 Names are normalised (upper case, `SAINT`/`FORT`/`MOUNT` abbreviations
 expanded, punctuation and spaces removed). Equal normalised names match
-directly. Names that still have no port then match ports within one edit:
-every name is expanded into the keys obtained by deleting one character (or
-none), both sides are joined on those keys, and each candidate pair is
+directly. Names that still have no port then match ports within a few edits:
+every name is expanded into the keys obtained by deleting up to that many
+characters, both sides are joined on those keys, and each candidate pair is
 verified with the Levenshtein distance. The join only meets names that share
 a key, so no name is compared with every port.
 """
@@ -29,26 +29,35 @@ def normalized(name: Column | str) -> Column:
     return F.regexp_replace(c, " ", "")
 
 
-def _deletion_keys(df: DataFrame, key: str) -> DataFrame:
-    """Each row repeated under its key and every key with one character deleted."""
+def _deletion_keys(df: DataFrame, key: str, deletions: int) -> DataFrame:
+    """Each row repeated under its key and every key with up to `deletions` characters deleted."""
+    df = df.withColumn("variant", F.col(key))
+    for _ in range(deletions):
+        df = _one_deletion(df, "variant").distinct()
+    return df
+
+
+def _one_deletion(df: DataFrame, key: str) -> DataFrame:
     n = F.length(key)
     positions = F.sequence(F.lit(0), n)
     return df.withColumn("pos", F.explode(positions)).withColumn(
-        "variant",
+        key,
         F.when(F.col("pos") == 0, F.col(key)).otherwise(
             F.concat(F.expr(f"substring({key}, 1, pos - 1)"), F.expr(f"substring({key}, pos + 1)"))
         ),
     ).drop("pos")
 
 
-def match_places(names: DataFrame, ports: DataFrame, max_distance: int = 1) -> DataFrame:
+def match_places(names: DataFrame, ports: DataFrame, max_distance: int = 2) -> DataFrame:
     """Pairs each `(source, name)` with the ports whose city is closest in normalised spelling.
 
     Returns `(source, name, city_code, port_city, state_code, method, distance)`,
     where method is `exact` (same text ignoring case), `normalized` or `edit`.
     Only the best distance per name is kept; names with no port within
-    ``max_distance`` edits are left out. ``max_distance`` is 0 or 1.
+    ``max_distance`` edits are left out. ``max_distance`` is 0, 1 or 2.
     """
+    if max_distance not in (0, 1, 2):
+        raise ValueError(f"max_distance must be 0, 1 or 2, not {max_distance}")
     p = ports.select(
         F.col("code").alias("city_code"), F.col("city").alias("port_city"), "state_code",
         normalized("city").alias("port_key"),
@@ -62,8 +71,8 @@ def match_places(names: DataFrame, ports: DataFrame, max_distance: int = 1) -> D
     if max_distance < 1:
         return exact
     unmatched = n.join(exact.select("source", "name").distinct(), ["source", "name"], "left_anti")
-    left = _deletion_keys(unmatched, "key").select("source", "name", "key", "variant")
-    right = _deletion_keys(p, "port_key").select("city_code", "port_city", "state_code", "port_key", "variant")
+    left = _deletion_keys(unmatched, "key", max_distance).select("source", "name", "key", "variant")
+    right = _deletion_keys(p, "port_key", max_distance).select("city_code", "port_city", "state_code", "port_key", "variant")
     candidates = left.join(bounded_broadcast(right), "variant").select(
         "source", "name", "city_code", "port_city", "state_code", "key", "port_key"
     ).distinct()
@@ -79,13 +88,10 @@ def match_places(names: DataFrame, ports: DataFrame, max_distance: int = 1) -> D
 
 
 def place_names(airports: DataFrame, temperatures: DataFrame) -> DataFrame:
-    """Distinct airport municipalities (US, the staging filters) and US temperature cities."""
-    from .places import AIRPORT_TYPES, TEMPERATURE_COUNTRY
+    """Distinct municipalities of all US airports and landing places, and US temperature cities."""
+    from .places import TEMPERATURE_COUNTRY
 
-    a = airports.where(
-        (F.lower("iso_country") == "us") & F.col("type").isin(AIRPORT_TYPES)
-        & F.col("name").contains("International") & F.col("municipality").isNotNull()
-    ).select(F.lit("airport").alias("source"), F.col("municipality").alias("name"))
+    a = airports.where((F.lower("iso_country") == "us") & F.col("municipality").isNotNull()).select(F.lit("airport").alias("source"), F.col("municipality").alias("name"))
     t = temperatures.where(F.col("country") == TEMPERATURE_COUNTRY).select(
         F.lit("temperature").alias("source"), F.col("city").alias("name")
     )

@@ -61,8 +61,7 @@ class Warehouse:
     ) -> Warehouse:
         """Inputs in the formats they are delivered in.
 
-        Arrivals are Parquet (see :mod:`arrivals_warehouse.sources.sas` to land
-        SAS files first); the label file is SAS format text, numbered by line;
+        Arrivals are Parquet; the label file is SAS format text, numbered by line;
         airports and temperatures are comma CSV and demographics semicolon CSV,
         each with a header, read by column name with declared types.
         """

@@ -16,70 +16,59 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import sas_date, whole
-from ..operators import broadcast_if_small
+from ..operators import bounded_broadcast
 from .records import dedupe_arrival_records
 
 VISA_IDS = [1, 2, 3]
 
 
 def monthly_port_travellers(arrivals: DataFrame) -> DataFrame:
-    """Distinct travellers per port and file month, with months between a port's first and last
-    filled in as 0; `t` numbers months continuously (year * 12 + month - 1)."""
+    """Distinct travellers per port and file month, from a port's first month to the table's last.
+
+    Months without travellers count 0; `t` numbers months continuously (year * 12 + month - 1).
+    """
     counts = (
         arrivals.select("i94port", (whole("i94yr") * 12 + whole("i94mon") - 1).alias("t"), "cicid")
         .where(F.col("t").isNotNull())
         .groupBy("i94port", "t")
         .agg(F.count_distinct("cicid").alias("travellers"))
     )
-    spans = counts.groupBy("i94port").agg(F.min("t").alias("first"), F.max("t").alias("last"))
-    grid = spans.select("i94port", F.explode(F.sequence("first", "last")).alias("t"))
+    first = counts.groupBy("i94port").agg(F.min("t").alias("first"))
+    last = counts.agg(F.max("t").alias("last"))
+    grid = first.join(F.broadcast(last)).select("i94port", F.explode(F.sequence("first", "last")).alias("t"))
     return grid.join(counts, ["i94port", "t"], "left").select(
         "i94port", "t", F.coalesce("travellers", F.lit(0)).cast("bigint").alias("travellers")
     )
 
 
-def forecast_monthly_arrivals(arrivals: DataFrame, history: int = 12) -> DataFrame:
-    """Next month's distinct travellers per port from a linear trend over its last `history` months.
+def forecast_monthly_arrivals(arrivals: DataFrame) -> DataFrame:
+    """Distinct travellers per port in the month after the last file month of the whole table.
 
-    The trend is the ordinary least-squares line through (month, travellers),
-    fitted per port with Spark's regression aggregates; a port with one month
-    of history is forecast flat. Forecasts are not negative.
+    The trend is the ordinary least-squares line through (month, travellers) over
+    all of a port's months, fitted with Spark's regression aggregates; a port with one
+    month of history is forecast flat. Forecasts are not negative.
     """
-    return forecast_from_monthly(monthly_port_travellers(arrivals), history)
+    return forecast_from_monthly(monthly_port_travellers(arrivals))
 
 
-def forecast_backtest(arrivals: DataFrame, history: int = 12) -> DataFrame:
-    """Each port's last month forecast from the months before it, beside what happened.
+def forecast_backtest(arrivals: DataFrame) -> DataFrame:
+    """The table's last month forecast from the months before it, beside what happened.
 
-    Ports with a single month have nothing to learn from and are left out.
+    Ports that first appear in that month have nothing to learn from and are left out.
     Returns `(i94port, year, month, actual, forecast, abs_error)`.
     """
     monthly = monthly_port_travellers(arrivals)
-    last = monthly.groupBy("i94port").agg(F.max("t").alias("last_t"))
-    with_last = monthly.join(last, "i94port")
+    with_last = monthly.join(F.broadcast(monthly.agg(F.max("t").alias("last_t"))))
     earlier = with_last.where(F.col("t") < F.col("last_t")).select("i94port", "t", "travellers")
-    actual = with_last.where(F.col("t") == F.col("last_t")).select(
-        "i94port", F.col("t").alias("target_t"), F.col("travellers").alias("actual")
-    )
-    predicted = forecast_from_monthly(earlier, history).select(
-        "i94port", (F.col("year") * 12 + F.col("month") - 1).alias("predicted_t"), "forecast"
-    )
-    joined = actual.join(predicted, "i94port")
-    return joined.where(F.col("predicted_t") == F.col("target_t")).select(
-        "i94port",
-        F.floor(F.col("target_t") / 12).cast("int").alias("year"),
-        (F.pmod(F.col("target_t"), F.lit(12)) + 1).cast("int").alias("month"),
-        "actual",
-        "forecast",
-        F.abs(F.col("forecast") - F.col("actual")).alias("abs_error"),
+    actual = with_last.where(F.col("t") == F.col("last_t")).select("i94port", F.col("travellers").alias("actual"))
+    return forecast_from_monthly(earlier).join(actual, "i94port").select(
+        "i94port", "year", "month", "actual", "forecast", F.abs(F.col("forecast") - F.col("actual")).alias("abs_error")
     )
 
 
-def forecast_from_monthly(monthly: DataFrame, history: int = 12) -> DataFrame:
+def forecast_from_monthly(monthly: DataFrame) -> DataFrame:
     """The trend forecast for the month after each port's last month of `monthly` (i94port, t, travellers)."""
-    last = Window.partitionBy("i94port").orderBy(F.col("t").desc())
-    recent = monthly.withColumn("age", F.row_number().over(last)).where(F.col("age") <= history)
-    fits = recent.groupBy("i94port").agg(
+    fits = monthly.groupBy("i94port").agg(
         F.count(F.lit(1)).alias("history_months"),
         F.max("t").alias("last_t"),
         F.max_by("travellers", "t").alias("last_travellers"),
@@ -117,14 +106,13 @@ def port_mix_features(arrivals: DataFrame) -> DataFrame:
     codes = codes.select(
         "code",
         (F.dense_rank().over(Window.orderBy("code")) - 1).cast("int").alias("slot"),
-        F.count(F.lit(1)).over(Window.partitionBy()).cast("int").alias("width"),
     )
-    slots = by_country.join(broadcast_if_small(codes), "code").join(totals, "i94port").select(
-        "i94port", "code", "slot", "width", (F.col("n") / F.col("travellers")).alias("share"), "n"
+    slots = by_country.join(bounded_broadcast(codes), "code").join(totals, "i94port").select(
+        "i94port", "code", "slot", (F.col("n") / F.col("travellers")).alias("share"), "n"
     )
+    # A port whose travellers all lack a country has no slots; its country shares are 0.
     mixes = slots.groupBy("i94port").agg(
         F.map_from_entries(F.collect_list(F.struct("slot", "share"))).alias("mix"),
-        F.max("width").alias("width"),
         F.max_by("code", F.struct("n", -F.col("code"))).alias("top_country"),
     )
     by_visa = (
@@ -135,8 +123,10 @@ def port_mix_features(arrivals: DataFrame) -> DataFrame:
         F.coalesce(F.col(str(v)) / F.col("travellers"), F.lit(0.0)).alias(f"visa_{v}") for v in VISA_IDS
     ]
     visas = by_visa.select("i94port", "travellers", *visa_shares)
-    dense = F.transform(F.sequence(F.lit(0), F.col("width") - 1), lambda i: F.coalesce(F.col("mix")[i], F.lit(0.0)))
-    return mixes.join(visas, "i94port").select(
+    width = codes.agg(F.count(F.lit(1)).cast("int").alias("width"))
+    places = F.slice(F.sequence(F.lit(0), F.col("width")), F.lit(1), F.col("width"))
+    dense = F.transform(places, lambda i: F.coalesce(F.col("mix")[i], F.lit(0.0)))
+    return visas.join(mixes, "i94port", "left").join(F.broadcast(width)).select(
         "i94port",
         F.col("travellers").cast("bigint").alias("travellers"),
         "top_country",

@@ -15,7 +15,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ..functions import compact_date, sas_date, sas_date_keep_zero, whole
-from ..operators import bounded_broadcast, broadcast_if_small, count_distinct_null_as_value, pick_row
+from ..operators import bounded_broadcast, count_distinct_null_as_value, pick_row
 from ..schemas import ARRIVAL_RECORDS
 
 VALID_MODES = [1.0, 2.0, 3.0, 9.0]
@@ -247,14 +247,67 @@ def frequent_countries(arrivals: DataFrame, support: float = 0.01) -> DataFrame:
 
 
 def sample_by_visa(arrivals: DataFrame, per_category: int = 1000, seed: int = 42) -> DataFrame:
-    """Stratified sample: each record kept with probability min(1, per_category / n of its category)."""
+    """Stratified sample: each record kept with probability min(1, per_category / n of its category).
+
+    Chance comes from a hash of the seed and a record's place in its file, so the sample
+    is the same however the files are split. ``arrivals`` is read from files.
+    """
     sizes = arrivals.groupBy("i94visa").agg(F.count(F.lit(1)).alias("_n"))
-    sizes = broadcast_if_small(sizes.withColumnRenamed("i94visa", "_visa"))
-    joined = arrivals.join(sizes, arrivals["i94visa"].eqNullSafe(sizes["_visa"]))
-    keep = F.rand(seed) < F.least(F.lit(1.0), F.lit(float(per_category)) / F.col("_n"))
+    sizes = bounded_broadcast(sizes.withColumnRenamed("i94visa", "_visa"))
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    placed = arrivals.withColumn("_chance", F.shiftrightunsigned(place, 11) * F.lit(2.0**-53))
+    joined = placed.join(sizes, placed["i94visa"].eqNullSafe(sizes["_visa"]))
+    keep = F.col("_chance") < F.least(F.lit(1.0), F.lit(float(per_category)) / F.col("_n"))
     return joined.where(keep).select(*ARRIVAL_RECORDS.fieldNames())
 
 
+def reconcile_arrivals(
+    arrivals: DataFrame, ports: DataFrame, airports: DataFrame, modes: DataFrame, visas: DataFrame, countries: DataFrame
+) -> DataFrame:
+    """Records and travellers per file month, by what became of them.
+
+    ``outcome`` is `in_fact` or the first reason against it; ``in_immigrants`` tells whether the
+    record's mode, visa and country are all listed.
+    """
+    p = bounded_broadcast(ports.select(F.col("code").alias("i94port"), F.col("state_code").alias("_state")))
+    a = bounded_broadcast(airports.select(F.col("city_code").alias("i94port"), F.lit(True).alias("_airport")).distinct())
+    joined = arrivals.join(p, "i94port", "left").join(a, "i94port", "left")
+    listed = F.lit(True)
+    for column, codes in (("i94mode", modes), ("i94visa", visas), ("i94cit", countries)):
+        joined = joined.withColumn(f"_{column}", whole(column)).join(
+            bounded_broadcast(codes.select(F.col("id").alias(f"_{column}"), F.lit(True).alias(f"_{column}_listed")).distinct()), f"_{column}", "left"
+        )
+        listed = listed & F.col(f"_{column}_listed").isNotNull()
+    outcome = (
+        F.when(F.col("i94addr").isNull(), "no_state").when(F.col("_state").isNull(), "unknown_port")
+        .when(F.col("_airport").isNull(), "no_airport").when(F.col("i94addr") != F.col("_state"), "other_state").otherwise("in_fact")
+    )
+    return joined.groupBy(
+        whole("i94yr").alias("i94yr"), whole("i94mon").alias("i94mon"), outcome.alias("outcome"), listed.alias("in_immigrants")
+    ).agg(F.count(F.lit(1)).alias("records"), F.count_distinct("cicid").alias("travellers"))
+
+
+def overstays_by_country(arrivals: DataFrame, countries: DataFrame, as_of: str) -> DataFrame:
+    """Current records with a readable admitted-until date, per country: those who left late or had not left by ``as_of``."""
+    day = F.floor(F.when(~F.isnan("depdate"), F.col("depdate"))).cast("int")
+    due = F.when(F.col("dtaddto").rlike("^[0-9]{8}$"), F.try_to_date("dtaddto", "MMddyyyy"))
+    stays = dedupe_arrival_records(arrivals).select(
+        whole("i94cit").alias("code"), due.alias("due"), F.date_add(F.lit("1960-01-01").cast("date"), day).alias("departure")
+    ).where(F.col("due").isNotNull())
+    late = F.col("departure") > F.col("due")
+    counts = stays.groupBy("code").agg(
+        F.count(F.lit(1)).alias("travellers"),
+        F.count_if(late).alias("left_late"),
+        F.count_if(F.col("departure").isNull() & (F.col("due") < F.lit(as_of).cast("date"))).alias("not_left"),
+        F.avg(F.when(late, F.datediff("departure", "due"))).alias("mean_days_late"),
+    )
+    names = bounded_broadcast(countries.select(F.col("id").alias("code"), "country"))
+    share = (F.col("left_late") + F.col("not_left")) / F.col("travellers")
+    return counts.join(names, "code", "left").select(
+        "code", "country", "travellers", "left_late", "not_left", share.alias("overstay_share"), "mean_days_late"
+    )
+
+
 def port_month_over_month(arrivals: DataFrame, year: int = 2016) -> DataFrame:
     """Distinct travellers per port for each month 1-12 of ``year``, with the change on the month before.
 
@@ -420,3 +473,37 @@ SELECT i94port, month, travellers, previous,
        (travellers - previous) / nullif(previous, 0) AS change
 FROM (SELECT *, lag(travellers) OVER (PARTITION BY i94port ORDER BY month) AS previous FROM filled)
 """
+
+
+def _fact_and_outcome_sql() -> tuple[str, str, str]:
+    from .star import ONE_AIRPORT_PER_PORT_SQL, warehouse_sql
+
+    one_airport = ONE_AIRPORT_PER_PORT_SQL.replace("FROM arrival_records a", f"FROM ({DEDUPE_ARRIVAL_RECORDS_SQL}) a")
+    reconcile = """
+SELECT CAST(i94yr AS INTEGER) AS i94yr, CAST(i94mon AS INTEGER) AS i94mon,
+       CASE WHEN i94addr IS NULL THEN 'no_state' WHEN p.code IS NULL THEN 'unknown_port'
+            WHEN i94port NOT IN (SELECT city_code FROM staged_airports) THEN 'no_airport'
+            WHEN i94addr <> p.state_code THEN 'other_state' ELSE 'in_fact' END AS outcome,
+       coalesce(i94mode IN (SELECT id FROM travel_modes) AND i94visa IN (SELECT id FROM visa_categories)
+                AND i94cit IN (SELECT id FROM countries), false) AS in_immigrants,
+       count(*) AS records, count(DISTINCT cicid) AS travellers
+FROM arrival_records LEFT JOIN ports p ON i94port = p.code GROUP BY ALL
+"""
+    overstays = f"""
+WITH stays AS (
+  SELECT CAST(trunc(i94cit) AS INTEGER) AS code, CAST(try_strptime(dtaddto, '%m%d%Y') AS DATE) AS due,
+         {_SAS_KEEP_ZERO.format(x='depdate')} AS departure
+  FROM ({DEDUPE_ARRIVAL_RECORDS_SQL}) WHERE regexp_full_match(dtaddto, '[0-9]{{8}}')
+), counts AS (
+  SELECT code, count(*) AS travellers, count(*) FILTER (departure > due) AS left_late,
+         count(*) FILTER (departure IS NULL AND due < DATE '2016-12-31') AS not_left,
+         avg(departure - due) FILTER (departure > due) AS mean_days_late
+  FROM stays WHERE due IS NOT NULL GROUP BY code
+)
+SELECT counts.code, c.country, travellers, left_late, not_left, (left_late + not_left) / travellers AS overstay_share, mean_days_late
+FROM counts LEFT JOIN countries c ON c.id = counts.code
+"""
+    return warehouse_sql(one_airport), warehouse_sql(reconcile), warehouse_sql("SELECT * FROM (" + overstays + ")")
+
+
+ONE_AIRPORT_PER_PORT_ORACLE, RECONCILE_ARRIVALS_SQL, OVERSTAYS_BY_COUNTRY_SQL = _fact_and_outcome_sql()

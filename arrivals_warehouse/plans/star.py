@@ -58,7 +58,10 @@ def one_airport_per_port(airports: DataFrame) -> DataFrame:
 
 
 def fact_one_airport_per_port(arrivals: DataFrame, airports: DataFrame) -> DataFrame:
-    """Fact variant joined to one airport per port, so that `id` identifies a record."""
+    """Fact variant joined to one airport per port, so that `id` identifies a record.
+
+    ``arrivals`` holds one version of each record.
+    """
     return fact_immigrations(arrivals, one_airport_per_port(airports))
 
 
@@ -247,7 +250,6 @@ STAGE_ARRIVALS_ORACLE = (
     "count, occup, gender, visatype FROM arrival_records"
 )
 FACT_IMMIGRATIONS_ORACLE = warehouse_sql("SELECT * FROM fact")
-ONE_AIRPORT_PER_PORT_ORACLE = warehouse_sql(ONE_AIRPORT_PER_PORT_SQL)
 DIM_IMMIGRANTS_ORACLE = warehouse_sql("SELECT * FROM immigrants")
 DIM_TIME_ORACLE = warehouse_sql("SELECT * FROM dim_time")
 DIM_TEMPERATURE_ORACLE = warehouse_sql("SELECT * FROM dim_temperature")

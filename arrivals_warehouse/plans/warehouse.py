@@ -15,6 +15,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime, timezone
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,7 @@ from ..sources import read_csv_typed, read_parquet, write_csv, write_parquet, wr
 from . import quality, star
 from ..session import shared_root
 from .model import Warehouse
+from .records import dedupe_arrival_records
 
 STAGING = "staging"
 # Independent table writes submitted at the same time.
@@ -142,22 +144,46 @@ def check_published(spark: SparkSession, root: str, published: dict[str, DataFra
     return quality.quality_report(t["time"], t["immigrations"], t["temperature"], t["states"])
 
 
+def is_published(spark: SparkSession, root: str, table: str) -> bool:
+    """Whether the folder of a published table exists."""
+    try:
+        read_published(spark, root, table).schema
+        return True
+    except AnalysisException:
+        return False
+
+
+def keep_report(spark: SparkSession, rows: list, root: str, name: str) -> DataFrame:
+    """Writes check results beside the tables, in a folder of this run, and reads them back."""
+    path = _path(root, "reports", f"{name}-{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:6]}")
+    write_parquet(spark.createDataFrame(rows, schemas.CHECK_RESULT).coalesce(1), path)
+    return read_parquet(spark, path, schemas.CHECK_RESULT)
+
+
+def one_airport_fact(w: Warehouse, airports: DataFrame) -> DataFrame:
+    """The fact from the current version of each record and one airport per port."""
+    return star.fact_one_airport_per_port(star.stage_arrivals(dedupe_arrival_records(w.arrival_records)), airports)
+
+
 def build_warehouse(
     w: Warehouse, root: str, mode: str = "errorifexists", one_airport_per_port: bool = False
 ) -> tuple[DataFrame, DataFrame]:
     """Runs the whole build into ``root`` and returns `(rows per table, check report)`.
 
-    Raises :class:`CheckFailed` after publishing when a check fails. Id
+    Nothing is written if any published table exists and ``mode`` is not ``overwrite``.
+    All check results are kept under ``<root>/reports``; then :class:`CheckFailed` is
+    raised when a check failed. Id
     uniqueness is reported but only enforced with ``one_airport_per_port``,
     which also joins each port to its single airport of smallest id.
     """
     spark = w.spark
+    present = [table for table in schemas.PUBLISHED if is_published(spark, root, table)] if mode != "overwrite" else []
+    if present:
+        raise FileExistsError(f"{root} already holds {', '.join(present)}")
     write_staging(w, root)
     staged = staged_warehouse(w, root)
     if one_airport_per_port:
-        staged.__dict__["immigrations"] = star.fact_one_airport_per_port(
-            staged.staged_arrivals, staged.staged_airports
-        )
+        staged.__dict__["immigrations"] = one_airport_fact(w, staged.staged_airports)
     enforce_unique_ids = one_airport_per_port
     run_concurrently(
         {table: partial(write_published, df, root, table, mode) for table, df in staged.published().items()}
@@ -165,46 +191,54 @@ def build_warehouse(
     # One read-back per table (one listing of its folders) serves both the checks and the counts.
     published = {t: read_published(spark, root, t) for t in schemas.PUBLISHED}
     results = check_published(spark, root, published).collect()
+    report = keep_report(spark, results, root, "build")
     failed = [
         r for r in results if not r["passed"] and (r["check"] != "id_unique" or enforce_unique_ids)
     ]
     if failed:
         raise CheckFailed("; ".join(f"{r['table']}.{r['check']}: {r['observed']} != {r['expected']}" for r in failed))
-    return row_counts(published), spark.createDataFrame(results, schemas.CHECK_RESULT)
+    return row_counts(published), report
 
 
 def upsert_fact_month(w: Warehouse, root: str, year: int, month: int) -> DataFrame:
     """Replaces the fact partitions of one file month with rows recomputed from its records.
 
-    Uses ``INSERT OVERWRITE ... PARTITION (year=Y, month=M, state_code)`` on an
-    external table over the published folder: every `state_code` folder of that
-    month is replaced, including ones the new rows no longer fill; other months
-    are untouched. Running it twice gives the same table.
+    The month's folder is replaced as a whole, with every `state_code` folder in it, also
+    those that the new rows no longer fill; other months are untouched. Running it
+    twice gives the same table.
     """
-    spark = w.spark
     month_records = w.staged_arrivals.where((F.col("i94yr") == year) & (F.col("i94mon") == month))
-    rows = star.fact_immigrations(month_records, w.staged_airports)
-    table = f"immigrations_{uuid.uuid4().hex[:12]}"
-    view = f"{table}_rows"
-    cols = [c for c in schemas.IMMIGRATIONS.fieldNames() if c not in ("year", "month", "state_code")]
-    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schemas.IMMIGRATIONS.fields)
-    rows.createOrReplaceTempView(view)
-    spark.sql(
-        f"CREATE TABLE {table} ({ddl}) USING parquet PARTITIONED BY (year, month, state_code) "
-        f"LOCATION '{_path(root, 'immigrations')}'"
-    )
-    try:
-        spark.sql(
-            f"INSERT OVERWRITE TABLE {table} PARTITION (year={int(year)}, month={int(month)}, state_code) "
-            f"SELECT {', '.join(cols)}, state_code FROM {view} WHERE year = {int(year)} AND month = {int(month)}"
-        )
-    finally:
-        spark.sql(f"DROP TABLE IF EXISTS {table}")
-        spark.catalog.dropTempView(view)
-    fact = read_published(spark, root, "immigrations")
+    rows = star.fact_immigrations(month_records, w.staged_airports).drop("year", "month")
+    path = _path(root, "immigrations", f"year={int(year)}", f"month={int(month)}")
+    write_partitioned(rows, path, ["state_code"], mode="overwrite")
+    fact = read_published(w.spark, root, "immigrations")
     return fact.where((F.col("year") == year) & (F.col("month") == month))
 
 
+#: Fact columns and the dimension columns in which each of their values should occur.
+FACT_LINKS = {
+    "immigrant_id": ("immigrants", "immigrant_id"),
+    "state_code": ("states", "state_code"),
+    "city_code": ("cities", "city_code"),
+    "airport_id": ("airports", "airport_id"),
+    "arrival_date": ("time", "arrival_date"),
+}
+
+
+def audit_published(spark: SparkSession, root: str) -> DataFrame:
+    """Checks a published warehouse and its links without changing a table; keeps and returns the report.
+
+    To the five build checks it adds, for each link, the number of fact rows whose key no dimension row has.
+    """
+    tables = {table: read_published(spark, root, table) for table in schemas.PUBLISHED}
+    rows = check_published(spark, root, tables).collect()
+    for column, (table, key) in FACT_LINKS.items():
+        known = tables[table].select(F.col(key).alias(column)).distinct()
+        orphans = tables["immigrations"].where(F.col(column).isNotNull()).join(known, column, "left_anti").count()
+        rows.append(("immigrations", f"orphan_{column}", orphans, 0, orphans == 0))
+    return keep_report(spark, rows, root, "audit")
+
+
 def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     try:
         df = read_parquet(spark, path, schema)

@@ -199,4 +199,3 @@ CHECK_RESULT = _schema(
     "table string, check string, observed bigint, expected bigint, passed boolean"
 )
 
-TABLE_ROWS = _schema("table string, rows bigint")

@@ -56,33 +56,33 @@ def write_partitioned(
 
 
 _coalesce_lock = threading.Lock()
-_coalesce_users = 0
-_coalesce_saved: str | None = None
+#: For each session with partitioned writes under way, their number and the setting as it was.
+_writing: dict[int, tuple[int, str | None]] = {}
 
 
 @contextmanager
 def _uncoalesced(spark: SparkSession) -> Iterator[None]:
-    """Partition coalescing off while any partitioned write of this process runs.
+    """Partition coalescing off while any partitioned write of this session runs.
 
-    Writes may run concurrently from several threads; the first one in turns
-    the setting off and the last one out restores it.
+    Writes may run concurrently from several threads; a session's first one in turns
+    its setting off and the last one out restores it.
     """
-    global _coalesce_users, _coalesce_saved
+    session = spark._jsparkSession.hashCode()
     with _coalesce_lock:
-        if _coalesce_users == 0:
-            _coalesce_saved = spark.conf.get(COALESCE_SETTING, None)
-            spark.conf.set(COALESCE_SETTING, "false")
-        _coalesce_users += 1
+        users, before = _writing.get(session, (0, spark.conf.get(COALESCE_SETTING, None)))
+        _writing[session] = users + 1, before
+        spark.conf.set(COALESCE_SETTING, "false")
     try:
         yield
     finally:
         with _coalesce_lock:
-            _coalesce_users -= 1
-            if _coalesce_users == 0:
-                if _coalesce_saved is None:
-                    spark.conf.unset(COALESCE_SETTING)
-                else:
-                    spark.conf.set(COALESCE_SETTING, _coalesce_saved)
+            users, before = _writing.pop(session)
+            if users > 1:
+                _writing[session] = users - 1, before
+            elif before is None:
+                spark.conf.unset(COALESCE_SETTING)
+            else:
+                spark.conf.set(COALESCE_SETTING, before)
 
 
 CSV_OPTIONS = {

@@ -83,29 +83,30 @@ def read_csv_typed(
 
     Spark applies a supplied CSV schema by position, so the file is read as text and
     each declared column is selected by its header name (``headers`` maps header
-    text to column name) and cast. Unreadable numbers become null.
+    text to column name) and cast. Unreadable numbers become null. A header that the
+    file lacks is an error.
     """
     raw = read_csv_strings(spark, path, sep=sep, null_tokens=null_tokens)
     by_name = {v: k for k, v in (headers or {}).items()}
+    missing = [h for h in (by_name.get(name, name) for name in schema.fieldNames()) if h not in raw.columns]
+    if missing:
+        raise ValueError(f"{path} has no column {', '.join(map(repr, missing))}")
     cols = []
     for field in schema.fields:
         header = by_name.get(field.name, field.name)
-        if header in raw.columns:
-            src = F.col(f"`{header}`")
-            if isinstance(field.dataType, T.StringType):
-                cols.append(src.alias(field.name))
-            elif isinstance(field.dataType, (T.IntegerType, T.LongType)):
-                # '12.0' is a valid whole number in these files: go through double.
-                cols.append(
-                    F.coalesce(src.try_cast(field.dataType), src.try_cast("double").try_cast(field.dataType))
-                    .alias(field.name)
-                )
-            elif isinstance(field.dataType, T.DateType):
-                cols.append(F.try_to_date(src, "yyyy-MM-dd").alias(field.name))
-            else:
-                cols.append(src.try_cast(field.dataType).alias(field.name))
+        src = F.col(f"`{header}`")
+        if isinstance(field.dataType, T.StringType):
+            cols.append(src.alias(field.name))
+        elif isinstance(field.dataType, (T.IntegerType, T.LongType)):
+            # '12.0' is a valid whole number in these files: go through double.
+            cols.append(
+                F.coalesce(src.try_cast(field.dataType), src.try_cast("double").try_cast(field.dataType))
+                .alias(field.name)
+            )
+        elif isinstance(field.dataType, T.DateType):
+            cols.append(F.try_to_date(src, "yyyy-MM-dd").alias(field.name))
         else:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+            cols.append(src.try_cast(field.dataType).alias(field.name))
     return raw.select(*cols)
 
 

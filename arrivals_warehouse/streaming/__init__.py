@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep tables current as monthly arrival files land."""
 
-from .arrivals import arrival_stream, port_daily_counts, upsert_current_records
+from .arrivals import arrival_stream, port_daily_travellers, read_port_daily_counts, upsert_current_records
 from .merge import read_merged
 
-__all__ = ["arrival_stream", "port_daily_counts", "read_merged", "upsert_current_records"]
+__all__ = ["arrival_stream", "port_daily_travellers", "read_merged", "read_port_daily_counts", "upsert_current_records"]

@@ -70,3 +70,13 @@ def test_stratified_sample_sizes_and_repeatability(arrivals):
     again = records.sample_by_visa(arrivals, seed=3)
     assert sorted(map(tuple, sample.collect()), key=repr) == sorted(map(tuple, again.collect()), key=repr)
     assert sample.exceptAll(arrivals).count() == 0
+
+
+def test_sample_does_not_depend_on_file_splits(spark, data_root):
+    samples = []
+    for size in ("128m", "1m", "200k"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        arrivals = read_table(spark, f"{data_root}/sf0.01", "arrival_records")
+        samples.append(sorted(map(repr, records.sample_by_visa(arrivals, seed=3).collect())))
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert samples[0] == samples[1] == samples[2]

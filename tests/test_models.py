@@ -32,12 +32,21 @@ def test_forecast_matches_least_squares(spark):
     rows.append((cicid, "AAA", 2016, 5, 100, 2))  # a repeated record counts once
     rows.append((9999, "BBB", 2016, 12, 100, 1))
     got = {r.i94port: r for r in models.forecast_monthly_arrivals(records(spark, rows)).collect()}
-    slope, intercept = np.polyfit(np.arange(5), [3, 5, 4, 0, 8], 1)
-    assert got["AAA"].forecast == pytest.approx(max(0.0, intercept + slope * 5))
-    assert (got["AAA"].year, got["AAA"].month, got["AAA"].history_months) == (2016, 6, 5)
+    # AAA is silent after May; it still gets the month after the table's last one.
+    slope, intercept = np.polyfit(np.arange(12), [3, 5, 4, 0, 8, *[0] * 7], 1)
+    assert got["AAA"].forecast == pytest.approx(max(0.0, intercept + slope * 12))
+    assert (got["AAA"].year, got["AAA"].month, got["AAA"].history_months) == (2017, 1, 12)
     assert (got["BBB"].year, got["BBB"].month, got["BBB"].forecast) == (2017, 1, 1.0)
 
 
+def test_forecast_uses_months_of_earlier_years(spark):
+    counts = [9, 1, 1, 1, 1, 1, 1, 1, 1, 1, 1, 1, 2, 2, 2, 2, 2, 2, 3, 3, 3, 3, 3, 4]
+    rows = [(100 * t + k, "AAA", 2015 + t // 12, t % 12 + 1, 100, 2) for t, n in enumerate(counts) for k in range(n)]
+    got = models.forecast_monthly_arrivals(records(spark, rows)).first()
+    slope, intercept = np.polyfit(np.arange(24), counts, 1)
+    assert got.forecast == pytest.approx(intercept + slope * 24) and got.history_months == 24
+
+
 def test_backtest_forecasts_the_last_month_from_the_earlier_ones(spark):
     rows = []
     cicid = 0
@@ -45,7 +54,7 @@ def test_backtest_forecasts_the_last_month_from_the_earlier_ones(spark):
         for _ in range(n):
             cicid += 1
             rows.append((cicid, "AAA", 2016, month, 100, 2))
-    rows.append((9999, "BBB", 2016, 12, 100, 1))
+    rows.append((9999, "BBB", 2016, 6, 100, 1))
     got = {r.i94port: r for r in models.forecast_backtest(records(spark, rows)).collect()}
     assert set(got) == {"AAA"}
     slope, intercept = np.polyfit(np.arange(5), [3, 5, 4, 6, 0], 1)
@@ -59,12 +68,13 @@ def test_segments_group_identical_mixes(spark):
     rows = []
     cicid = 0
     for port, mix in [("AAA", [(100, 1)] * 9), ("AAB", [(100, 1)] * 3), ("CCC", [(200, 3)] * 5), ("CCD", [(200, 3)] * 2),
-                      ("EEE", [(100, 1), (200, 3)] * 2)]:
+                      ("EEE", [(100, 1), (200, 3)] * 2), ("FFF", [(float("nan"), 2)])]:
         for cit, visa in mix:
             cicid += 1
             rows.append((cicid, port, 2016, 1, cit, visa))
-    got = {r.i94port: r for r in models.cluster_ports_by_origin_mix(records(spark, rows), k=3).collect()}
-    assert set(got) == {"AAA", "AAB", "CCC", "CCD", "EEE"}
+    got = {r.i94port: r for r in models.cluster_ports_by_origin_mix(records(spark, rows), k=4).collect()}
+    assert set(got) == {"AAA", "AAB", "CCC", "CCD", "EEE", "FFF"}
+    assert got["FFF"].top_country is None and got["FFF"].pleasure_share == 1.0
     assert got["AAA"].segment == got["AAB"].segment
     assert got["CCC"].segment == got["CCD"].segment
     assert got["AAA"].segment != got["CCC"].segment
@@ -98,7 +108,7 @@ def test_matching_equals_brute_force(spark):
          ("P5", "ALDEN", "NY"), ("P6", "BIRCH BAY", "WA")],
         schemas.STAGE_PORTS,
     )
-    names = ["St. Louis", "Ft Worth", "Saint Louiss", "Alder", "Aldr", "Aldex", "Birchbay", "Oak", "O'Hare", "-"]
+    names = ["St. Louis", "Ft Worth", "Saint Louiss", "Alder", "Aldr", "Aldex", "Birchbay", "Oak", "Birh By", "O'Hare", "-"]
     df = spark.createDataFrame([("airport", n) for n in names], "source string, name string")
     got = {(r.name, r.city_code, r.distance) for r in matching.match_places(df, ports).collect()}
 
@@ -113,6 +123,15 @@ def test_matching_equals_brute_force(spark):
             continue
         d = {code: levenshtein(k, pk) for code, pk in port_keys.items()}
         best = min(d.values())
-        if best <= 1:
+        if best <= 2:
             expected |= {(n, code, best) for code, v in d.items() if v == best}
     assert got == expected
+
+
+def test_every_us_municipality_is_matched(spark):
+    airports = spark.createDataFrame(
+        [("US", "small_airport", "Alder Field", "Alder"), ("us", "heliport", "Clinic", "Birch"), ("CA", "large_airport", "X International", "Oak"), ("US", "closed", "Y", None)],
+        "iso_country string, type string, name string, municipality string",
+    )
+    cities = spark.createDataFrame([("United States", "Elm"), ("France", "Ash")], "country string, city string")
+    assert {tuple(r) for r in matching.place_names(airports, cities).collect()} == {("airport", "Alder"), ("airport", "Birch"), ("temperature", "Elm")}

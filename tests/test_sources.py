@@ -52,9 +52,10 @@ def test_text_lines_in_latin_1(spark, tmp_path):
 def test_semicolon_csv_by_header_name_with_types(spark, tmp_path):
     path = tmp_path / "d.csv"
     path.write_text(
-        "State Code;City;Count;Race;Average Household Size;Foreign-born;State;Total Population\n"
-        "OR;Alder;12.0;White;2.5;;Oregon;1001\n"
-        "OR;\"Hazel; East\";x;Asian;NA;7;Oregon;499\n",
+        "State Code;City;Count;Race;Average Household Size;Foreign-born;State;Total Population;"
+        "Median Age;Male Population;Female Population;Number of Veterans\n"
+        "OR;Alder;12.0;White;2.5;;Oregon;1001;;;;\n"
+        "OR;\"Hazel; East\";x;Asian;NA;7;Oregon;499;;;;\n",
         encoding="utf-8",
     )
     df = read_csv_typed(

@@ -33,8 +33,12 @@ def test_build_publishes_layout_and_refuses_to_overwrite(spark, tables, tmp_path
     assert os.path.isdir(f"{root}/staging/arrivals")
     back = warehouse.read_published(spark, root, "immigrations")
     assert back.columns == schemas.IMMIGRATIONS.fieldNames()
-    with pytest.raises(Exception):
-        jobs.build_warehouse(spark, tables, root)
+    assert spark.read.parquet(f"{root}/reports/*").count() == 5
+    lone = str(tmp_path / "lone")
+    warehouse.write_published(w.states, lone, "states")
+    with pytest.raises(FileExistsError, match="states"):
+        jobs.build_warehouse(spark, tables, lone)
+    assert os.listdir(lone) == ["states"]
 
 
 def test_resume_replaces_partial_outputs(spark, tables, tmp_path):
@@ -59,9 +63,12 @@ def test_failed_check_stops_the_run(spark, tables, tmp_path):
     broken = Warehouse(spark, empty, w.label_lines, w.airport_codes, w.city_demographics, w.city_temperatures)
     with pytest.raises(warehouse.CheckFailed):
         warehouse.build_warehouse(broken, str(tmp_path / "wh"))
+    assert spark.read.parquet(str(tmp_path / "wh" / "reports" / "*")).count() == 5
 
 
-def test_upsert_month_replaces_only_that_month(spark, tables, tmp_path):
+@pytest.mark.parametrize("overwrite", ["static", "dynamic"])
+def test_upsert_month_replaces_only_that_month(spark, tables, tmp_path, overwrite):
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", overwrite)
     root = str(tmp_path / "wh")
     w = Warehouse.from_tables(spark, tables)
     warehouse.write_published(w.immigrations.where(F.col("month") != 7), root, "immigrations")
@@ -72,6 +79,7 @@ def test_upsert_month_replaces_only_that_month(spark, tables, tmp_path):
     second = warehouse.upsert_fact_month(w, root, 2016, 7)
     assert first == bag(second) == bag(w.immigrations.where("year = 2016 AND month = 7"))
     assert bag(warehouse.read_published(spark, root, "immigrations")) == bag(w.immigrations)
+    spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
 
 
 def test_incremental_time_in_any_order_and_repeated(spark, tables, tmp_path):
@@ -119,3 +127,48 @@ def test_one_airport_per_port_build_enforces_unique_ids(spark, tables, tmp_path)
     assert checks[("immigrations", "id_unique")]
     fact = warehouse.read_published(spark, str(tmp_path / "wh"), "immigrations")
     assert fact.count() == fact.select("id").distinct().count()
+
+
+def test_audit_and_views_leave_a_published_warehouse_as_it_is(spark, tables, tmp_path):
+    root = str(tmp_path / "wh")
+    jobs.build_warehouse(spark, tables, root)
+    written = {f: os.path.getmtime(os.path.join(d, f)) for t in schemas.PUBLISHED for d, _, files in os.walk(f"{root}/{t}") for f in files}
+    first = jobs.audit_published_warehouse(spark, tables, root)
+    jobs.publish_warehouse_views(spark, tables, root)
+    assert bag(first) == bag(jobs.audit_published_warehouse(spark, tables, root)) and first.count() == 10
+    orphans = {r.check: r.observed for r in first.where("check LIKE 'orphan%'").collect()}
+    missing = spark.sql("SELECT count(*) FROM immigrations WHERE city_code NOT IN (SELECT city_code FROM cities)").first()[0]
+    assert orphans["orphan_city_code"] == missing and orphans["orphan_airport_id"] == 0
+    assert written == {f: os.path.getmtime(os.path.join(d, f)) for t in schemas.PUBLISHED for d, _, files in os.walk(f"{root}/{t}") for f in files}
+
+
+def test_a_missing_header_is_named_before_anything_is_written(spark, tables, tmp_path):
+    for name, sep in (("airport_codes", ","), ("city_demographics", ";"), ("city_temperatures", ",")):
+        spark.read.parquet(f"{tables}/{name}.parquet").write.csv(str(tmp_path / name), header=True, sep=sep)
+    spark.read.parquet(f"{tables}/label_lines.parquet").coalesce(1).select("line").write.text(str(tmp_path / "labels"))
+    files = [str(tmp_path / n) for n in ("labels", "airport_codes", "city_demographics", "city_temperatures")]
+    with pytest.raises(ValueError, match="no column .*'Total Population'"):
+        jobs.build_from_files(spark, f"{tables}/arrival_records.parquet", *files, output_dir=str(tmp_path / "wh"))
+    assert not (tmp_path / "wh").exists()
+
+
+def test_no_records_give_no_failures(spark, tables, tmp_path):
+    for name in ("label_lines", "airport_codes", "city_demographics", "city_temperatures"):
+        spark.read.parquet(f"{tables}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    spark.read.parquet(f"{tables}/arrival_records.parquet").where("false").write.parquet(f"{tmp_path}/arrival_records.parquet")
+    assert jobs.validate_arrival_records(spark, str(tmp_path)).count() == 0
+
+
+def test_overlapping_writes_of_two_sessions_restore_both_settings(spark):
+    from arrivals_warehouse.sources.sinks import COALESCE_SETTING, _uncoalesced
+
+    other = spark.newSession()
+    other.conf.set(COALESCE_SETTING, "true")
+    before = spark.conf.get(COALESCE_SETTING, None)
+    first, second = _uncoalesced(spark), _uncoalesced(other)
+    first.__enter__()
+    second.__enter__()
+    assert spark.conf.get(COALESCE_SETTING) == other.conf.get(COALESCE_SETTING) == "false"
+    first.__exit__(None, None, None)
+    second.__exit__(None, None, None)
+    assert (spark.conf.get(COALESCE_SETTING, None), other.conf.get(COALESCE_SETTING)) == (before, "true")

@@ -26,6 +26,7 @@ def _job_names() -> list[str]:
     return sorted(
         n for n, f in vars(jobs).items()
         if callable(f) and not n.startswith("_") and getattr(f, "__module__", "") == jobs.__name__
+        and "tables_dir" in f.__code__.co_varnames
     )
 
 
@@ -38,6 +39,11 @@ def main(argv: list[str] | None = None) -> int:
     build.add_argument("--out", required=True)
     build.add_argument("--overwrite", action="store_true", help="replace published tables (also resumes a stopped run)")
 
+    files = sub.add_parser("build-files", help="the same build from the files as delivered")
+    for name in ("arrivals", "labels", "airports", "demographics", "temperatures", "out"):
+        files.add_argument(f"--{name}", required=True)
+    files.add_argument("--overwrite", action="store_true")
+
     upsert = sub.add_parser("upsert-month", help="replace one month of the published fact")
     upsert.add_argument("--tables", required=True)
     upsert.add_argument("--out", required=True)
@@ -57,6 +63,9 @@ def main(argv: list[str] | None = None) -> int:
         counts, report = warehouse.build_warehouse(w, args.out, mode="overwrite" if args.overwrite else "errorifexists")
         report.show(truncate=False)
         counts.show(truncate=False)
+    elif args.command == "build-files":
+        inputs = (args.arrivals, args.labels, args.airports, args.demographics, args.temperatures)
+        jobs.build_from_files(spark, *inputs, output_dir=args.out, mode="overwrite" if args.overwrite else "errorifexists").show()
     elif args.command == "upsert-month":
         w = Warehouse.from_tables(spark, args.tables)
         rows = warehouse.upsert_fact_month(w, args.out, args.year, args.month)

@@ -179,7 +179,9 @@ def read_token_files(manifest: DataFrame, id_column: str = "doc_id") -> DataFram
                 yield pa.RecordBatch.from_arrays([inside.field("document"), pa.array(start + offsets[:-1]), data.cast(pa.binary())], names=[id_column, "start", "ids"])
                 rest, start = ids[offsets[-1] :], start + int(offsets[-1])
 
-    return manifest.select("file", "start").repartition("file").mapInArrow(read, f"`{id_column}` long, start long, ids binary")
+    # A number of partitions that is asked for stays, though the rows with the files' names are few and small.
+    tasks = int(manifest.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return manifest.select("file", "start").repartition(tasks, "file").mapInArrow(read, f"`{id_column}` long, start long, ids binary")
 
 
 def token_folder(documents: DataFrame) -> str:

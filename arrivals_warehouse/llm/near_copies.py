@@ -33,6 +33,10 @@ _SEEDS = mix(np.arange(1, COLLECTIONS * ROWS + 1, dtype=np.uint64))
 MARGIN = 0.25
 #: Texts of a family that one block holds.
 BLOCK_TEXTS = 2_000
+#: Bits of the sketch that tells which ids belong to a family: 4 MB at any number of texts.
+SKETCH_BITS = 1 << 25
+#: Bits that one row of the sketch holds; Spark's bitmap aggregate sets this size.
+_ROW_BITS = 1 << 15
 
 
 def shingle_sets(block: Block, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -104,6 +108,20 @@ def families(texts: DataFrame, similarity: float) -> DataFrame:
     return found.select(F.col("node").alias("id"), F.col("component").alias("family")).union(found.select("component", "component").distinct())
 
 
+def likely_in(texts: DataFrame, members: DataFrame) -> DataFrame:
+    """The texts whose id is among the members', and some more, so that a join of the two moves few others.
+
+    Both have an id. Each member sets the bit that its id hashes to. The sketch has a fixed size and is
+    broadcast; with very many members it lets more texts through, but never stops a member.
+    """
+    bit = F.pmod(F.xxhash64("id"), F.lit(SKETCH_BITS))
+    at = (bit % _ROW_BITS).cast("int")
+    sketch = members.groupBy(F.floor(bit / _ROW_BITS).alias("row")).agg(F.bitmap_construct_agg(at.cast("long")).alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    is_set = F.pmod(F.floor(byte / F.pow(F.lit(2), at % 8)), F.lit(2)) == 1
+    return texts.join(F.broadcast(sketch), (F.floor(bit / _ROW_BITS) == F.col("row")) & is_set, "left_semi")
+
+
 def linked(shingles: np.ndarray, first: np.ndarray, similarity: int) -> np.ndarray:
     """For each text of a family the first text that it is linked with, over any number of steps."""
     n, sizes = len(first) - 1, np.diff(first)
@@ -170,7 +188,7 @@ def near_copies(documents: DataFrame, shingle: int = 5, similarity: int = 80, id
     part = F.transform(other, lambda k: F.least(k, own) * F.col("blocks") + F.greatest(k, own))
     placed = family.join(sizes, "family").select("id", "family", F.explode(part).alias("part"))
     count = 2 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    members = texts.join(placed, "id").withColumn("place", F.pmod(F.xxhash64("family", "part"), F.lit(count)))
+    members = likely_in(texts, family).join(placed, "id").withColumn("place", F.pmod(F.xxhash64("family", "part"), F.lit(count)))
     links = members.groupBy("place").applyInArrow(lambda group: compare_sets(group, shingle, similarity), "a long, b long")
     found = components(links)
     led = groups.join(found.withColumnRenamed("node", "leader"), "leader", "left").select("same", F.coalesce("component", "leader").alias("component_id"))

@@ -56,3 +56,10 @@ def test_components_of_paths_stars_and_loops(spark):
     edges = [(k, k + 1) for k in range(40)] + [(100, k) for k in range(101, 140)] + [(200, 200), (300, 301), (301, 302), (302, 300)]
     found = {r[0]: r[1] for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert found == {k: 0 for k in range(1, 41)} | {k: 100 for k in range(101, 140)} | {301: 300, 302: 300}
+
+
+def test_sketch_lets_every_member_and_few_others_through(spark):
+    members = spark.range(-300, 30000, 30)
+    through = {r.id for r in module.likely_in(spark.range(-300, 30000), members).collect()}
+    assert {r.id for r in members.collect()} <= through
+    assert len(through) < 1100

@@ -23,14 +23,16 @@ from arrivals_warehouse.llm.text_statistics import text_statistics
 #: Words that smooth the ratios of short texts, and characters in such a word.
 PRIOR_WORDS, PRIOR_CHARS = 20, 5
 #: The least standard deviation of each feature, in the order of features().
-NOISE = (0.5, 0.08, 0.08, 0.08, 0.15)
+NOISE = (0.08, 0.08, 0.08, 0.15)
 
 
 def features() -> list[Column]:
-    """Transformed statistics: log size, log word length, and square roots of shares, which even out their spread."""
+    """Transformed statistics: log word length, and square roots of shares, which even out their spread.
+
+    Size is none of them: a long text is not a bad one, and the fixed rules cover short ones.
+    """
     words = F.col("n_words") + PRIOR_WORDS
     return [
-        F.log1p("n_words"),
         F.log((F.col("word_chars") + PRIOR_WORDS * PRIOR_CHARS) / words),
         *(F.sqrt(F.col(c) / words) for c in ("n_symbols", "n_dup_lines", "n_repeat_words")),
     ]

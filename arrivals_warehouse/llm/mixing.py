@@ -2,8 +2,9 @@
 
 Each document appears a random whole number of times. The numbers follow a Poisson
 distribution whose mean is the rate at which its source has to be repeated to reach its target share, so a rate
-of 1.3 gives neither 1 nor 2 copies to all. A document's number comes from a hash of its
-id: it is the same on every run, however the data are split.
+of 1.3 gives neither 1 nor 2 copies to all. A document's number comes from hashes of its
+id: it is the same on every run, however the data are split. High rates are drawn in parts, as
+a sum of independent Poisson numbers is one too.
 """
 
 from __future__ import annotations
@@ -13,8 +14,10 @@ from pyspark.sql import functions as F
 
 from arrivals_warehouse.llm.storage import stored
 
-#: Above this rate the smallest Poisson probability no longer fits a double.
-MOST_REPEATS = 500
+#: The highest mean of one draw; far above it the smallest Poisson probability no longer fits a double.
+MOST_MEAN = 500
+#: Copies that are listed at once.
+LISTED = 10_000
 
 
 def uniform(*parts: Column) -> Column:
@@ -71,22 +74,31 @@ def mix_sources(
     Returns the columns of documents and copy, the number of the repetition from 1, which
     takes the place of a column of that name. Shares are counted in
     bytes of text. Documents of a null source form a source of their own; those of a source without any text
-    keep a mean of one copy. A source that would need over MOST_REPEATS copies of each document is an error.
+    keep a mean of one copy.
     """
-    rates = source_rates(documents, source, text, weights, flatten).withColumn(
-        "rate", F.when(F.col("rate") > MOST_REPEATS, F.raise_error(F.lit("a source is too small for its weight"))).otherwise(F.col("rate"))
-    )
-    sums = stored(rates.select("of", poisson_sums(F.col("rate")).alias("sums")), "source-rates")
-    chance = uniform(F.lit(seed), F.col("id"))
-    # The size of the filtered list inverts the distribution: as many copies as sums the chance has passed.
-    copies = F.size(F.filter("sums", lambda total: total <= chance))
-    rows = documents.select(F.struct("*").alias("row"), F.col(id_column).alias("id"), F.col(source).alias("in"))
+    draws = F.greatest(F.ceil(F.col("rate") / MOST_MEAN), F.lit(1))
+    rates = source_rates(documents, source, text, weights, flatten).withColumn("draws", draws)
+    sums = stored(rates.select("of", "draws", poisson_sums(F.col("rate") / F.col("draws")).alias("sums")), "source-rates")
+
+    def drawn(*parts: Column) -> Column:
+        """As many copies as sums the chance has passed, which inverts the distribution."""
+        chance = uniform(F.lit(seed), F.col("id"), *parts)
+        return F.size(F.filter("sums", lambda total: total <= chance)).cast("long")
+
+    more = F.aggregate(F.sequence(F.lit(2).cast("long"), "draws"), F.lit(0).cast("long"), lambda total, k: total + drawn(k))
+    copies = drawn() + F.when(F.col("draws") > 1, more).otherwise(0)
+    # Very many copies are listed in portions, so that no row holds all their numbers.
+    portion = F.explode(F.sequence(F.lit(1).cast("long"), "copies", F.lit(LISTED).cast("long"))).alias("from")
+    listed = F.explode(F.sequence("from", F.least(F.col("from") + LISTED - 1, "copies"))).alias("copy")
+    own = [f"column_{k}" for k in range(len(documents.columns))]
+    rows = documents.select("*", F.col(id_column), F.col(source)).toDF(*own, "id", "in")
     repeated = (
         rows.join(sums, F.col("in").eqNullSafe(F.col("of")))
         .withColumn("copies", copies)
         .where("copies > 0")
-        .select("row", "id", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
+        .select(*own, "id", "copies", portion)
+        .select(*own, "id", listed)
     )
     place = uniform(F.lit(seed + 1), F.col("id"), F.col("copy"))
     mixed = repeated.withColumn("place", place).repartition("place").sortWithinPartitions("place")
-    return mixed.select(*(F.col("row")[c].alias(c) for c in documents.columns if c != "copy"), "copy")
+    return mixed.select(*(F.col(k).alias(c) for k, c in zip(own, documents.columns) if c != "copy"), "copy")

@@ -7,7 +7,8 @@ hashes form small collections, and each pair of collections gives the key of one
 collections of 3 hashes fill 91 tables with keys of 6.
 
 Texts that share a key meet through the first of them, which takes one pair for each text
-and not one for every two. Pairs whose minhashes differ too much are dropped, and what
+and not one for every two. Pairs whose minhashes differ too much are dropped. A text that is not as like
+the first one as near-copies are meets the others of that kind under the same key, in blocks of bounded size. What
 hangs together is a family. The full sets of a family's texts are compared in blocks of bounded
 size, and only a tree of the links found leaves a task. Texts with equal sets go through all this once.
 """
@@ -19,7 +20,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arrivals_warehouse.llm.blocks import Block, byte_letters, equal_groups, find_words, mix, prefix_hashes, span_hashes, text_blocks, window_hashes
@@ -33,6 +34,8 @@ _SEEDS = mix(np.arange(1, COLLECTIONS * ROWS + 1, dtype=np.uint64))
 MARGIN = 0.25
 #: Texts of a family that one block holds.
 BLOCK_TEXTS = 2_000
+#: Sketches of one key that one block holds.
+BLOCK_SKETCHES = 4_000
 #: Bits of the sketch that tells which ids belong to a family: 4 MB at any number of texts.
 SKETCH_BITS = 1 << 25
 #: Bits that one row of the sketch holds; Spark's bitmap aggregate sets this size.
@@ -88,23 +91,87 @@ def signatures(documents: DataFrame, size: int) -> DataFrame:
     return documents.mapInArrow(sign, "id long, n_shingles long, same long, tables array<long>, sketch binary")
 
 
+def sketch_rows(sketches: pa.Array) -> np.ndarray:
+    """Sketches of one length as the rows of a matrix."""
+    return np.frombuffer(b"".join(sketches.to_pylist()), np.uint8).reshape(len(sketches), -1)
+
+
+def sketch_links(sketches: np.ndarray, similarity: float) -> list[tuple[int, int]]:
+    """A tree of links over each set of rows that hang together.
+
+    Row by row, the first one left meets all others. Those as like it as near-copies are leave with it, as
+    whatever is like them is near enough to it to be linked as well.
+    """
+    label, left, links = np.arange(len(sketches)), np.arange(len(sketches)), []
+    while len(left) > 1:
+        first, left = left[0], left[1:]
+        alike = (sketches[left] == sketches[first]).mean(axis=1)
+        near = left[alike >= similarity - MARGIN]
+        for old, at in zip(*np.unique(label[near], return_index=True)):
+            if old != label[first]:
+                links.append((near[at], first))
+                label[label == old] = label[first]
+        left = left[alike < similarity]
+    return links
+
+
+def meet_again(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
+    """Links among the rows of each key and part, which come one after another."""
+    open_rows: list[pa.RecordBatch] = []
+
+    def linked_rows(rows: pa.Table, cuts: np.ndarray) -> pa.RecordBatch:
+        ids, sketches, pairs = rows["id"].to_numpy(), sketch_rows(rows["sketch"]), []
+        for at, to in zip(cuts[:-1], cuts[1:]):
+            pairs += [(ids[at + a], ids[at + b]) for a, b in sketch_links(sketches[at:to], similarity)]
+        found = np.array(pairs, np.int64).reshape(-1, 2)
+        return pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], names=["a", "b"])
+
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        rows = pa.Table.from_batches([*open_rows, batch])
+        keys, parts = rows["key"].to_numpy(), rows["part"].to_numpy()
+        cuts = np.flatnonzero((keys[1:] != keys[:-1]) | (parts[1:] != parts[:-1])) + 1
+        done = int(cuts[-1]) if len(cuts) else 0
+        if done:
+            yield linked_rows(rows.slice(0, done), np.concatenate([[0], cuts]))
+        open_rows = rows.slice(done).to_batches()
+    if open_rows:
+        rows = pa.Table.from_batches(open_rows)
+        yield linked_rows(rows, np.array([0, len(rows)]))
+
+
+def block_pairs() -> Column:
+    """The pairs of blocks that a row takes part in: its own, by its id, with itself and with every other one."""
+    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    other = F.sequence(F.lit(0), F.col("blocks") - 1)
+    return F.transform(other, lambda k: F.least(k, own) * F.col("blocks") + F.greatest(k, own))
+
+
 def families(texts: DataFrame, similarity: float) -> DataFrame:
     """Texts that may have near-copies: id and family."""
     pairs = F.array(*(F.xxhash64(F.lit(i), F.lit(j), F.col("tables")[i], F.col("tables")[j]) for i, j in combinations(range(COLLECTIONS), 2)))
     keys = texts.select("id", F.explode(pairs).alias("key"))
     shared = keys.groupBy("key").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1").select("key", "first")
-    met = keys.join(shared, "key").where("id > first").select("id", "first").distinct()
+    met = stored(keys.join(shared, "key").where("id > first").select("key", "id", "first"), "shared-keys")
     sketches = texts.select("id", "sketch")
-    met = met.join(sketches, "id").join(sketches.select(F.col("id").alias("first"), F.col("sketch").alias("other")), "first")
+    both = met.select("id", "first").distinct().join(sketches, "id").join(sketches.select(F.col("id").alias("first"), F.col("sketch").alias("other")), "first")
 
-    def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(batch.num_rows, -1) for c in ("sketch", "other"))
-                near = (a == b).mean(axis=1) >= similarity - MARGIN
-                yield pa.RecordBatch.from_arrays([batch.column(c).filter(pa.array(near)) for c in ("id", "first")], names=["a", "b"])
+                a, b = (sketch_rows(batch.column(c)) for c in ("sketch", "other"))
+                yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("first"), pa.array((a == b).mean(axis=1))], names=["id", "first", "alike"])
 
-    found = stored(components(met.mapInArrow(alike, "a long, b long")), "families")
+    judged = stored(both.mapInArrow(compare, "id long, first long, alike double"), "first-meetings")
+    rest = met.join(judged.where(F.col("alike") < similarity), ["id", "first"]).select("key", "id")
+    crowds = rest.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key", F.ceil(F.col("n") / BLOCK_SKETCHES).cast("int").alias("blocks"))
+    placed = rest.join(crowds, "key").select("key", "id", F.explode(block_pairs()).alias("part")).join(sketches, "id")
+    count = 2 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    again = placed.repartition(count, "key", "part").sortWithinPartitions("key", "part", "id")
+    later = again.select("key", "part", "id", "sketch").mapInArrow(lambda batches: meet_again(batches, similarity), "a long, b long")
+    links = judged.where(F.col("alike") >= similarity - MARGIN).select(F.col("id").alias("a"), F.col("first").alias("b")).union(later)
+    found = stored(components(links), "families")
     return found.select(F.col("node").alias("id"), F.col("component").alias("family")).union(found.select("component", "component").distinct())
 
 
@@ -183,10 +250,7 @@ def near_copies(documents: DataFrame, shingle: int = 5, similarity: int = 80, id
     family = stored(families(leaders, similarity / 100), "families")
     sizes = family.groupBy("family").agg(F.ceil(F.count("*") / BLOCK_TEXTS).cast("int").alias("blocks"))
     # A family of several blocks is compared block by block with itself and with every other one.
-    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    other = F.sequence(F.lit(0), F.col("blocks") - 1)
-    part = F.transform(other, lambda k: F.least(k, own) * F.col("blocks") + F.greatest(k, own))
-    placed = family.join(sizes, "family").select("id", "family", F.explode(part).alias("part"))
+    placed = family.join(sizes, "family").select("id", "family", F.explode(block_pairs()).alias("part"))
     count = 2 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     members = likely_in(texts, family).join(placed, "id").withColumn("place", F.pmod(F.xxhash64("family", "part"), F.lit(count)))
     links = members.groupBy("place").applyInArrow(lambda group: compare_sets(group, shingle, similarity), "a long, b long")

@@ -52,6 +52,15 @@ def test_large_families_are_compared_in_blocks(spark, monkeypatch):
     assert {r[0]: tuple(r)[1:] for r in module.near_copies(table(spark, rows), 3, 85).collect()} == by_every_pair(rows, 3, 85)
 
 
+def test_near_copies_that_meet_through_a_stranger_are_found(spark, monkeypatch):
+    # Made-up sketches: all six texts share every key; the first is like none, the others form two groups.
+    sketches = [bytes([k]) * 42 for k in (1, 2, 3, 2, 3, 3)]
+    texts = spark.createDataFrame([(k, [7] * module.COLLECTIONS, s) for k, s in enumerate(sketches)], "id long, tables array<long>, sketch binary")
+    for size in (4000, 2):
+        monkeypatch.setattr(module, "BLOCK_SKETCHES", size)
+        assert {tuple(r) for r in module.families(texts, 0.85).collect()} == {(1, 1), (3, 1), (2, 2), (4, 2), (5, 2)}
+
+
 def test_components_of_paths_stars_and_loops(spark):
     edges = [(k, k + 1) for k in range(40)] + [(100, k) for k in range(101, 140)] + [(200, 200), (300, 301), (301, 302), (302, 300)]
     found = {r[0]: r[1] for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}

@@ -105,9 +105,9 @@ def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix((sums[ends] - sums[starts]) * powers(len(sums))[1][starts] + (ends - starts).astype(np.uint64))
 
 
-def find_words(data: np.ndarray, offsets: np.ndarray, sums: np.ndarray) -> Words:
-    """Maximal runs of bytes that are no white space, never across rows."""
-    inside = ~SPACES[data]
+def find_words(data: np.ndarray, offsets: np.ndarray, sums: np.ndarray, between: np.ndarray = SPACES) -> Words:
+    """Maximal runs of bytes that are none of those between words, by default white space; never across rows."""
+    inside = ~between[data]
     begins, stops = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
     stops[:-1] &= ~inside[1:]

@@ -14,14 +14,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arrivals_warehouse.llm.byte_pairs import decode_tokens, encode_texts
+from arrivals_warehouse.llm.centroids import clustered
 from arrivals_warehouse.llm.mixing import mix_sources
 from arrivals_warehouse.llm.near_copies import near_copies
 from arrivals_warehouse.llm.nearest import nearest_neighbours
 from arrivals_warehouse.llm.outliers import quality_outliers
 from arrivals_warehouse.llm.credentials import FORMATS, secret_spans, spans_text
+from arrivals_warehouse.llm.resampling import resampled
 from arrivals_warehouse.llm.suffix_array import remove_repeated_bytes
 from arrivals_warehouse.llm.suffix_tree import remove_repeated_passages
 from arrivals_warehouse.llm.token_files import read_token_files, token_folder, write_token_files
+from arrivals_warehouse.llm.toxicity import toxicity
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -96,3 +99,23 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth one, searched among all."""
     vectors = spark.read.parquet(f"{tables_dir}/embeddings.parquet")
     return nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def documents_like_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, how much its words resemble the benchmark texts, and its rank among the tenth that is drawn."""
+    target = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
+    return resampled(documents(spark, tables_dir), target).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per embedding, its cluster among 40, its distance from the centroid, and a digest of the centroid."""
+    found = clustered(spark.read.parquet(f"{tables_dir}/embeddings.parquet"))
+    return found.withColumn("centroid_sha256", F.sha2(F.array_join("centroid", ","), 256)).drop("centroid")
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, its toxicity by a model that learned from two thirds of the labels; held_out marks the other third."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    labels = spark.read.parquet(f"{tables_dir}/labels.parquet").where(~held_out)
+    found = toxicity(documents(spark, tables_dir), labels)
+    return found.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", "predicted")

@@ -16,10 +16,10 @@ import os
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
@@ -30,9 +30,9 @@ from arrivals_warehouse.llm.byte_pairs import small_batches
 from arrivals_warehouse.llm.storage import stored
 from arrivals_warehouse.session import new_output_dir
 
-#: Sequences in a record batch, and words whose tokens a worker remembers.
+#: Sequences in a record batch, and words in a generation of those whose tokens a worker remembers.
 BATCH_SEQUENCES = 64
-MOST_WORDS = 400_000
+MOST_WORDS = 600_000
 
 
 class WordTokens:
@@ -41,9 +41,12 @@ class WordTokens:
     A byte-level vocabulary never joins a word with the space after it, so a text's
     tokens are those of its words, each with the space before it. Texts where white space
     stands otherwise than singly between words are encoded whole.
+
+    Words are remembered in two generations. When the younger one is full it becomes the older one, and that is
+    forgotten but for the words that are met again; so frequent words stay known however many rare ones pass by.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, most_words: int = MOST_WORDS):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
@@ -52,35 +55,54 @@ class WordTokens:
         self.type = np.dtype(np.uint16 if size <= 1 << 16 else np.uint32)
         self.spaced = np.zeros(size, bool)
         self.spaced[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
+        self.most_words = most_words
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.type).tobytes()
 
-    def learn(self, words: set[str]) -> None:
-        regular = [w for w in words if w and not w[0].isspace() and not w[-1].isspace()]
-        for group in (regular[at : at + 1000] for at in range(0, len(regular), 1000)):
+    def learn(self, words: list[str]) -> None:
+        for group in (words[at : at + 1000] for at in range(0, len(words), 1000)):
             ids = np.array(self.tokenizer.encode_batch_fast(["".join(" " + w for w in group)], add_special_tokens=False)[0].ids, self.type)
             cuts = np.flatnonzero(self.spaced[ids])
             data, size = ids.tobytes(), self.type.itemsize
             self.known.update(zip(group, (data[a * size : b * size] for a, b in zip(cuts, np.append(cuts[1:], len(ids)))), strict=True))
 
+    def tokens_of(self, words: list[str]) -> list[bytes | None]:
+        """The tokens of distinct words with a space before each; None where white space is part of a word's edge."""
+        if len(self.known) > self.most_words:
+            self.known, self.older = {}, self.known
+        missing = [w for w in words if w not in self.known]
+        again = {w: self.older[w] for w in missing if w in self.older}
+        self.known |= again
+        self.learn([w for w in missing if w not in again and w and not w[0].isspace() and not w[-1].isspace()])
+        return list(map(self.known.get, words))
+
     def encode(self, texts: list[str]) -> list[bytes]:
-        words = [t.split(" ") for t in texts]
-        present = set(chain.from_iterable(w[1:] for w in words))
-        new = present - self.known.keys()
-        if len(self.known) + len(new) > MOST_WORDS:
-            self.known.clear()
-            new = present
-        self.learn(new)
-        out = []
-        for text, own in zip(texts, words):
-            try:
-                first = own[0] if len(own) == 1 or own[0] and not own[0][-1].isspace() else text
-                out.append(self.whole(first) + b"".join(map(self.known.__getitem__, own[1:] if first is not text else ())))
-            except KeyError:
-                out.append(self.whole(text))
-        return out
+        """The tokens of each text. Words are looked up once for all texts, and their tokens gathered by place."""
+        pieces = pc.split_pattern(pa.array(texts, pa.large_string()), " ")
+        cuts = pieces.offsets.to_numpy()
+        first = np.zeros(cuts[-1], bool)
+        first[cuts[:-1]] = True
+        later = pieces.flatten().filter(pa.array(~first)).dictionary_encode()
+        entries = self.tokens_of(later.dictionary.to_pylist())
+        odd = np.array([e is None for e in entries], bool)
+        place = np.zeros(len(first), np.int64)
+        place[~first] = later.indices.to_numpy()
+        owner = np.repeat(np.arange(len(texts)), np.diff(cuts))
+        whole = np.bincount(owner[~first], odd[place[~first]], minlength=len(texts)) > 0
+        begins = pieces.flatten().filter(pa.array(first)).to_pylist()
+        whole |= [n > 1 and (not word or word[-1].isspace()) for word, n in zip(begins, np.diff(cuts))]
+        place[first] = len(entries) + np.arange(len(texts))
+        entries = [e or b"" for e in entries] + [self.whole(text if all_of_it else word) for text, word, all_of_it in zip(texts, begins, whole)]
+
+        sizes = np.fromiter(map(len, entries), np.int64, len(entries)) // self.type.itemsize
+        used = np.where(whole[owner] & ~first, 0, sizes[place])
+        tokens = pa.array(np.frombuffer(b"".join(entries), self.type))
+        data = pa.LargeListViewArray.from_arrays(pa.array((np.cumsum(sizes) - sizes)[place]), pa.array(used), tokens).flatten().to_numpy()
+        ends = np.append(0, np.cumsum(used))[cuts]
+        return [data[a:b].tobytes() for a, b in zip(ends, ends[1:])]
 
 
 @lru_cache(maxsize=1)

@@ -15,9 +15,10 @@ Within a block of input, identical pieces travel once. So a passage that stands
 a large share of all documents sends a few rows from each task, not one for each
 copy. Groups are worked off in portions of bounded size.
 
-Documents are told apart by id; a null id counts as the smallest one. Rows that
-repeat an id and its text are the same document and get the same result. Null
-and empty texts have no letters.
+Documents are told apart by id; a null id counts as the smallest one. Rows that share an
+id but not a text are versions of it: documents of their own, in an order that a fingerprint of
+the text decides. Rows that repeat an id and its text are the same document and get the same
+result. Null and empty texts have no letters.
 """
 
 from __future__ import annotations
@@ -44,6 +45,7 @@ from arrivals_warehouse.llm.blocks import (
     text_blocks,
     window_hashes,
 )
+from arrivals_warehouse.llm.storage import stored
 
 #: Bytes of pieces that a task gathers before it sends them on, and that one search takes.
 SEND_BYTES = 48 << 20
@@ -51,7 +53,7 @@ SEARCH_BYTES = 2 << 20
 NO_ID = -(1 << 63)
 
 #: key holds the high bits of the anchor's fingerprint: enough to tell which pieces can't meet.
-_PIECE = pa.schema([("key", pa.uint32()), ("doc", pa.int64()), ("start", pa.int32()), ("windows", pa.int32()), ("text", pa.binary())])
+_PIECE = pa.schema([("key", pa.uint32()), ("doc", pa.int64()), ("version", pa.int64()), ("start", pa.int32()), ("windows", pa.int32()), ("text", pa.binary())])
 _PACKING = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=3))
 
 
@@ -152,13 +154,13 @@ def send_pieces(batches: Iterator[pa.RecordBatch], repeats: Repeats, groups: int
             continue
         ends = starts + windows + repeats.window - 1
         rows = np.searchsorted(letters.first, starts, "right") - 1
-        docs = block.rows.column("doc").to_numpy(zero_copy_only=False)[rows]
+        docs, versions = (block.rows.column(c).to_numpy()[rows] for c in ("doc", "version"))
         own = starts - letters.first[rows]
         copies, heads = equal_groups(span_hashes(prefix_hashes(letters.values), starts, ends) ^ keys)
         leaders = np.repeat(copies[heads], np.diff(np.append(heads, len(copies))))
         send = np.ones(len(keys), bool)
         send[copies[copies != leaders]] = False
-        known = copies[(docs[copies] != docs[leaders]) | (own[copies] != own[leaders])]
+        known = copies[(docs[copies] != docs[leaders]) | (versions[copies] != versions[leaders]) | (own[copies] != own[leaders])]
 
         place = (keys % np.uint64(groups)).astype(np.int32)
         place[known] = (mix(docs[known].astype(np.uint64)) % np.uint64(groups)).astype(np.int32)
@@ -167,7 +169,7 @@ def send_pieces(batches: Iterator[pa.RecordBatch], repeats: Repeats, groups: int
         full = send[use]
         data = spans(block.data, letters.starts[starts[use]], np.where(full, letters.ends[ends[use] - 1], letters.starts[starts[use]]))
         table = pa.RecordBatch.from_arrays(
-            [pa.array(x[use].astype(kind)) for x, kind in ((keys >> np.uint64(32), np.uint32), (docs, np.int64), (own, np.int32), (windows, np.int32))] + [data],
+            [pa.array(x[use].astype(kind)) for x, kind in ((keys >> np.uint64(32), np.uint32), (docs, np.int64), (versions, np.int64), (own, np.int32), (windows, np.int32))] + [data],
             schema=_PIECE,
         )
         cuts = np.flatnonzero(np.diff(place[use], prepend=-1))
@@ -181,19 +183,20 @@ def send_pieces(batches: Iterator[pa.RecordBatch], repeats: Repeats, groups: int
 
 
 def in_order(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """The batch by ascending document."""
-    docs = batch.column("doc").to_numpy(zero_copy_only=False)
-    return batch if (docs[1:] >= docs[:-1]).all() else batch.take(pa.array(np.argsort(docs, kind="stable")))
+    """The batch by ascending document and version."""
+    docs, versions = batch.column("doc").to_numpy(), batch.column("version").to_numpy()
+    ascending = (docs[1:] > docs[:-1]) | (docs[1:] == docs[:-1]) & (versions[1:] >= versions[:-1])
+    return batch if ascending.all() else batch.take(pa.array(np.lexsort((versions, docs))))
 
 
 def search_pieces(group: pa.Table, repeats: Repeats) -> pa.Table:
     """The repeated letters of a group's documents, as spans of letters."""
     pieces = pa.concat_tables(pa.ipc.open_stream(x.as_buffer()).read_all() for x in group.column("pieces").combine_chunks())
-    keys, docs, starts, windows = (pieces.column(c).to_numpy() for c in ("key", "doc", "start", "windows"))
+    keys, docs, versions, starts, windows = (pieces.column(c).to_numpy() for c in ("key", "doc", "version", "start", "windows"))
     texts = pieces.column("text").combine_chunks()
     full = pc.binary_length(texts).to_numpy() > 0
     known = np.flatnonzero(~full)
-    found = [(docs[known], starts[known], starts[known] + windows[known] + repeats.window - 1)]
+    found = [(docs[known], versions[known], starts[known], starts[known] + windows[known] + repeats.window - 1)]
     shared = np.flatnonzero(full)
     shared = np.sort(shared[equal_groups(keys[shared].astype(np.uint64))[0]])
     portions = 1 + int(pc.sum(pc.binary_length(texts.take(pa.array(shared)))).as_py() or 0) // SEARCH_BYTES
@@ -201,13 +204,15 @@ def search_pieces(group: pa.Table, repeats: Repeats) -> pa.Table:
     for k in range(portions):
         own = shared[portion == k]
         if len(own):
-            own = own[np.lexsort((starts[own], docs[own]))]
-            found.append(search_portion(texts.take(pa.array(own)), docs[own], starts[own], windows[own], repeats))
-    doc, start, end = (np.concatenate(x) for x in zip(*found))
-    return pa.table({"doc": doc.astype(np.int64), "start": start.astype(np.int32), "end": end.astype(np.int32)})
+            own = own[np.lexsort((starts[own], versions[own], docs[own]))]
+            found.append(search_portion(texts.take(pa.array(own)), docs[own], versions[own], starts[own], windows[own], repeats))
+    doc, version, start, end = (np.concatenate(x) for x in zip(*found))
+    return pa.table({"doc": doc.astype(np.int64), "version": version.astype(np.int64), "start": start.astype(np.int32), "end": end.astype(np.int32)})
 
 
-def search_portion(texts: pa.Array, docs: np.ndarray, starts: np.ndarray, windows: np.ndarray, repeats: Repeats) -> tuple[np.ndarray, ...]:
+def search_portion(
+    texts: pa.Array, docs: np.ndarray, versions: np.ndarray, starts: np.ndarray, windows: np.ndarray, repeats: Repeats
+) -> tuple[np.ndarray, ...]:
     offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]
     block = Block(None, data, offsets.astype(np.int64) - offsets[0])
@@ -215,32 +220,41 @@ def search_portion(texts: pa.Array, docs: np.ndarray, starts: np.ndarray, window
     at, leader = repeats.find(letters, windows, repeats.window)
     piece, first = (np.searchsorted(letters.first, x, "right") - 1 for x in (at, leader))
     place, other = starts[piece] + at - letters.first[piece], starts[first] + leader - letters.first[first]
-    later = (docs[piece] != docs[first]) | (place != other)
+    later = (docs[piece] != docs[first]) | (versions[piece] != versions[first]) | (place != other)
     at, piece, place = at[later], piece[later], place[later]
+    if not len(at):
+        return docs[:0], versions[:0], starts[:0], starts[:0]
     order = np.argsort(at)
     at, piece, place = at[order], piece[order], place[order]
     head = np.ones(len(at), bool)
     head[1:] = (at[1:] != at[:-1] + 1) | (piece[1:] != piece[:-1])
     heads = np.flatnonzero(head)
     lasts = np.append(heads[1:], len(at)) - 1
-    return (docs[piece[heads]], place[heads], place[lasts] + repeats.window) if len(at) else (docs[:0], starts[:0], starts[:0])
+    return docs[piece[heads]], versions[piece[heads]], place[heads], place[lasts] + repeats.window
 
 
-def repeated_spans(documents: DataFrame, id_column: str, text: str, repeats: Repeats) -> DataFrame:
-    """Spans (doc, start, end) of letters to remove; spans of one document may overlap."""
-    groups = 2 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    texts = documents.select(F.coalesce(F.col(id_column).cast("long"), F.lit(NO_ID)).alias("doc"), F.col(text).alias("text"))
-    pieces = texts.mapInArrow(lambda batches: send_pieces(batches, repeats, groups), "group int, pieces binary")
-    return pieces.groupBy("group").applyInArrow(lambda group: search_pieces(group, repeats), "doc long, start int, end int")
+def versioned(documents: DataFrame, id_column: str, text: str) -> DataFrame:
+    """Each row's id and text with doc, the id or its stand-in, and version: 0 unless the id is repeated.
+
+    Only repeated ids are kept for the join; usually there are none.
+    """
+    rows = documents.select(F.col(id_column).alias("id"), F.coalesce(F.col(id_column).cast("long"), F.lit(NO_ID)).alias("doc"), F.col(text).alias("text"))
+    repeated = stored(rows.groupBy("doc").agg(F.count("*").alias("rows")).where("rows > 1").select("doc", F.lit(True).alias("repeated")), "repeated-ids")
+    version = F.when(F.col("repeated"), F.xxhash64("text")).otherwise(0).alias("version")
+    return rows.join(repeated, "doc", "left").select("id", "doc", version, "text")
+
+
+def repeated_spans(texts: DataFrame, repeats: Repeats) -> DataFrame:
+    """Spans (doc, version, start, end) of letters to remove; spans of one document may overlap."""
+    groups = 2 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pieces = texts.select("doc", "version", "text").mapInArrow(lambda batches: send_pieces(batches, repeats, groups), "group int, pieces binary")
+    return pieces.groupBy("group").applyInArrow(lambda group: search_pieces(group, repeats), "doc long, version long, start int, end int")
 
 
-def with_spans(documents: DataFrame, id_column: str, text: str, found: DataFrame) -> DataFrame:
+def with_spans(texts: DataFrame, found: DataFrame) -> DataFrame:
     """Each document's id and text with the spans found in it."""
-    by_doc = found.groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    texts = documents.select(
-        F.col(id_column).alias("id"), F.coalesce(F.col(id_column).cast("long"), F.lit(NO_ID)).alias("doc"), F.col(text).alias("text")
-    )
-    return texts.join(by_doc, "doc", "left").select("id", "text", "spans")
+    by_doc = found.groupBy("doc", "version").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    return texts.join(by_doc, ["doc", "version"], "left").select("id", "text", "spans")
 
 
 def removed_letters(block: Block, letters: Letters) -> np.ndarray:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from arrivals_warehouse.llm.blocks import per_row, text_blocks
-from arrivals_warehouse.llm.repeats import Letters, Repeats, plain_bytes, remaining, removed_letters, repeated_spans, with_spans
+from arrivals_warehouse.llm.repeats import Letters, Repeats, plain_bytes, remaining, removed_letters, repeated_spans, versioned, with_spans
 
 _END, _SEPARATOR, _SHIFT, _PAD = 0, 1, 2, 0xFF
 
@@ -186,7 +186,8 @@ def remove_repeated_bytes(documents: DataFrame, window: int = 100, anchor: int =
     bytes by which passages are dealt to tasks; it changes the speed, not the result.
     """
     repeats = Repeats(plain_bytes, window, min(anchor, window), equal_windows)
-    spans = repeated_spans(documents, id_column, text, repeats)
+    texts = versioned(documents, id_column, text)
+    spans = repeated_spans(texts, repeats)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
@@ -209,4 +210,4 @@ def remove_repeated_bytes(documents: DataFrame, window: int = 100, anchor: int =
     schema = documents.select(id_column).schema
     for name in ("n_bytes", "n_removed", "n_spans"):
         schema = schema.add(name, "long")
-    return with_spans(documents, id_column, text, spans).mapInArrow(cut, schema.add("kept", "binary"))
+    return with_spans(texts, spans).mapInArrow(cut, schema.add("kept", "binary"))

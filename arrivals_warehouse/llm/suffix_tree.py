@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from arrivals_warehouse.llm.blocks import equal_groups, mix, per_row, text_blocks, window_hashes
-from arrivals_warehouse.llm.repeats import Letters, Repeats, remaining, removed_letters, repeated_spans, with_spans, word_letters
+from arrivals_warehouse.llm.repeats import Letters, Repeats, remaining, removed_letters, repeated_spans, versioned, with_spans, word_letters
 
 #: Words by which one level of the tree is deeper than the one above it.
 EDGE_WORDS = 5
@@ -49,7 +49,8 @@ def remove_repeated_passages(documents: DataFrame, window: int = 20, anchor: int
     changes the speed, not the result.
     """
     repeats = Repeats(word_letters, window, min(anchor, window), deep_nodes)
-    spans = repeated_spans(documents, id_column, text, repeats)
+    texts = versioned(documents, id_column, text)
+    spans = repeated_spans(texts, repeats)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
@@ -74,4 +75,4 @@ def remove_repeated_passages(documents: DataFrame, window: int = 20, anchor: int
             )
 
     schema = documents.select(id_column).schema.add("n_words", "long").add("n_removed", "long").add("kept_text", "string")
-    return with_spans(documents, id_column, text, spans).mapInArrow(cut, schema)
+    return with_spans(texts, spans).mapInArrow(cut, schema)

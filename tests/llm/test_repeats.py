@@ -1,5 +1,8 @@
 """Removal of repeated passages against a search with a set of all earlier windows."""
 
+import random
+from collections import Counter
+
 import numpy as np
 import pytest
 from texts import random_documents, table, words
@@ -46,6 +49,22 @@ def test_repeated_rows_are_one_document_and_empty_tables_give_none(spark):
     assert remove_repeated_bytes(table(spark, rows).where("false")).count() == 0
 
 
+def test_rows_without_an_id_and_versions_of_one_id_are_documents_of_their_own(spark):
+    pick = random.Random(9)
+    shared = [" ".join(pick.choice("abcdefgh") for _ in range(12)) for _ in range(6)]
+    rows = [(pick.choice([None, None, 1, 1, 2, 3]), " ".join(pick.sample(shared, 2)) + f" {k}") for k in range(60)]
+    rows += [(50 + k, f"own words of text number {k} stay where they are") for k in range(3)]
+    version = {r[1]: r[2] for r in spark.createDataFrame(rows, "doc_id long, text string").selectExpr("doc_id", "text", "xxhash64(text)").collect()}
+    repeated = Counter(number for number, _ in rows)
+    ordered = sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0, version[r[1]] if repeated[r[0]] > 1 else 0))
+    found = remove_repeated_passages(table(spark, rows), 5, 2).collect()
+    want = without_repeats([(place, text) for place, (_, text) in enumerate(ordered)], 5, words, " ".join)
+    assert sorted(map(str, (tuple(r) for r in found))) == sorted(str((ordered[k][0], n, gone, kept)) for k, (n, gone, _, kept) in want.items())
+    found = remove_repeated_bytes(table(spark, rows), 9, 4).collect()
+    want = without_repeats([(place, text) for place, (_, text) in enumerate(ordered)], 9, str.encode, bytes)
+    assert sorted(str((*r[:4], bytes(r[4]))) for r in found) == sorted(str((ordered[k][0], *v)) for k, v in want.items())
+
+
 def test_suffix_array_and_shared_prefixes():
     random = np.random.default_rng(1)
     for _ in range(60):

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import schemas
-from .plans import analyses, climate, codes, quality, records, star, warehouse
+from .plans import analyses, climate, codes, loads, quality, records, star, travellers, warehouse
 from .plans.model import Warehouse
 from .session import new_output_dir, shared_root
 from .sources import read_parquet, write_parquet, write_partitioned
@@ -185,6 +185,28 @@ def upsert_fact_month(
     return warehouse.upsert_fact_month(w, root, year, month)
 
 
+def load_warehouse_by_month(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Loads each monthly arrival file into the fact, traveller and time tables; returns what every load added."""
+    return loads.load_by_month(_w(spark, tables_dir), _out(spark, output_dir, "monthly-loads"))
+
+
+def publish_traveller_cube(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, mode: str = "errorifexists"
+) -> DataFrame:
+    """Distinct travellers over every combination of month, state, country, visa category and mode, as a table for readers."""
+    w = _w(spark, tables_dir)
+    cube = travellers.traveller_cube(w.immigrations, w.immigrants)
+    return _write_back(cube, f"{_out(spark, output_dir, 'warehouse')}/traveller_cube", travellers.CUBE, mode=mode)
+
+
+def visitors_present_by_day(
+    spark: SparkSession, tables_dir: str, first_day: str = "2016-01-01", last_day: str = "2016-12-31"
+) -> DataFrame:
+    """Visitors present in each state on each day, from arrival and departure dates."""
+    w = _w(spark, tables_dir)
+    return travellers.visitors_present_by_day(w.arrival_records, w.state_codes, first_day, last_day)
+
+
 def incremental_dim_time(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Builds the time dimension by appending each file month's new dates."""
     path = _out(spark, output_dir, "time-incremental")

@@ -232,8 +232,16 @@ def _published_root(spark: SparkSession, tables_dir: str, output_dir: str | None
 
 
 def audit_published_warehouse(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Checks the tables of a published warehouse and the links between them; the report stays beside them."""
-    return warehouse.audit_published(spark, _published_root(spark, tables_dir, output_dir))
+    """Checks the tables of a published warehouse and the links between them; the report stays beside them.
+
+    Without a warehouse in ``output_dir`` one is built first; the audit then reports the checks that its build failed.
+    """
+    root = _out(spark, output_dir, "warehouse")
+    try:
+        _published_root(spark, tables_dir, root)
+    except warehouse.CheckFailed:  # raised after all tables are published
+        pass
+    return warehouse.audit_published(spark, root)
 
 
 def build_from_files(

@@ -98,7 +98,8 @@ def weekday_arrival_profile(arrivals: DataFrame) -> DataFrame:
     ).where(F.col("weekday").isNotNull())
     counts = dated.groupBy("i94port", "weekday").agg(F.count_distinct("cicid").alias("travellers"))
     totals = dated.groupBy("i94port").agg(F.count_distinct("cicid").alias("port_travellers"))
-    return counts.join(totals, "i94port").select(
+    totals = totals.withColumnRenamed("i94port", "port")
+    return counts.join(totals, F.col("i94port").eqNullSafe(F.col("port"))).select(
         "i94port", F.col("weekday").cast("int").alias("weekday"), "travellers",
         F.try_divide(F.col("travellers").cast("double"), F.col("port_travellers").cast("double")).alias("share"),
     )
@@ -324,7 +325,9 @@ def port_month_over_month(arrivals: DataFrame, year: int = 2016) -> DataFrame:
     grid = yearly.select("i94port").distinct().select(
         "i94port", F.explode(F.sequence(F.lit(1), F.lit(12))).alias("month")
     )
-    filled = grid.join(counts, ["i94port", "month"], "left").withColumn(
+    counts = counts.withColumnsRenamed({"i94port": "port", "month": "counted"})
+    same = F.col("i94port").eqNullSafe(F.col("port")) & (F.col("month") == F.col("counted"))
+    filled = grid.join(counts, same, "left").withColumn(
         "travellers", F.coalesce(F.col("travellers"), F.lit(0)).cast("bigint")
     )
     previous = F.lag("travellers").over(Window.partitionBy("i94port").orderBy("month"))

@@ -228,9 +228,11 @@ FACT_LINKS = {
 def audit_published(spark: SparkSession, root: str) -> DataFrame:
     """Checks a published warehouse and its links without changing a table; keeps and returns the report.
 
+    The tables are opened as temporary views of their names. A failed check is a row of the report, not an error.
     To the five build checks it adds, for each link, the number of fact rows whose key no dimension row has.
     """
-    tables = {table: read_published(spark, root, table) for table in schemas.PUBLISHED}
+    publish_views(spark, root)
+    tables = {table: spark.table(table) for table in schemas.PUBLISHED}
     rows = check_published(spark, root, tables).collect()
     for column, (table, key) in FACT_LINKS.items():
         known = tables[table].select(F.col(key).alias(column)).distinct()

@@ -9,6 +9,7 @@ import pytest
 from arrivals_warehouse import schemas
 from arrivals_warehouse.plans import loads, travellers
 from arrivals_warehouse.plans.model import Warehouse
+from arrivals_warehouse.plans.records import port_month_over_month, weekday_arrival_profile
 
 EPOCH = dt.date(1960, 1, 1)
 
@@ -105,3 +106,12 @@ def test_a_load_that_stops_between_two_tables_shows_nothing(spark, warehouse, ou
     loads.load_month(warehouse, arrivals, out_dir, 2016, 2)
     two_months = warehouse.immigrations.where("year = 2016 and month in (1, 2)")
     assert rows_of(loads.read_loaded(spark, out_dir, "immigrations")) == rows_of(two_months)
+
+
+def test_records_without_a_port_have_profiles_of_their_own(spark):
+    friday = day_number(dt.date(2016, 4, 1))
+    rows = [{"cicid": float(k), "i94yr": 2016.0, "i94mon": 4.0, "i94port": port, "arrdate": friday + k % 2} for k, port in enumerate([None, None, None, "NYC"])]
+    arrivals = records(spark, rows)
+    assert {tuple(r) for r in weekday_arrival_profile(arrivals).collect()} == {(None, 6, 2, 2 / 3), (None, 7, 1, 1 / 3), ("NYC", 7, 1, 1.0)}
+    found = {(r["i94port"], r["month"]): (r["travellers"], r["change"]) for r in port_month_over_month(arrivals).collect()}
+    assert len(found) == 24 and found[None, 4] == (3, None) and found[None, 5] == (0, -1.0) and found["NYC", 4] == (1, None)

@@ -1,17 +1,17 @@
 """Secret scans that weigh each find by who else has it.
 
 Patterns alone cannot tell a live credential from the sample key of a manual. Copies
-can: a sample stands in the repositories of many owners, a live key with one.
-Each find is hashed, and the distinct repositories and owners of each hash are counted over the
-whole corpus. Strings that only look random are reported if they belong to few owners; strings in a known
-credential format are always reported, with the counts beside them.
+can: a sample stands in the repositories of many owners, or in a great many of one, a live key in few of a single owner.
+The value of each find is hashed without the name and quotes around it, and the distinct repositories and owners of each
+hash are counted over the whole corpus. Together they decide whether a find looks live. Strings that only look random are
+reported if they do; strings in a known credential format are always reported, with the verdict beside them.
 
 All of it is column expressions and joins. Positions are code points, ends exclusive.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from arrivals_warehouse.llm.storage import stored
@@ -25,60 +25,67 @@ KINDS = (*FORMATS, "opaque")
 
 
 def finds(text: Column, kind: str, pattern: str) -> Column:
-    """All leftmost matches of a pattern as structs of start, kind number, end and value.
+    """All leftmost matches of a pattern, as structs of the sizes of the gap before and of the match, and a hash of its value.
 
-    The texts between matches give the positions that Spark's match functions leave out.
+    The texts between matches give the positions that Spark's match functions leave out: they are sums of these sizes.
     """
-    matches, between = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
-    pairs = F.arrays_zip(matches.alias("value"), F.slice(between, F.lit(1), F.size(matches)).alias("gap"))
-    none = F.array().cast("array<struct<start:int,kind:int,end:int,value:string>>")
+    pairs = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"))
 
-    def add(state: Column, pair: Column) -> Column:
-        start = state["at"] + F.char_length(pair["gap"])
-        end = start + F.char_length(pair["value"])
-        found = F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("kind"), end.alias("end"), pair["value"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(state["found"], F.array(found)).alias("found"))
+    def measured(pair: Column) -> Column:
+        gap, match = pair["gap"], pair["match"]
+        value = F.regexp_extract(match, pattern, 1) if kind == "assign" else match
+        return F.struct(
+            F.char_length(gap).alias("gap"), F.octet_length(gap).alias("gap_bytes"),
+            F.char_length(match).alias("size"), F.octet_length(match).alias("size_bytes"),
+            F.when((F.lit(kind) != "assign") | (F.char_length(value) >= 6), F.sha2(value, 256)).alias("hash"),
+        )
 
-    listed = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), none.alias("found")), add)["found"]
-    return F.when(F.size(matches) > 0, listed).otherwise(none)
+    return F.struct(F.lit(KINDS.index(kind)).alias("kind"), F.transform(F.filter(pairs, lambda pair: pair["match"].isNotNull()), measured).alias("finds"))
 
 
-def candidates(text: Column) -> Column:
-    """Finds of all kinds; an assignment needs a value of six characters or more."""
-    kinds = [finds(text, kind, pattern) for kind, pattern in {**FORMATS, "opaque": OPAQUE}.items()]
-    kinds[0] = F.filter(kinds[0], lambda x: F.char_length(F.regexp_extract(x["value"], ASSIGNMENT, 1)) >= 6)
-    return F.concat(*kinds)
-
-
-def secret_spans(documents: DataFrame, repository: str = "doc_id", owner: str = "source", text: str = "text", most_owners: int = 1) -> DataFrame:
+def secret_spans(
+    documents: DataFrame, repository: str = "doc_id", owner: str = "source", text: str = "text", most_owners: int = 1, most_repositories: int = 20
+) -> DataFrame:
     """One row per document with its spans, an array by start and kind.
 
-    A span has start, kind, end, repositories and owners, the numbers of those that hold the same string.
-    Opaque strings of more than most_owners owners are left out, as are those inside a span of a known
-    format. repository names the column that identifies a document. Null texts are empty; a null owner
-    counts as one owner.
+    A span has start, kind, end, its place in bytes, repositories and owners, the numbers of those that hold the same
+    value, and live: whether these are at most most_repositories and most_owners. Opaque strings that aren't live are left
+    out, as are those that overlap a span of a known format. An assignment needs a value of six characters or more.
+    repository names the column that identifies a document; rows that repeat it are scanned one by one. Null texts are
+    empty; a null owner counts as one owner, and a null repository as one repository.
     """
+    content = F.coalesce(F.col(text), F.lit(""))
+    scans = F.array(*(finds(content, kind, pattern) for kind, pattern in {**FORMATS, "opaque": OPAQUE}.items()))
     scanned = stored(
-        documents.select(F.col(repository).alias("repository"), F.coalesce(F.col(owner).cast("string"), F.lit("")).alias("owner"), candidates(F.coalesce(text, F.lit(""))).alias("found")),
+        documents.select(
+            F.monotonically_increasing_id().alias("row"), F.col(repository).alias("repository"),
+            F.coalesce(F.col(owner).cast("string"), F.lit("")).alias("owner"), F.filter(scans, lambda x: F.size(x["finds"]) > 0).alias("scans"),
+        ),
         "secret-candidates",
     )
-    single = scanned.where(F.size("found") > 0).select("repository", "owner", F.explode("found").alias("find")).select(
-        "repository", "owner", "find.start", "find.kind", "find.end", F.sha2("find.value", 256).alias("hash")
-    )
-    held = single.select("hash", "repository", "owner").distinct()
+    each = scanned.select("row", "repository", "owner", F.inline("scans")).select("row", "repository", "owner", "kind", F.posexplode("finds").alias("place", "find"))
+    along = Window.partitionBy("row", "kind").orderBy("place")
+    end, byte_end = (F.sum(F.col(f"find.gap{unit}") + F.col(f"find.size{unit}")).over(along).cast("int") for unit in ("", "_bytes"))
+    single = each.select("row", "repository", "owner", "kind", "find", end.alias("end"), byte_end.alias("byte_end")).where("find.hash is not null")
+
+    held = single.select("find.hash", "repository", "owner").distinct()
     counts = held.groupBy("hash").agg(F.count_distinct(F.struct("repository")).alias("repositories"), F.count_distinct("owner").alias("owners"))
-    spans = (
-        single.join(counts, "hash")
-        .where((F.col("kind") < len(FORMATS)) | (F.col("owners") <= most_owners))
-        .groupBy("repository")
-        .agg(F.array_sort(F.collect_set(F.struct("start", "kind", "end", "repositories", "owners"))).alias("spans"))
-    )
-    known = F.filter("spans", lambda s: s["kind"] < len(FORMATS))
-    kept = F.filter("spans", lambda s: (s["kind"] < len(FORMATS)) | ~F.exists(known, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])))
-    spans = spans.select("repository", kept.alias("spans"))
-    none = F.array().cast("array<struct<start:int,kind:int,end:int,repositories:bigint,owners:bigint>>")
-    joined = scanned.select("repository").join(spans.withColumnRenamed("repository", "of"), F.col("repository").eqNullSafe(F.col("of")), "left")
-    return joined.select(F.col("repository").alias(repository), F.coalesce("spans", none).alias("spans"))
+    live = (F.col("owners") <= most_owners) & (F.col("repositories") <= most_repositories)
+    known = F.col("kind") < len(FORMATS)
+    placed = single.select(
+        "row", "kind", "end", "byte_end", (F.col("end") - F.col("find.size")).alias("start"), (F.col("byte_end") - F.col("find.size_bytes")).alias("byte_start"), "find.hash"
+    ).join(counts, "hash").withColumn("live", live).where(known | F.col("live"))
+
+    # Whether a known format overlaps shows in the farthest end among earlier spans and the nearest start among later ones.
+    earlier = Window.partitionBy("row").orderBy("start", "kind").rowsBetween(Window.unboundedPreceding, -1)
+    later = Window.partitionBy("row").orderBy(F.desc("start"), F.desc("kind")).rowsBetween(Window.unboundedPreceding, -1)
+    apart = (F.coalesce("known_end", F.lit(0)) <= F.col("start")) & F.coalesce(F.col("known_start") >= F.col("end"), F.lit(True))
+    marked = placed.withColumn("known_start", F.min(F.when(known, F.col("start"))).over(later)).withColumn("known_end", F.max(F.when(known, F.col("end"))).over(earlier))
+    reported = marked.where(known | apart).withColumn("masked", F.coalesce(F.max(F.when(F.col("live"), F.col("byte_end"))).over(earlier), F.lit(0)))
+    fields = ["start", "kind", "end", "byte_start", "byte_end", "masked", "repositories", "owners", "live"]
+    spans = reported.groupBy(F.col("row").alias("of")).agg(F.array_sort(F.collect_list(F.struct(*fields))).alias("spans"))
+    joined = scanned.select("row", "repository").join(spans, F.col("row") == F.col("of"), "left")
+    return joined.select(F.col("repository").alias(repository), F.coalesce("spans", F.array().cast(spans.schema["spans"].dataType)).alias("spans"))
 
 
 def spans_text(spans: Column) -> Column:
@@ -88,12 +95,16 @@ def spans_text(spans: Column) -> Column:
 
 
 def without_secrets(text: Column, spans: Column, mark: str = "[secret]") -> Column:
-    """The text with every span, or run of overlapping spans, replaced by the mark."""
+    """The text with every span that looks live, or run of overlapping ones, replaced by the mark.
+
+    Pieces are cut from the text's bytes, where a place is found without counting characters from the start.
+    """
+    live = F.filter(spans, lambda s: s["live"])
 
-    def add(state: Column, span: Column) -> Column:
-        gap = F.substring(text, state["at"] + 1, span["start"] - state["at"])
-        new = span["start"] >= state["at"]
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.when(new, F.concat(state["out"], gap, F.lit(mark))).otherwise(state["out"]).alias("out"))
+    def masked(content: Column) -> Column:
+        heads = F.filter(live, lambda s: s["byte_start"] >= s["masked"])
+        pieces = F.transform(heads, lambda s: F.decode(F.substring(content, s["masked"] + 1, s["byte_start"] - s["masked"]), "UTF-8"))
+        rest = F.array_max(F.transform(live, lambda s: s["byte_end"]))
+        return F.concat(F.array_join(pieces, mark), F.lit(mark), F.decode(F.substring(content, rest + 1, F.octet_length(content)), "UTF-8"))
 
-    done = F.aggregate(spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), add)
-    return F.when(F.size(spans) > 0, F.concat(done["out"], F.substring(text, done["at"] + 1, F.char_length(text)))).otherwise(text)
+    return F.when(F.size(live) > 0, F.transform(F.array(text.cast("binary")), masked)[0]).otherwise(text)

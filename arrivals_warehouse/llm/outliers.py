@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
@@ -109,17 +109,21 @@ def first_guesses(rows: DataFrame, keys: list[str], noise: tuple[float, ...]) ->
 def tightest_halves(rows: DataFrame, keys: list[str], noise: tuple[float, ...], prior: Row | None = None, half: float = 0.5, most_steps: int = 8) -> DataFrame:
     """The estimate of each group from the half of its rows that has the smallest determinant.
 
-    From each start, the rows nearest to the current centre give the next estimate, until no determinant falls any
-    more. The start that ends with the smallest one wins.
+    From each start, the rows nearest to the current centre give the next estimate. After two steps only the
+    two best starts of each group go on, until no determinant falls any more. The smallest one wins.
     """
     d, each = len(noise), [*keys, "start"]
     current = stored(first_guesses(rows, keys, noise), "outlier-starts")
-    for _ in range(most_steps):
-        near = rows.join(current.select(*each, "centre", "precision"), keys).withColumn("distance", distance(d))
+    for step in range(most_steps):
+        if step == 2:
+            rank = F.row_number().over(Window.partitionBy(*keys).orderBy("volume", "start"))
+            current = current.withColumn("rank", rank).where("rank <= 2")
+        begun = current.select(*each, "centre", "precision", F.col("volume").alias("last"))
+        near = rows.join(begun, keys).withColumn("distance", distance(d))
         bounds = stored(near.groupBy(*each).agg(F.percentile_approx("distance", half).alias("bound")), "outlier-bounds")
         core = near.join(bounds, each).where("distance <= bound")
-        before, current = current, stored(estimates(summed(core, each, d), each, noise, prior), "outlier-estimates")
-        if current.join(before.select(*each, F.col("volume").alias("last")), each).where("volume < last - 0.001").isEmpty():
+        current = stored(estimates(summed(core, [*each, "last"], d), [*each, "last"], noise, prior), "outlier-estimates")
+        if step > 1 and current.where("volume < last - 0.001").isEmpty():
             break
     best = F.min_by(F.struct("centre", "spread", "precision"), F.struct("volume", "start")).alias("best")
     return stored(current.groupBy(*keys).agg(best).select(*keys, "best.*"), "outlier-estimates")

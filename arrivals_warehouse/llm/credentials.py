@@ -25,7 +25,7 @@ KINDS = (*FORMATS, "opaque")
 
 
 def finds(text: Column, kind: str, pattern: str) -> Column:
-    """All leftmost matches of a pattern, as structs of the sizes of the gap before and of the match, and a hash of its value.
+    """All leftmost matches of a pattern, as structs of the sizes of the gap before and of the match, and a hash of its value; null without any.
 
     The texts between matches give the positions that Spark's match functions leave out: they are sums of these sizes.
     """
@@ -40,7 +40,8 @@ def finds(text: Column, kind: str, pattern: str) -> Column:
             F.when((F.lit(kind) != "assign") | (F.char_length(value) >= 6), F.sha2(value, 256)).alias("hash"),
         )
 
-    return F.struct(F.lit(KINDS.index(kind)).alias("kind"), F.transform(F.filter(pairs, lambda pair: pair["match"].isNotNull()), measured).alias("finds"))
+    found = F.struct(F.lit(KINDS.index(kind)).alias("kind"), F.transform(F.filter(pairs, lambda pair: pair["match"].isNotNull()), measured).alias("finds"))
+    return F.when(text.rlike(pattern), found)
 
 
 def secret_spans(
@@ -59,7 +60,7 @@ def secret_spans(
     scanned = stored(
         documents.select(
             F.monotonically_increasing_id().alias("row"), F.col(repository).alias("repository"),
-            F.coalesce(F.col(owner).cast("string"), F.lit("")).alias("owner"), F.filter(scans, lambda x: F.size(x["finds"]) > 0).alias("scans"),
+            F.coalesce(F.col(owner).cast("string"), F.lit("")).alias("owner"), F.array_compact(scans).alias("scans"),
         ),
         "secret-candidates",
     )

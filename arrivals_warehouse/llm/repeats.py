@@ -190,7 +190,7 @@ def in_order(batch: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def search_pieces(group: pa.Table, repeats: Repeats) -> pa.Table:
-    """The repeated letters of a group's documents, as spans of letters."""
+    """The repeated letters of a group's documents, as spans of letters: the start in the upper half of a number, the end in the lower."""
     pieces = pa.concat_tables(pa.ipc.open_stream(x.as_buffer()).read_all() for x in group.column("pieces").combine_chunks())
     keys, docs, versions, starts, windows = (pieces.column(c).to_numpy() for c in ("key", "doc", "version", "start", "windows"))
     texts = pieces.column("text").combine_chunks()
@@ -207,7 +207,7 @@ def search_pieces(group: pa.Table, repeats: Repeats) -> pa.Table:
             own = own[np.lexsort((starts[own], versions[own], docs[own]))]
             found.append(search_portion(texts.take(pa.array(own)), docs[own], versions[own], starts[own], windows[own], repeats))
     doc, version, start, end = (np.concatenate(x) for x in zip(*found))
-    return pa.table({"doc": doc.astype(np.int64), "version": version.astype(np.int64), "start": start.astype(np.int32), "end": end.astype(np.int32)})
+    return pa.table({"doc": doc.astype(np.int64), "version": version.astype(np.int64), "span": start.astype(np.int64) << 32 | end.astype(np.int64)})
 
 
 def search_portion(
@@ -245,15 +245,15 @@ def versioned(documents: DataFrame, id_column: str, text: str) -> DataFrame:
 
 
 def repeated_spans(texts: DataFrame, repeats: Repeats) -> DataFrame:
-    """Spans (doc, version, start, end) of letters to remove; spans of one document may overlap."""
+    """Spans (doc, version, span) of letters to remove; spans of one document may overlap."""
     groups = 2 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pieces = texts.select("doc", "version", "text").mapInArrow(lambda batches: send_pieces(batches, repeats, groups), "group int, pieces binary")
-    return pieces.groupBy("group").applyInArrow(lambda group: search_pieces(group, repeats), "doc long, version long, start int, end int")
+    return pieces.groupBy("group").applyInArrow(lambda group: search_pieces(group, repeats), "doc long, version long, span long")
 
 
 def with_spans(texts: DataFrame, found: DataFrame) -> DataFrame:
     """Each document's id and text with the spans found in it."""
-    by_doc = found.groupBy("doc", "version").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    by_doc = found.groupBy("doc", "version").agg(F.collect_list("span").alias("spans"))
     return texts.join(by_doc, ["doc", "version"], "left").select("id", "text", "spans")
 
 
@@ -261,9 +261,9 @@ def removed_letters(block: Block, letters: Letters) -> np.ndarray:
     """Which letters the spans column of a block covers."""
     lists = block.rows.column("spans")
     sizes = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
-    flat = lists.flatten()
+    flat = lists.flatten().to_numpy()
     base = np.repeat(letters.first[:-1], sizes)
-    starts, ends = base + flat.field("start").to_numpy(), base + flat.field("end").to_numpy()
+    starts, ends = base + (flat >> 32), base + (flat & 0xFFFFFFFF)
     n = len(letters.values)
     return np.cumsum(np.bincount(starts, minlength=n + 1) - np.bincount(ends, minlength=n + 1))[:n] > 0
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import schemas
-from .plans import analyses, climate, codes, loads, quality, records, star, travellers, warehouse
+from .plans import analyses, climate, codes, history, loads, quality, records, star, travellers, warehouse
 from .plans.model import Warehouse
 from .session import new_output_dir, shared_root
 from .sources import read_parquet, write_parquet, write_partitioned
@@ -207,6 +207,33 @@ def visitors_present_by_day(
     return travellers.visitors_present_by_day(w.arrival_records, w.state_codes, first_day, last_day)
 
 
+def traveller_history(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, mode: str = "errorifexists"
+) -> DataFrame:
+    """Every filed version of each traveller record with its period of validity, as a table."""
+    versions = history.traveller_history(_w(spark, tables_dir).arrival_records)
+    return _write_back(versions, f"{_out(spark, output_dir, 'warehouse')}/traveller_history", history.HISTORY, mode=mode)
+
+
+def facts_as_known(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each fact row with the traveller version valid at the end of its month."""
+    w = _w(spark, tables_dir)
+    return history.facts_as_known(w.immigrations, history.traveller_history(w.arrival_records))
+
+
+def returning_travellers_by_port(visits: DataFrame, output_dir: str | None = None) -> DataFrame:
+    """Travellers who came to a port in both of two months, for all pairs of months, from one stored sketch per port and month."""
+    path = f"{_out(visits.sparkSession, output_dir, 'returning')}/monthly_sketches"
+    sketches = _write_back(travellers.monthly_sketches(visits), path, travellers.MONTHLY_SKETCHES)
+    return travellers.returning_travellers(sketches)
+
+
+def traveller_profile_patterns(spark: SparkSession, tables_dir: str, one_in: int = 100) -> DataFrame:
+    """Combinations of traits that many travellers share, with how unexpected each is."""
+    shared_root(spark)
+    return travellers.profile_patterns(_w(spark, tables_dir).arrival_records, one_in)
+
+
 def incremental_dim_time(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Builds the time dimension by appending each file month's new dates."""
     path = _out(spark, output_dir, "time-incremental")
@@ -524,6 +551,11 @@ def temperature_trend_per_city(spark: SparkSession, tables_dir: str) -> DataFram
     return climate.temperature_trend_per_city(_w(spark, tables_dir).temperature)
 
 
+def temperature_break_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods between shifts of each port city's yearly temperature level."""
+    return climate.temperature_break_points(_w(spark, tables_dir).temperature)
+
+
 def station_coordinates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each temperature station's coordinate text as signed decimal degrees."""
     return climate.station_coordinates(_w(spark, tables_dir).city_temperatures)

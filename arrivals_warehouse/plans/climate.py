@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,6 +57,53 @@ def temperature_trend_per_city(temperature: DataFrame, min_years: int = MIN_TREN
     )
 
 
+def best_periods(values: np.ndarray, least: int = 10) -> list[int]:
+    """Where the periods of a series begin, for the cut with the least cost among all possible ones.
+
+    A period has at least the given number of values. It costs the squared differences from its mean plus
+    2 ln(n) times the variance of the noise, which is taken from successive values. Equal costs go to fewer periods, then to earlier breaks.
+    """
+    n = len(values)
+    if n < 2 * least:
+        return [0]
+    values = values - values.mean()
+    penalty = 2 * math.log(n) * float((np.diff(values) ** 2).sum()) / (2 * (n - 1))
+    sums, squares = (np.concatenate([[0.0], np.cumsum(x)]) for x in (values, values**2))
+    # Costs that differ by less than the rounding of the sums are equal.
+    step = max(float(squares[-1]), 1e-12) * 1e-10
+    best: dict[int, tuple[float, list[int]]] = {0: (0.0, [])}
+    for end in range(least, n + 1):
+        choices = []
+        for start in (s for s in best if s <= end - least):
+            spread = squares[end] - squares[start] - (sums[end] - sums[start]) ** 2 / (end - start)
+            choices.append((best[start][0] + max(spread, 0.0) + penalty, [*best[start][1], start]))
+        lowest = min(cost for cost, _ in choices)
+        best[end] = min((c for c in choices if c[0] <= lowest + step), key=lambda c: (len(c[1]), c[1]))
+    return best[n][1]
+
+
+def temperature_break_points(temperature: DataFrame, least: int = 10) -> DataFrame:
+    """The periods between which the yearly temperature level of a port city shifted.
+
+    Each city's complete years are cut at the best places by dynamic programming. A group holds one row
+    for each year, so its size doesn't grow with the number of readings.
+    """
+
+    def periods(city: pd.DataFrame) -> pd.DataFrame:
+        city = city.sort_values("year")
+        starts = best_periods(city["annual_mean"].to_numpy(), least)
+        parts = [city.iloc[a:b] for a, b in zip(starts, [*starts[1:], len(city)])]
+        means = [float(p["annual_mean"].mean()) for p in parts]
+        return pd.DataFrame({
+            "city_code": city["city_code"].iloc[0], "period": range(1, len(parts) + 1),
+            "first_year": [p["year"].iloc[0] for p in parts], "last_year": [p["year"].iloc[-1] for p in parts],
+            "years": [len(p) for p in parts], "mean_temp": means, "change": [None, *np.diff(means)],
+        })
+
+    columns = "city_code string, period int, first_year int, last_year int, years bigint, mean_temp double, change double"
+    return complete_annual_means(temperature).groupBy("city_code").applyInPandas(periods, columns)
+
+
 def station_coordinates(temperatures: DataFrame) -> DataFrame:
     """Each distinct station text with its reading count and signed decimal degrees."""
     return temperatures.groupBy("city", "country", "latitude", "longitude").agg(

@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import schemas
-from ..functions import sas_date, sas_date_keep_zero
+from ..functions import sas_date, sas_date_keep_zero, whole
 from ..operators import bounded_broadcast
 from .records import DEDUPE_ARRIVAL_RECORDS_SQL, UNLISTED_STATE, dedupe_arrival_records
 from .star import SAS_DATE_SQL, warehouse_sql
 
 CUBE = schemas._schema("year int, month int, state_code string, country string, visa_category string, mode string, travellers bigint")
+MONTHLY_SKETCHES = schemas._schema("port string, month date, sketch binary")
+
+#: Traits of a record that can form a pattern: codes, which are stored as doubles, and texts.
+CODE_TRAITS = ["i94cit", "i94res", "i94mode", "i94visa"]
+TEXT_TRAITS = ["i94port", "i94addr", "gender", "visatype", "occup", "visapost", "airline"]
 
 
 def visitors_present_by_day(arrivals: DataFrame, state_codes: DataFrame, first_day: str = "2016-01-01", last_day: str = "2016-12-31") -> DataFrame:
@@ -62,6 +68,50 @@ def traveller_cube(fact: DataFrame, immigrants: DataFrame) -> DataFrame:
     return counted.select("file_month.year", "file_month.month", *dimensions[1:], "travellers")
 
 
+def monthly_sketches(visits: DataFrame, log_entries: int = 14) -> DataFrame:
+    """One theta sketch of the travellers (a traveller, port and month for each visit) for each port and month.
+
+    A sketch keeps the 2^log_entries smallest hashes, which puts the standard error of a union at 1 / sqrt(2^log_entries),
+    0.8 per cent by default, whatever the number of visits. New months are added without reading earlier ones again.
+    """
+    return visits.groupBy("port", "month").agg(F.theta_sketch_agg("traveller", log_entries).alias("sketch"))
+
+
+def returning_travellers(sketches: DataFrame, log_entries: int = 14) -> DataFrame:
+    """For each port and two of its months, the estimated travellers of either month and of both, from sketches alone."""
+    first = sketches.select("port", F.col("month").alias("first_month"), F.col("sketch").alias("a"))
+    second = sketches.select(F.col("port").alias("other"), F.col("month").alias("second_month"), F.col("sketch").alias("b"))
+    pairs = first.join(second, F.col("port").eqNullSafe(F.col("other")) & (F.col("first_month") < F.col("second_month")))
+    either, both = F.theta_union("a", "b", log_entries), F.theta_intersection("a", "b")
+    return pairs.select(
+        F.col("port").alias("i94port"), "first_month", "second_month",
+        F.theta_sketch_estimate(either).cast("double").alias("travellers"), F.theta_sketch_estimate(both).cast("double").alias("returning"),
+    )
+
+
+def profile_patterns(arrivals: DataFrame, one_in: int = 100) -> DataFrame:
+    """Sets of two or more traits that at least one in so many current records have together, and their lift.
+
+    Found by distributed pattern growth. A record has 2^11 sets of traits at most, so there are never more than
+    2^11 * one_in patterns, however many records there are. Lift is the share of a set divided by what it would be if its traits were independent.
+    """
+    items = [F.concat(F.lit(f"{c}="), whole(c, "bigint").cast("string")) for c in CODE_TRAITS]
+    items += [F.concat(F.lit(f"{c}="), F.col(c)) for c in TEXT_TRAITS]
+    baskets = dedupe_arrival_records(arrivals).select(F.array_compact(F.array(*items)).alias("items")).checkpoint()
+    total = baskets.count()
+    # Half a record below the least whole number that is enough, so that rounding can't move the limit.
+    support = max(-(-total // one_in) - 0.5, 0.0) / max(total, 1)
+    found = FPGrowth(itemsCol="items", minSupport=support).fit(baskets).freqItemsets.select(F.array_sort("items").alias("items"), "freq").checkpoint()
+    # Each trait has at most one_in frequent values.
+    single = bounded_broadcast(found.where(F.size("items") == 1).select(F.col("items")[0].alias("item"), (F.col("freq") / total).alias("single")))
+    sets = found.where(F.size("items") > 1).select("items", "freq", F.explode("items").alias("item")).join(single, "item")
+    share = F.col("freq") / total
+    return sets.groupBy("items", "freq").agg(F.product("single").alias("expected")).select(
+        F.array_join("items", " & ").alias("items"), F.size("items").alias("size"), F.col("freq").alias("travellers"),
+        share.alias("share"), (share / F.col("expected")).alias("lift"),
+    )
+
+
 # --- the same in DuckDB SQL over views named after the input tables ---
 
 VISITORS_PRESENT_BY_DAY_SQL = warehouse_sql(f"""

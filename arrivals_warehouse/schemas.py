@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 
 _TYPES = {
+    "binary": T.BinaryType(),
     "string": T.StringType(),
     "double": T.DoubleType(),
     "int": T.IntegerType(),

@@ -228,6 +228,14 @@ def returning_travellers_by_port(visits: DataFrame, output_dir: str | None = Non
     return travellers.returning_travellers(sketches)
 
 
+def link_travellers(arrivals: DataFrame, copies: DataFrame) -> DataFrame:
+    """For arrivals recorded again under another copy_id, the current record that each repeats."""
+    from .plans import linkage
+
+    shared_root(arrivals.sparkSession)
+    return linkage.link_records(records.dedupe_arrival_records(arrivals), copies)
+
+
 def traveller_profile_patterns(spark: SparkSession, tables_dir: str, one_in: int = 100) -> DataFrame:
     """Combinations of traits that many travellers share, with how unexpected each is."""
     shared_root(spark)

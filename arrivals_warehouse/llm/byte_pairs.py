@@ -62,8 +62,10 @@ def pieces(text: str, chunk: int = CHUNK, overlap: int = OVERLAP, pattern: str =
         elif reach == len(text):
             break
         else:
-            reach = min(reach + chunk, len(text))
-            known = boundaries(text, begin, reach, compiled)
+            # Read on from the last sure boundary, each time twice as far, so a long run is read about twice in all.
+            last = known.pop() if known else begin
+            reach = min(reach + max(chunk, reach - last), len(text))
+            known += boundaries(text, last, reach, compiled) or [last]
             start = max(start, reach - overlap) if reach < len(text) else start
     yield text[begin:]
 

@@ -12,6 +12,7 @@ a shard that a query looks at is therefore a parameter, to be set by measured re
 
 from __future__ import annotations
 
+import pickle
 from dataclasses import dataclass
 
 import numpy as np
@@ -87,30 +88,35 @@ def leaf_priorities(forest: Forest, queries: np.ndarray) -> np.ndarray:
     return out
 
 
-def search(ids: np.ndarray, rows: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int, share: float) -> tuple[np.ndarray, ...]:
-    """The k best candidates of each query: query id, id and score. rows are in ascending order of ids."""
-    _, first, group = np.unique(rows, axis=0, return_index=True, return_inverse=True)
-    forest = grow(rows[first])
+def search(forest: Forest, ids: np.ndarray, rows: np.ndarray, first: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int, share: float) -> tuple[np.ndarray, ...]:
+    """The k best candidates of each query: query id, id and score.
+
+    The leaves hold numbers of distinct rows; copies of distinct row d are ids[first[d]:first[d + 1]], ascending. Only rows of opened leaves are scored.
+    """
     sizes = np.array([len(x) for x in forest.leaves])
     found = []
     for at in range(0, len(queries), STEP):
         part = queries[at : at + STEP]
         order = np.argsort(leaf_priorities(forest, part), axis=1, kind="stable")
         # Leaves of several trees share rows, so they are opened until their rows reach the share counted once.
-        expected = 1 - np.cumprod(1 - sizes[order] / len(first), axis=1)
-        enough = min(max(share, LEAST_ROWS / len(first)), expected[:, -1].min())
+        expected = 1 - np.cumprod(1 - sizes[order] / len(rows), axis=1)
+        enough = min(max(share, LEAST_ROWS / len(rows)), expected[:, -1].min())
         opened = np.argmax(expected >= enough, axis=1) + 1
-        scores = part @ rows.T
-        for q, (number, leaves) in enumerate(zip(query_ids[at : at + STEP], order)):
-            seen = np.zeros(len(first), bool)
-            seen[np.concatenate([forest.leaves[leaf] for leaf in leaves[: opened[q]]])] = True
-            candidate = np.flatnonzero(seen[group] & (ids != number))
-            if len(candidate) > k:
-                own = scores[q, candidate]
-                candidate = candidate[own >= np.partition(own, len(own) - k)[len(own) - k] - 1e-9]
-            exact = (rows[candidate] * part[q]).sum(axis=1)
-            best = np.lexsort((ids[candidate], -exact))[:k]
-            found.append((np.full(len(best), number), ids[candidate[best]], exact[best]))
+        for number, query, leaves, count in zip(query_ids[at : at + STEP], part, order, opened):
+            seen = np.zeros(len(rows), bool)
+            seen[np.concatenate([forest.leaves[leaf] for leaf in leaves[:count]])] = True
+            near = np.flatnonzero(seen)
+            scores = rows[near] @ query
+            if len(near) > k + 1:
+                # One more than k, as the query itself may be among them.
+                near = near[scores >= np.partition(scores, len(near) - k - 1)[len(near) - k - 1] - 1e-9]
+            copies = first[near + 1] - first[near]
+            exact = np.repeat((rows[near] * query).sum(axis=1), copies)
+            candidate = np.concatenate([ids[first[d] : first[d + 1]] for d in near])
+            other = candidate != number
+            candidate, exact = candidate[other], exact[other]
+            best = np.lexsort((candidate, -exact))[:k]
+            found.append((np.full(len(best), number), candidate[best], exact[best]))
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
@@ -119,7 +125,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, shar
 
     Returns query_id, rank from 1, the id and score, a double. Ties go to the smaller id. share is
     the part of the distinct rows that a query looks at. Rows without an id, and vectors that are null, empty, zero, or hold a null
-    or non-finite number, take no part. All others need one length. Of equal vectors only
+    or non-finite number, take no part. Vectors are compared with those of their own length only. Of equal vectors only
     the k + 1 with the smallest ids can be neighbours, so no more are searched.
     """
 
@@ -133,19 +139,31 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, shar
     asked = usable(queries).dropDuplicates(["id"])
     shards, blocks = (max(1, -(-table.count() // size)) for table, size in ((vectors, SHARD_ROWS), (queries, QUERY_ROWS)))
 
-    def dealt(table: DataFrame, own: str, count: int, other: str, others: int) -> DataFrame:
-        numbers = F.explode(F.sequence(F.lit(0), F.lit(others - 1)))
-        return table.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(count)).cast("int")).withColumn(other, numbers)
+    def dealt(table: DataFrame, name: str, count: int) -> DataFrame:
+        return table.withColumns({name: F.pmod(F.xxhash64("id"), F.lit(count)).cast("int"), "width": F.size("v")})
+
+    def matrix(table: pa.Table) -> np.ndarray:
+        return table.column("v").combine_chunks().flatten().to_numpy().reshape(table.num_rows, -1)
+
+    def index(members: pa.Table) -> pa.Table:
+        members = members.sort_by("id")
+        distinct, group = np.unique(matrix(members), axis=0, return_inverse=True)
+        ids = members["id"].to_numpy()[np.argsort(group, kind="stable")]
+        first = np.concatenate([[0], np.cumsum(np.bincount(group))])
+        content = pickle.dumps((grow(distinct), ids, distinct, first), protocol=5)
+        return pa.table({"width": members["width"][:1], "shard": members["shard"][:1], "content": pa.array([content], pa.binary())})
 
-    def answer(members: pa.Table, questions: pa.Table) -> pa.Table:
-        members, questions = members.sort_by("id"), questions.combine_chunks()
-        if not members.num_rows or not questions.num_rows:
+    def answer(shard: pa.Table, questions: pa.Table) -> pa.Table:
+        if not shard.num_rows or not questions.num_rows:
             return pa.table({"query_id": pa.array([], pa.int64()), "id": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
-        a, b = (t.column("v").combine_chunks().flatten().to_numpy().reshape(t.num_rows, -1) for t in (members, questions))
-        query, near, score = search(members["id"].to_numpy(), a, questions["id"].to_numpy(), b, k, share)
+        query, near, score = search(*pickle.loads(shard["content"][0].as_py()), questions["id"].to_numpy(), matrix(questions), k, share)
         return pa.table({"query_id": query, "id": near, "score": score})
 
-    index = dealt(rows, "shard", shards, "block", blocks).groupBy("shard", "block")
-    found = index.cogroup(dealt(asked, "block", blocks, "shard", shards).groupBy("shard", "block")).applyInArrow(answer, "query_id long, id long, score double")
+    # Each forest is grown once and kept in the checkpoint folder, however many blocks of queries it answers.
+    forests = dealt(rows, "shard", shards).groupBy("width", "shard").applyInArrow(index, "width int, shard int, content binary").checkpoint()
+    asked_of = dealt(asked, "block", blocks).withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+    keys = ["width", "shard", "block"]
+    forests = forests.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    found = forests.groupBy(*keys).cogroup(asked_of.groupBy(*keys)).applyInArrow(answer, "query_id long, id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", F.col("id").alias(id_column), "score")

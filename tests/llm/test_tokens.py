@@ -34,6 +34,14 @@ def test_pieces_encode_like_the_whole_text():
         assert [i for p in cut for i in own.encode_ordinary(p)] == own.encode_ordinary(text)
 
 
+def test_very_long_runs_are_cut_at_their_ends():
+    own = encoding(rank_file())
+    text = "one two " * 9_000 + "a" * 300_000 + " three four" * 30_000 + " " * 50_000 + "five"
+    cut = list(pieces(text))
+    assert "".join(cut) == text and len(cut) > 10
+    assert [i for p in cut for i in own.encode_ordinary(p)] == own.encode_ordinary(text)
+
+
 def test_encoding_and_decoding_round_trip(spark):
     ranks = rank_file()
     rows = random_documents(20) + [(2000 + k, text) for k, text in enumerate(odd_texts(30))]

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import schemas
-from .plans import analyses, climate, codes, history, loads, quality, records, star, travellers, warehouse
+from .plans import analyses, climate, codes, drift, history, loads, quality, records, star, travellers, warehouse
 from .plans.model import Warehouse
 from .session import new_output_dir, shared_root
 from .sources import read_parquet, write_parquet, write_partitioned
@@ -345,6 +345,11 @@ def null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.arrival_null_profile(_w(spark, tables_dir).arrival_records)
 
 
+def monthly_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distance of each monthly file's values from those of all earlier files, per column."""
+    return drift.monthly_drift(_w(spark, tables_dir).arrival_records)
+
+
 def table_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Type, row count, non-null and distinct counts per column of the five input tables."""
     w = _w(spark, tables_dir)

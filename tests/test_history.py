@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from arrivals_warehouse import jobs, schemas
-from arrivals_warehouse.plans import climate, history, travellers
+from arrivals_warehouse.plans import climate, drift, history, travellers
 
 EPOCH = dt.date(1960, 1, 1)
 
@@ -116,3 +116,11 @@ def test_level_shifts_of_a_city(spark):
     found = climate.temperature_break_points(spark.createDataFrame(rows, "city_code string, year int, month int, avg_temp double"))
     periods = {(r.city_code, r.period): (r.first_year, r.last_year, r.years, r.change and round(r.change, 1)) for r in found.collect()}
     assert periods == {("A", 1): (1900, 1929, 29, None), ("A", 2): (1930, 1949, 20, 2.0), ("C", 1): (1900, 1900, 1, None)}
+
+
+def test_a_month_of_other_values_is_far_from_the_earlier_ones(spark):
+    months = {(2015, 12): ["A", "A", "B", None], (2016, 1): ["A", "C", "C", None], (2016, 2): ["D", "D"]}
+    rows = [{"cicid": float(k), "i94yr": float(y), "i94mon": float(m), "gender": v} for (y, m), values in months.items() for k, v in enumerate(values)]
+    found = {(r.year, r.month, r["column"]): tuple(r)[3:] for r in drift.monthly_drift(records(spark, rows)).collect()}
+    assert len(found) == 32 and found[2016, 1, "airline"] == (0, 1, 0, 0)
+    assert found[2016, 1, "gender"] == (0.5, 0.25, 1, 2) and found[2016, 2, "gender"] == (1, 0, 1, 2)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arrivals_warehouse.llm.storage import stored
+from arrivals_warehouse.operators import never_broadcast
 
 
 def to_least(edges: DataFrame) -> DataFrame:
@@ -26,8 +27,8 @@ def components(edges: DataFrame) -> DataFrame:
     state = None
     while True:
         both = edges.union(edges.select("b", "a"))
-        larger = both.join(to_least(both), "a").where("b > a").select(F.col("b").alias("a"), F.least("a", "least").alias("b")).distinct()
-        least = larger.join(to_least(larger), "a")
+        larger = both.join(never_broadcast(to_least(both)), "a").where("b > a").select(F.col("b").alias("a"), F.least("a", "least").alias("b")).distinct()
+        least = larger.join(never_broadcast(to_least(larger)), "a")
         hung = least.where("b > least").select(F.col("b").alias("a"), F.col("least").alias("b")).union(least.select("a", "least")).distinct()
         edges = stored(hung, "edges")
         now = edges.agg(F.count("*"), F.expr("bit_xor(xxhash64(a, b))")).first()

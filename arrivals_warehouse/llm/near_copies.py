@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from arrivals_warehouse.llm.blocks import Block, byte_letters, equal_groups, find_words, mix, prefix_hashes, span_hashes, text_blocks, window_hashes
 from arrivals_warehouse.llm.components import components
 from arrivals_warehouse.llm.storage import stored
+from arrivals_warehouse.operators import never_broadcast
 
 COLLECTIONS, ROWS = 14, 3
 _SEEDS = mix(np.arange(1, COLLECTIONS * ROWS + 1, dtype=np.uint64))
@@ -153,8 +154,8 @@ def families(texts: DataFrame, similarity: float) -> DataFrame:
     pairs = F.array(*(F.xxhash64(F.lit(i), F.lit(j), F.col("tables")[i], F.col("tables")[j]) for i, j in combinations(range(COLLECTIONS), 2)))
     keys = texts.select("id", F.explode(pairs).alias("key"))
     shared = keys.groupBy("key").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1").select("key", "first")
-    met = stored(keys.join(shared, "key").where("id > first").select("key", "id", "first"), "shared-keys")
-    sketches = texts.select("id", "sketch")
+    met = stored(keys.join(never_broadcast(shared), "key").where("id > first").select("key", "id", "first"), "shared-keys")
+    sketches = never_broadcast(texts.select("id", "sketch"))
     both = met.select("id", "first").distinct().join(sketches, "id").join(sketches.select(F.col("id").alias("first"), F.col("sketch").alias("other")), "first")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,9 +165,9 @@ def families(texts: DataFrame, similarity: float) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("first"), pa.array((a == b).mean(axis=1))], names=["id", "first", "alike"])
 
     judged = stored(both.mapInArrow(compare, "id long, first long, alike double"), "first-meetings")
-    rest = met.join(judged.where(F.col("alike") < similarity), ["id", "first"]).select("key", "id")
+    rest = met.join(never_broadcast(judged.where(F.col("alike") < similarity)), ["id", "first"]).select("key", "id")
     crowds = rest.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key", F.ceil(F.col("n") / BLOCK_SKETCHES).cast("int").alias("blocks"))
-    placed = rest.join(crowds, "key").select("key", "id", F.explode(block_pairs()).alias("part")).join(sketches, "id")
+    placed = rest.join(never_broadcast(crowds), "key").select("key", "id", F.explode(block_pairs()).alias("part")).join(sketches, "id")
     count = 2 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     again = placed.repartition(count, "key", "part").sortWithinPartitions("key", "part", "id")
     later = again.select("key", "part", "id", "sketch").mapInArrow(lambda batches: meet_again(batches, similarity), "a long, b long")
@@ -246,17 +247,17 @@ def near_copies(documents: DataFrame, shingle: int = 5, similarity: int = 80, id
     texts = documents.where(F.col(id_column).isNotNull()).select(F.col(id_column).cast("long").alias("id"), F.col(text).alias("text"))
     signed = stored(signatures(texts, shingle), "signatures")
     groups = stored(signed.groupBy("same").agg(F.min("id").alias("leader")), "equal-sets")
-    leaders = stored(signed.join(groups.select(F.col("leader").alias("id"), F.col("same")), ["id", "same"]).dropDuplicates(["id"]), "leaders")
+    leaders = stored(signed.join(never_broadcast(groups.select(F.col("leader").alias("id"), F.col("same"))), ["id", "same"]).dropDuplicates(["id"]), "leaders")
     family = stored(families(leaders, similarity / 100), "families")
     sizes = family.groupBy("family").agg(F.ceil(F.count("*") / BLOCK_TEXTS).cast("int").alias("blocks"))
     # A family of several blocks is compared block by block with itself and with every other one.
-    placed = family.join(sizes, "family").select("id", "family", F.explode(block_pairs()).alias("part"))
+    placed = family.join(never_broadcast(sizes), "family").select("id", "family", F.explode(block_pairs()).alias("part"))
     count = 2 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    members = likely_in(texts, family).join(placed, "id").withColumn("place", F.pmod(F.xxhash64("family", "part"), F.lit(count)))
+    members = likely_in(texts, family).join(never_broadcast(placed), "id").withColumn("place", F.pmod(F.xxhash64("family", "part"), F.lit(count)))
     links = members.groupBy("place").applyInArrow(lambda group: compare_sets(group, shingle, similarity), "a long, b long")
     found = components(links)
-    led = groups.join(found.withColumnRenamed("node", "leader"), "leader", "left").select("same", F.coalesce("component", "leader").alias("component_id"))
-    counted = signed.select("id", "n_shingles", "same").join(led, "same").select("id", "n_shingles", "component_id").dropDuplicates(["id"])
-    joined = texts.select("id").join(counted, "id", "left")
+    led = groups.join(never_broadcast(found.withColumnRenamed("node", "leader")), "leader", "left").select("same", F.coalesce("component", "leader").alias("component_id"))
+    counted = signed.select("id", "n_shingles", "same").join(never_broadcast(led), "same").select("id", "n_shingles", "component_id").dropDuplicates(["id"])
+    joined = texts.select("id").join(never_broadcast(counted), "id", "left")
     component = F.coalesce("component_id", "id")
     return joined.select(F.col("id").alias(id_column), F.coalesce("n_shingles", F.lit(0)).alias("n_shingles"), component.alias("component_id"), (component == F.col("id")).alias("kept"))

@@ -1,7 +1,7 @@
 """Relational building blocks shared by the jobs."""
 
 from .aggregates import count_distinct_null_as_value, rank_within, top_k
-from .joins import bounded_broadcast, broadcast_if_small
+from .joins import bounded_broadcast, broadcast_if_small, never_broadcast
 from .profile import null_profile, table_profile
 from .rows import pick_row
 
@@ -9,6 +9,7 @@ __all__ = [
     "bounded_broadcast",
     "broadcast_if_small",
     "count_distinct_null_as_value",
+    "never_broadcast",
     "null_profile",
     "pick_row",
     "rank_within",

@@ -72,3 +72,20 @@ def test_sketch_lets_every_member_and_few_others_through(spark):
     through = {r.id for r in module.likely_in(spark.range(-300, 30000), members).collect()}
     assert {r.id for r in members.collect()} <= through
     assert len(through) < 1100
+
+
+def test_only_the_sketch_of_fixed_size_is_broadcast(spark, monkeypatch):
+    plans, store = [], module.stored
+
+    def planned(frame):
+        return frame._jdf.queryExecution().executedPlan().toString()
+
+    def noted(frame, name):
+        plans.append(planned(frame))
+        return store(frame, name)
+
+    monkeypatch.setattr(module, "stored", noted)
+    monkeypatch.setattr("arrivals_warehouse.llm.components.stored", noted)
+    plans.append(planned(module.near_copies(table(spark, edited_copies()), 3, 85)))
+    assert sum(plan.count("SortMergeJoin") for plan in plans) > 10
+    assert sum(plan.count("BroadcastExchange") for plan in plans) == 1

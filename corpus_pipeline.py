@@ -18,6 +18,7 @@ from arrivals_warehouse.llm.near_copies import near_copies
 from arrivals_warehouse.llm.outliers import quality_outliers
 from arrivals_warehouse.llm.queries import rank_file
 from arrivals_warehouse.llm.storage import stored
+from arrivals_warehouse.operators import never_broadcast
 from arrivals_warehouse.session import new_output_dir
 
 
@@ -33,7 +34,7 @@ def with_key(docs: DataFrame) -> tuple[DataFrame, str]:
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that break the fixed rules or lie far from the bulk of their language and source."""
     keyed, key = with_key(docs)
-    return keyed.join(quality_outliers(keyed, key).where("kept").select(key), key, "left_semi").select(*docs.columns)
+    return keyed.join(never_broadcast(quality_outliers(keyed, key).where("kept").select(key)), key, "left_semi").select(*docs.columns)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -41,8 +42,8 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: st
     keyed, key = with_key(docs)
     groups = near_copies(keyed, id_column=key).select(key, "component_id")
     order = F.struct(F.col("doc_id").isNull().alias("without"), F.col("doc_id").alias("number"), F.col(key).alias("row"))
-    first = keyed.select(key, "doc_id").join(groups, key).groupBy("component_id").agg(F.min(order).alias("first"))
-    return keyed.join(first.select(F.col("first.row").alias(key)), key, "left_semi").select(*docs.columns)
+    first = keyed.select(key, "doc_id").join(never_broadcast(groups), key).groupBy("component_id").agg(F.min(order).alias("first"))
+    return keyed.join(never_broadcast(first.select(F.col("first.row").alias(key))), key, "left_semi").select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -52,7 +53,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
     spans = F.coalesce(found["found"], F.array().cast(found.schema["found"].dataType))
     text = without_secrets(keyed["text"], spans)
     new = {"text": text.alias("text"), "n_chars": F.char_length(text).cast("long").alias("n_chars")}
-    return keyed.join(found, keyed[key] == found["of"], "left").select(*(new.get(c, keyed[c]) for c in docs.columns))
+    return keyed.join(never_broadcast(found), keyed[key] == found["of"], "left").select(*(new.get(c, keyed[c]) for c in docs.columns))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -37,3 +37,9 @@ def test_null_and_repeated_ids(spark):
         seen = stage(spark, seen, "")
     want = [*rows[:-3], (900, texts[0] + " [secret]")]
     assert sorted(map(str, seen.select("doc_id", "text").collect())) == sorted(str(r) for r in spark.createDataFrame(want, "doc_id long, text string").collect())
+
+
+def test_verdicts_on_documents_are_never_broadcast(spark):
+    documents = table(spark, [(k, f"one two three {k}") for k in range(20)], lang="en", source="s", n_chars=1)
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, documents, "")
+    assert "Broadcast" not in kept._jdf.queryExecution().executedPlan().toString()

@@ -3,7 +3,7 @@
 from .aggregates import count_distinct_null_as_value, rank_within, top_k
 from .joins import bounded_broadcast, broadcast_if_small, never_broadcast
 from .profile import null_profile, table_profile
-from .rows import pick_row
+from .rows import pick_row, split_repeated
 
 __all__ = [
     "bounded_broadcast",
@@ -13,6 +13,7 @@ __all__ = [
     "null_profile",
     "pick_row",
     "rank_within",
+    "split_repeated",
     "table_profile",
     "top_k",
 ]

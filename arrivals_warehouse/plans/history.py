@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..functions import compact_date, sas_date_keep_zero, whole
-from ..operators import pick_row
+from ..operators import pick_row, split_repeated
 from .records import _COMPACT, _SAS_KEEP_ZERO, DEDUPE_ARRIVAL_RECORDS_SQL, FILED_DAYS, current_record_order
 from .star import warehouse_sql
 
@@ -22,23 +22,31 @@ def traveller_history(arrivals: DataFrame) -> DataFrame:
     """The versions of each record in order of filing, each with the period in which it was the valid one.
 
     Of several rows filed on one day the one that would be the current record counts. A filing that changes no
-    attribute starts no version. A missing or unreadable filing date counts as the earliest. Rows are first reduced to one for each
+    attribute starts no version. A missing or unreadable filing date counts as the earliest. Records filed once have one
+    version and stay where they are. The others are first reduced to one row for each
     record and day of filing, so a window never holds more rows than there are such days.
     """
-    dated = arrivals.withColumn("filed", compact_date("dtadfile")).withColumn(FILED_DAYS, F.unix_date("filed"))
-    filings = pick_row(dated, ["cicid", "filed"], current_record_order(), schemas.ARRIVAL_RECORDS.fieldNames()).select(
+    once, rest = split_repeated(arrivals.withColumn("filed", compact_date("dtadfile")), "cicid")
+    described = [
         "cicid", "filed", "gender", F.col("visatype").alias("visa_type"), F.col("occup").alias("occupation"),
         whole("i94mode").alias("mode_code"), whole("i94visa").alias("visa_code"), whole("i94cit").alias("country_code"),
         F.col("i94addr").alias("state_code"), sas_date_keep_zero("depdate").alias("departure_date"),
-    )
+    ]
+    dated = rest.withColumn(FILED_DAYS, F.unix_date("filed"))
+    filings = pick_row(dated, ["cicid", "filed"], current_record_order(), schemas.ARRIVAL_RECORDS.fieldNames()).select(*described)
     in_order = Window.partitionBy("cicid").orderBy("filed")
     attributes = F.struct(*ATTRIBUTES)
     changes = filings.withColumn("same", attributes.eqNullSafe(F.lag(attributes).over(in_order))).where(~F.col("same"))
     following = F.lead(F.struct("filed")).over(in_order)
-    return changes.select(
-        whole("cicid", "bigint").alias("immigrant_id"), F.row_number().over(in_order).alias("version"), F.col("filed").alias("valid_from"),
+    immigrant, valid_from = whole("cicid", "bigint").alias("immigrant_id"), F.col("filed").alias("valid_from")
+    several = changes.select(
+        immigrant, F.row_number().over(in_order).alias("version"), valid_from,
         following["filed"].alias("valid_to"), following.isNull().alias("is_current"), *ATTRIBUTES,
     )
+    only = once.select(*described).select(
+        immigrant, F.lit(1).alias("version"), valid_from, F.lit(None).cast("date").alias("valid_to"), F.lit(True).alias("is_current"), *ATTRIBUTES
+    )
+    return only.union(several)
 
 
 def facts_as_known(fact: DataFrame, history: DataFrame) -> DataFrame:

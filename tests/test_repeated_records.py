@@ -1,11 +1,12 @@
-"""Only records filed more than once are compared with each other."""
+"""Only records filed more than once are compared with each other, and validated ones are written as they are read."""
 
 from pyspark.sql import functions as F
 
+from arrivals_warehouse import jobs
 from arrivals_warehouse.operators import split_repeated
 from arrivals_warehouse.plans.history import traveller_history
 from arrivals_warehouse.plans.records import dedupe_arrival_records
-from arrivals_warehouse.schemas import ARRIVAL_RECORDS
+from arrivals_warehouse.schemas import ARRIVAL_RECORDS, RAW_TABLES
 
 
 def made_up_arrivals(spark, count, filed_twice):
@@ -30,3 +31,19 @@ def test_current_records_and_versions_with_few_repeats(spark):
     assert current == {float(k): "20160501" if k < 5 else "20160401" for k in range(300)}
     versions = sorted((r.immigrant_id, r.version, r.is_current) for r in traveller_history(arrivals).collect())
     assert versions == sorted([(k, 1, k >= 5) for k in range(300)] + [(k, 2, True) for k in range(5)])
+
+
+def test_validated_records_are_written_without_a_sort(spark, tmp_path, monkeypatch):
+    made_up_arrivals(spark, 20, 0).write.parquet(f"{tmp_path}/in/arrival_records.parquet")
+    for name in RAW_TABLES.keys() - {"arrival_records"}:
+        spark.createDataFrame([], RAW_TABLES[name]).write.parquet(f"{tmp_path}/in/{name}.parquet")
+    written, write = {}, jobs.write_parquet
+
+    def noted(frame, path, mode):
+        written[path.rsplit("/", 1)[-1]] = frame._jdf.queryExecution().executedPlan().toString()
+        return write(frame, path, mode=mode)
+
+    monkeypatch.setattr(jobs, "write_parquet", noted)
+    assert jobs.validate_arrival_records(spark, f"{tmp_path}/in", f"{tmp_path}/out").count() == 20
+    assert set(written) == {"dataset=clean", "dataset=quarantine"}
+    assert not any("Sort [" in plan for plan in written.values())

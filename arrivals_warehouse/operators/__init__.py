@@ -3,7 +3,7 @@
 from .aggregates import count_distinct_null_as_value, rank_within, top_k
 from .joins import bounded_broadcast, broadcast_if_small, never_broadcast
 from .profile import null_profile, table_profile
-from .rows import pick_row, split_repeated
+from .rows import pick_row, split_repeated, tasks_for
 
 __all__ = [
     "bounded_broadcast",
@@ -15,5 +15,6 @@ __all__ = [
     "rank_within",
     "split_repeated",
     "table_profile",
+    "tasks_for",
     "top_k",
 ]

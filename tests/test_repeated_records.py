@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from arrivals_warehouse import jobs
+from arrivals_warehouse.operators import rows as row_operators
 from arrivals_warehouse.operators import split_repeated
 from arrivals_warehouse.plans.history import traveller_history
 from arrivals_warehouse.plans.records import dedupe_arrival_records
@@ -25,6 +26,18 @@ def test_rows_with_a_key_of_their_own_are_set_apart(spark):
     assert {r.key for r in single}.isdisjoint({r.key for r in rest})
 
 
+def test_tasks_that_count_keys_hold_no_more_of_them_in_a_larger_table(spark, monkeypatch):
+    monkeypatch.setattr(row_operators, "ROWS_PER_TASK", 100)
+    single, _ = split_repeated(spark.range(2000), "id")
+    assert "21), REPARTITION_BY_NUM" in single._jdf.queryExecution().executedPlan().toString()
+
+
+def test_few_single_rows_are_compared_where_many_keys_are_repeated(spark):
+    rows = spark.range(600_000).union(spark.range(300_000))
+    _, rest = split_repeated(rows, "id")
+    assert 600_000 <= rest.count() < 600_500
+
+
 def test_current_records_and_versions_with_few_repeats(spark):
     arrivals = made_up_arrivals(spark, 300, 5)
     current = {r.cicid: r.dtadfile for r in dedupe_arrival_records(arrivals).collect()}

@@ -24,6 +24,7 @@ from pyspark.sql.utils import AnalysisException
 
 from .. import schemas
 from ..functions import register_sql_functions
+from ..operators import tasks_for
 from ..sources import read_csv_typed, read_parquet, write_csv, write_parquet, write_partitioned
 from . import quality, star
 from ..session import shared_root
@@ -162,7 +163,8 @@ def keep_report(spark: SparkSession, rows: list, root: str, name: str) -> DataFr
 
 def one_airport_fact(w: Warehouse, airports: DataFrame) -> DataFrame:
     """The fact from the current version of each record and one airport per port."""
-    return star.fact_one_airport_per_port(star.stage_arrivals(dedupe_arrival_records(w.arrival_records)), airports)
+    current = dedupe_arrival_records(w.arrival_records)
+    return star.fact_one_airport_per_port(star.stage_arrivals(current), airports, tasks_for(w.arrival_records))
 
 
 def build_warehouse(

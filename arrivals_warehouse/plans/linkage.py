@@ -67,21 +67,23 @@ def link_records(records: DataFrame, copies: DataFrame, id_column: str = "cicid"
         a.join(near, same(SAME_PERSON) & F.col("a_arrdate").eqNullSafe(F.col("day")) & ~same(SAME_TRIP)).drop("day")
     )
     agreement = [F.coalesce((F.col(f"a_{c}") == F.col(f"b_{c}")).cast("int"), F.lit(-1)).alias(c) for c in COMPARED]
-    compared = pairs.select("first_copy", "immigrant_id", *agreement).checkpoint()
+    # A copy's pairs grow in number with the records; those with the same pattern of agreement are as likely links and become one row.
+    alike = pairs.select("first_copy", "immigrant_id", *agreement).groupBy("first_copy", *COMPARED)
+    compared = alike.agg(F.count(F.lit(1)).alias("n"), F.min("immigrant_id").alias("immigrant_id")).checkpoint()
 
     total = max(own.count(), 1)
     by_chance = chance_agreement(own.select("details.*"))
     chance = np.clip([by_chance[c] for c in COMPARED], 1e-12, 1 - 1e-6)
     # At most 3^11 patterns, however many pairs there are.
-    patterns = np.array([tuple(r) for r in compared.groupBy(*COMPARED).count().collect()], float).reshape(-1, len(COMPARED) + 1)
+    patterns = np.array([tuple(r) for r in compared.groupBy(*COMPARED).agg(F.sum("n")).collect()], float).reshape(-1, len(COMPARED) + 1)
     true = true_agreement(patterns[:, :-1], patterns[:, -1], chance, 1 / total)
     weights = (
         F.when(F.col(c) == 1, float(np.log(t / u))).when(F.col(c) == 0, float(np.log((1 - t) / (1 - u)))).otherwise(0.0)
         for c, t, u in zip(COMPARED, true, chance)
     )
     odds = F.exp(reduce(Column.__add__, weights)) / total
-    best = compared.select("first_copy", "immigrant_id", odds.alias("odds")).groupBy("first_copy").agg(
-        F.max(F.struct("odds", -F.col("immigrant_id"))).alias("best"), F.sum("odds").alias("all")
+    best = compared.select("first_copy", "immigrant_id", "n", odds.alias("odds")).groupBy("first_copy").agg(
+        F.max(F.struct("odds", -F.col("immigrant_id"))).alias("best"), F.sum(F.col("n") * F.col("odds")).alias("all")
     )
     links = best.select("first_copy", (-F.col("best")["col2"]).alias("immigrant_id"), (F.col("best.odds") / (1 + F.col("all"))).alias("probability")).where(F.col("probability") >= least)
     equal = asked.groupBy("details").agg(F.min("copy_id").alias("first_copy")).join(links, "first_copy")

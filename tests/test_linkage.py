@@ -2,6 +2,8 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 from arrivals_warehouse import schemas
 from arrivals_warehouse.plans.linkage import COMPARED, link_records
 
@@ -43,3 +45,15 @@ def test_links_equal_the_best_of_all_pairs(spark):
     assert right >= 0.97 * len(want) and right >= 0.97 * len(found) and not set(found) & set(strangers)
     assert all(0.5 <= r.probability <= 1 for r in found.values())
     assert link_records(table, again.where("false")).count() == 0 and link_records(table.where("false"), again).count() == 0
+
+
+def test_pairs_that_agree_alike_are_kept_as_one_row(spark, monkeypatch):
+    pick, frame, kept = random.Random(3), type(spark.range(1)), []
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda table: kept.append(checkpoint(table)) or kept[-1])
+    one = arrival(pick, 0) | {"gender": "F", "airline": "AA", "depdate": None}
+    names, kinds = list(one), ", ".join(f"{c} {'string' if isinstance(v, str) or c == 'i94addr' else 'double'}" for c, v in one.items())
+    table = spark.createDataFrame([tuple((one | {"cicid": float(n), "fltno": f"{n:05}"})[c] for c in names) for n in range(1, 201)], kinds)
+    copy = spark.createDataFrame([tuple((one | {"fltno": "other"})[c] for c in names)], kinds).withColumn("copy_id", F.lit(-1)).drop("cicid")
+    link_records(table, copy).collect()
+    assert [(r.n, r.immigrant_id) for r in kept[0].collect()] == [(200, 1)]

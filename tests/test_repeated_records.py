@@ -3,8 +3,10 @@
 from pyspark.sql import functions as F
 
 from arrivals_warehouse import jobs
+from arrivals_warehouse.operators import profile
 from arrivals_warehouse.operators import rows as row_operators
 from arrivals_warehouse.operators import split_repeated
+from arrivals_warehouse.plans import star
 from arrivals_warehouse.plans.history import traveller_history
 from arrivals_warehouse.plans.records import dedupe_arrival_records
 from arrivals_warehouse.schemas import ARRIVAL_RECORDS, RAW_TABLES
@@ -32,6 +34,33 @@ def test_tasks_that_count_keys_hold_no_more_of_them_in_a_larger_table(spark, mon
     assert "21), REPARTITION_BY_NUM" in single._jdf.queryExecution().executedPlan().toString()
 
 
+def test_tasks_that_remove_fact_duplicates_hold_no_more_rows_in_a_larger_table(spark, monkeypatch):
+    monkeypatch.setattr(row_operators, "ROWS_PER_TASK", 100)
+    arrivals = made_up_arrivals(spark, 450, 0).withColumns({"i94port": F.lit("NYC"), "i94addr": F.lit("NY")})
+    airports = spark.createDataFrame([("KJFK", "NYC", "NY")], "airport_id string, city_code string, state_code string")
+    fact = star.fact_one_airport_per_port(arrivals, airports)
+    assert fact.count() == 450 and "5), REPARTITION_BY_NUM" in fact._jdf.queryExecution().executedPlan().toString()
+
+
+def test_facts_meet_their_versions_without_another_shuffle(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(row_operators, "ROWS_PER_TASK", 10)
+    made_up_arrivals(spark, 20, 3).write.parquet(f"{tmp_path}/arrival_records.parquet")
+    for name in RAW_TABLES.keys() - {"arrival_records"}:
+        spark.createDataFrame([], RAW_TABLES[name]).write.parquet(f"{tmp_path}/{name}.parquet")
+    plan = jobs.facts_as_known(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+    own = [line for line in plan.splitlines() if "hashpartitioning(id#" in line or "hashpartitioning(immigrant_id#" in line]
+    assert own and all("REPARTITION_BY_NUM" in line for line in own)
+
+
+def test_tasks_that_count_values_hold_no_more_of_them_in_a_larger_table(spark, monkeypatch):
+    monkeypatch.setattr(profile, "FEW_VALUES", 50)
+    monkeypatch.setattr(profile, "ROWS_PER_TASK", 100)
+    table = spark.range(1000).select("id", (F.col("id") % 7).cast("double").alias("weekday"), F.lit(None).cast("string").alias("none"))
+    found = profile.table_profile(table, "days")
+    assert {(r.column, r.rows, r.non_null, r.distinct) for r in found.collect()} == {("id", 1000, 1000, 1000), ("weekday", 1000, 1000, 7), ("none", 1000, 0, 0)}
+    assert "REPARTITION_BY_NUM" in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_few_single_rows_are_compared_where_many_keys_are_repeated(spark):
     rows = spark.range(600_000).union(spark.range(300_000))
     _, rest = split_repeated(rows, "id")

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import schemas
 from ..functions import sas_date, sas_date_keep_zero, whole
-from ..operators import bounded_broadcast
+from ..operators import bounded_broadcast, frequent_sets, frequent_values, value_bits
+from ..session import new_output_dir
+from ..sources import write_parquet
 from .records import DEDUPE_ARRIVAL_RECORDS_SQL, UNLISTED_STATE, dedupe_arrival_records
 from .star import SAS_DATE_SQL, warehouse_sql
 
 CUBE = schemas._schema("year int, month int, state_code string, country string, visa_category string, mode string, travellers bigint")
 MONTHLY_SKETCHES = schemas._schema("port string, month date, sketch binary")
+PATTERNS = schemas._schema("items string, size int, travellers bigint, share double, lift double")
 
 #: Traits of a record that can form a pattern: codes, which are stored as doubles, and texts.
 CODE_TRAITS = ["i94cit", "i94res", "i94mode", "i94visa"]
@@ -95,21 +99,25 @@ def profile_patterns(arrivals: DataFrame, one_in: int = 100) -> DataFrame:
     Found by distributed pattern growth. A record has 2^11 sets of traits at most, so there are never more than
     2^11 * one_in patterns, however many records there are. Lift is the share of a set divided by what it would be if its traits were independent.
     """
-    items = [F.concat(F.lit(f"{c}="), whole(c, "bigint").cast("string")) for c in CODE_TRAITS]
-    items += [F.concat(F.lit(f"{c}="), F.col(c)) for c in TEXT_TRAITS]
-    baskets = dedupe_arrival_records(arrivals).select(F.array_compact(F.array(*items)).alias("items")).checkpoint()
-    total = baskets.count()
-    # Half a record below the least whole number that is enough, so that rounding can't move the limit.
-    support = max(-(-total // one_in) - 0.5, 0.0) / max(total, 1)
-    found = FPGrowth(itemsCol="items", minSupport=support).fit(baskets).freqItemsets.select(F.array_sort("items").alias("items"), "freq").checkpoint()
-    # Each trait has at most one_in frequent values.
-    single = bounded_broadcast(found.where(F.size("items") == 1).select(F.col("items")[0].alias("item"), (F.col("freq") / total).alias("single")))
-    sets = found.where(F.size("items") > 1).select("items", "freq", F.explode("items").alias("item")).join(single, "item")
-    share = F.col("freq") / total
-    return sets.groupBy("items", "freq").agg(F.product("single").alias("expected")).select(
-        F.array_join("items", " & ").alias("items"), F.size("items").alias("size"), F.col("freq").alias("travellers"),
-        share.alias("share"), (share / F.col("expected")).alias("lift"),
-    )
+    spark = arrivals.sparkSession
+    traits = dedupe_arrival_records(arrivals).select(*(whole(c, "bigint").cast("string").alias(c) for c in CODE_TRAITS), *TEXT_TRAITS)
+
+    def kept(table: DataFrame, name: str) -> DataFrame:
+        return spark.read.schema(table.schema).parquet(write_parquet(table, new_output_dir(spark, name)))
+
+    traits = kept(traits, "traits")
+    total = traits.count()
+    enough = max(-(-total // one_in), 1)
+    single = frequent_values(traits, enough)
+    values = sorted(single)
+    bits = kept(value_bits(traits, values), "trait-bits")
+    rows = []
+    for places, n in frequent_sets(bits, values, enough).items():
+        own = [values[k] for k in places]
+        expected = math.prod(single[v] / total for v in own)
+        items = sorted(f"{traits.columns[k]}={value}" for k, value in own)
+        rows.append((" & ".join(items), len(items), n, n / total, n / total / expected))
+    return spark.createDataFrame(rows, PATTERNS)
 
 
 # --- the same in DuckDB SQL over views named after the input tables ---

@@ -8,8 +8,10 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from arrivals_warehouse import jobs, schemas
+from arrivals_warehouse.operators import patterns
 from arrivals_warehouse.plans import climate, drift, history, travellers
 
 EPOCH = dt.date(1960, 1, 1)
@@ -67,6 +69,18 @@ def test_patterns_equal_a_count_of_all_combinations(spark):
     assert travellers.profile_patterns(records(spark, []), 10).count() == 0
 
 
+def test_patterns_grow_on_one_bit_for_each_row_and_value(spark, monkeypatch):
+    """Once packed, 20,000 rows with three values take three bits each, in several blocks that are counted together."""
+    monkeypatch.setattr(patterns, "BLOCK_BYTES", 1000)
+    rows = spark.range(0, 20_000, 1, 3).select(F.when(F.col("id") % 2 == 0, "x").alias("a"), F.when(F.col("id") % 3 == 0, "y").otherwise("z").alias("b"))
+    values = sorted(patterns.frequent_values(rows, 10))
+    bits = patterns.value_bits(rows, values)
+    sizes = [len(r.bits) for r in bits.collect()]
+    assert values == [(0, "x"), (1, "y"), (1, "z")] and len(sizes) >= 3 and sum(sizes) < 20_000 * 3 / 8 * 1.1
+    assert patterns.frequent_sets(bits, values, 3_334) == {(0, 1): 3_334, (0, 2): 6_666}
+    assert patterns.frequent_sets(bits, values, 3_335) == {(0, 2): 6_666}
+
+
 def test_returning_travellers_are_estimated_from_stored_sketches(spark, out_dir):
     pick = random.Random(6)
     months = [dt.date(2016, 11, 1), dt.date(2016, 12, 1), dt.date(2017, 1, 1)]

@@ -42,6 +42,16 @@ def test_tasks_that_remove_fact_duplicates_hold_no_more_rows_in_a_larger_table(s
     assert fact.count() == 450 and "5), REPARTITION_BY_NUM" in fact._jdf.queryExecution().executedPlan().toString()
 
 
+def test_tasks_that_sort_versions_hold_no_more_of_them_in_a_larger_table(spark, monkeypatch):
+    arrivals = made_up_arrivals(spark, 450, 200).union(made_up_arrivals(spark, 50, 50).withColumn("cicid", F.lit(None).cast("double")))
+    few = dedupe_arrival_records(arrivals)
+    monkeypatch.setattr(row_operators, "ROWS_PER_TASK", 100)
+    many = dedupe_arrival_records(arrivals)
+    assert sorted(map(str, many.collect())) == sorted(map(str, few.collect())) and many.count() == 451
+    plan = many._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(cicid" in plan and "__stretch" in plan and all("REPARTITION_BY_NUM" in line for line in plan.splitlines() if "hashpartitioning(cicid" in line)
+
+
 def test_facts_meet_their_versions_without_another_shuffle(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(row_operators, "ROWS_PER_TASK", 10)
     made_up_arrivals(spark, 20, 3).write.parquet(f"{tmp_path}/arrival_records.parquet")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import sas_date, whole
-from ..operators import bounded_broadcast
+from ..operators import bounded_broadcast, tasks_for
 from .records import dedupe_arrival_records
 
 VISA_IDS = [1, 2, 3]
@@ -182,7 +182,12 @@ def predict_visa_category(
     probability of the predicted one.
     """
     rows = visa_training_rows(arrivals).withColumn("label", (F.col("label_id") - 1).cast("double"))
-    rows = rows.where(F.col("label_id").isin(VISA_IDS)).checkpoint(eager=True)
+    rows = rows.where(F.col("label_id").isin(VISA_IDS))
+    tasks = tasks_for(arrivals)
+    if tasks > 1:
+        # The random split sorts the rows of each task, which would grow with the files that a task reads.
+        rows = rows.repartition(tasks, *rows.columns)
+    rows = rows.checkpoint(eager=True)
     train, test = rows.randomSplit([1.0 - holdout, holdout], seed=seed)
     cats = ["gender", "country", "port", "mode"]
     stages = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in cats]

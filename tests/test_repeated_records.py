@@ -6,7 +6,7 @@ from arrivals_warehouse import jobs
 from arrivals_warehouse.operators import profile
 from arrivals_warehouse.operators import rows as row_operators
 from arrivals_warehouse.operators import split_repeated
-from arrivals_warehouse.plans import star
+from arrivals_warehouse.plans import models, star
 from arrivals_warehouse.plans.history import traveller_history
 from arrivals_warehouse.plans.records import dedupe_arrival_records
 from arrivals_warehouse.schemas import ARRIVAL_RECORDS, RAW_TABLES
@@ -52,6 +52,13 @@ def test_tasks_that_sort_versions_hold_no_more_of_them_in_a_larger_table(spark,
     assert "hashpartitioning(cicid" in plan and "__stretch" in plan and all("REPARTITION_BY_NUM" in line for line in plan.splitlines() if "hashpartitioning(cicid" in line)
 
 
+def test_tasks_that_split_training_records_hold_no_more_of_them_in_a_larger_table(spark, monkeypatch):
+    monkeypatch.setattr(row_operators, "ROWS_PER_TASK", 50)
+    arrivals = made_up_arrivals(spark, 400, 0).coalesce(1).withColumn("i94visa", F.col("cicid") % 3 + 1)
+    predicted = models.predict_visa_category(arrivals, max_iter=1)
+    assert predicted.rdd.getNumPartitions() == 9 and 0 < predicted.count() < 200
+
+
 def test_facts_meet_their_versions_without_another_shuffle(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(row_operators, "ROWS_PER_TASK", 10)
     made_up_arrivals(spark, 20, 3).write.parquet(f"{tmp_path}/arrival_records.parquet")

@@ -210,27 +210,59 @@ def search_pieces(group: pa.Table, repeats: Repeats) -> pa.Table:
     return pa.table({"doc": doc.astype(np.int64), "version": version.astype(np.int64), "span": start.astype(np.int64) << 32 | end.astype(np.int64)})
 
 
+def may_meet(letters: Letters, pieces: np.ndarray, window: int, anchor: int) -> np.ndarray:
+    """Those of the given pieces that can share a window with another of them.
+
+    A window reaches from its anchor at least half of its other letters to one side. So two pieces that
+    share one have these letters in common before their anchors or after them; most that merely share an anchor have neither.
+    """
+    first, last, reach = letters.first[pieces], letters.first[pieces + 1], -(-(window - anchor) // 2)
+    at = first + window_hashes(letters.values, anchor)[first[:, None] + np.arange(window - anchor + 1)].argmin(axis=1)
+    prefix = prefix_hashes(letters.values)
+    found = np.zeros(len(pieces), bool)
+    for starts, ends in ((at - reach, at + anchor), (at, at + anchor + reach)):
+        inside = np.flatnonzero((starts >= first) & (ends <= last))
+        found[inside[equal_groups(span_hashes(prefix, starts[inside], ends[inside]))[0]]] = True
+    return pieces[found]
+
+
+def piece_letters(texts: pa.Array, repeats: Repeats) -> Letters:
+    offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1]
+    data = np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]
+    return repeats.letters(Block(None, data, offsets.astype(np.int64) - offsets[0]))
+
+
 def search_portion(
     texts: pa.Array, docs: np.ndarray, versions: np.ndarray, starts: np.ndarray, windows: np.ndarray, repeats: Repeats
 ) -> tuple[np.ndarray, ...]:
-    offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1]
-    data = np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]
-    block = Block(None, data, offsets.astype(np.int64) - offsets[0])
-    letters = repeats.letters(block)
+    """The repeated spans of pieces in document order. Whole copies of a piece are repeats; only the first of them is searched."""
+    letters = piece_letters(texts, repeats)
+    copies, heads = equal_groups(span_hashes(prefix_hashes(letters.values), letters.first[:-1], letters.first[1:]))
+    leaders = np.repeat(copies[heads], np.diff(np.append(heads, len(copies))))
+    own = np.ones(len(texts), bool)
+    own[copies[copies != leaders]] = False
+    known = copies[(docs[copies] != docs[leaders]) | (versions[copies] != versions[leaders]) | (starts[copies] != starts[leaders])]
+    whole = docs[known], versions[known], starts[known], starts[known] + windows[known] + repeats.window - 1
+    left = may_meet(letters, np.flatnonzero(own), repeats.window, repeats.anchor)
+    if not len(left):
+        return whole
+    letters = piece_letters(texts.take(pa.array(left)), repeats)
+    docs, versions, starts, windows = docs[left], versions[left], starts[left], windows[left]
     at, leader = repeats.find(letters, windows, repeats.window)
     piece, first = (np.searchsorted(letters.first, x, "right") - 1 for x in (at, leader))
     place, other = starts[piece] + at - letters.first[piece], starts[first] + leader - letters.first[first]
     later = (docs[piece] != docs[first]) | (versions[piece] != versions[first]) | (place != other)
     at, piece, place = at[later], piece[later], place[later]
     if not len(at):
-        return docs[:0], versions[:0], starts[:0], starts[:0]
+        return whole
     order = np.argsort(at)
     at, piece, place = at[order], piece[order], place[order]
     head = np.ones(len(at), bool)
     head[1:] = (at[1:] != at[:-1] + 1) | (piece[1:] != piece[:-1])
     heads = np.flatnonzero(head)
     lasts = np.append(heads[1:], len(at)) - 1
-    return docs[piece[heads]], versions[piece[heads]], place[heads], place[lasts] + repeats.window
+    found = docs[piece[heads]], versions[piece[heads]], place[heads], place[lasts] + repeats.window
+    return tuple(np.concatenate(x) for x in zip(whole, found))
 
 
 def versioned(documents: DataFrame, id_column: str, text: str) -> DataFrame:

@@ -4,10 +4,12 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from texts import random_documents, table, words
 
-from arrivals_warehouse.llm.suffix_array import remove_repeated_bytes, shared_prefixes, suffix_array
+from arrivals_warehouse.llm import repeats
+from arrivals_warehouse.llm.suffix_array import equal_windows, remove_repeated_bytes, shared_prefixes, suffix_array
 from arrivals_warehouse.llm.suffix_tree import remove_repeated_passages
 
 
@@ -80,3 +82,27 @@ def test_suffix_array_and_shared_prefixes():
         for a, b in zip(order, order[1:]):
             n = int(common[b])
             assert data[a : a + n] == data[b : b + n] and data[a + n : a + n + 1] != data[b + n : b + n + 1]
+
+
+def test_only_pieces_that_can_share_a_window_are_searched_and_copies_once():
+    pick = random.Random(4)
+    own = ["".join(pick.choice("abcdefghij ") for _ in range(600)) for _ in range(41)]
+    phrase = "the same short phrase in all"
+    texts = [own[0]] * 40 + [t[:300] + phrase + t[300:] for t in own[1:]]
+    searched = []
+
+    def find(letters, windows, width):
+        searched.append(len(letters.data))
+        return equal_windows(letters, windows, width)
+
+    same = repeats.Repeats(repeats.plain_bytes, 100, 16, find)
+    packed = []
+    for k, text in enumerate(texts):
+        batch = pa.RecordBatch.from_pydict({"doc": pa.array([k]), "version": pa.array([0]), "text": [text]})
+        packed += repeats.send_pieces(iter([batch]), same, 1)
+    found = repeats.search_pieces(pa.Table.from_batches(packed), same).to_pylist()
+    gone = {k: set() for k in range(len(texts))}
+    for r in found:
+        gone[r["doc"]].update(range(r["span"] >> 32, r["span"] & 0xFFFFFFFF))
+    assert [len(gone[k]) for k in range(len(texts))] == [0] + [600] * 39 + [0] * 40
+    assert sum(searched) < 600

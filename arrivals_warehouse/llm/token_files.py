@@ -16,10 +16,10 @@ import os
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import pyarrow.fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
@@ -62,47 +62,32 @@ class WordTokens:
     def whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.type).tobytes()
 
-    def learn(self, words: list[str]) -> None:
-        for group in (words[at : at + 1000] for at in range(0, len(words), 1000)):
-            ids = np.array(self.tokenizer.encode_batch_fast(["".join(" " + w for w in group)], add_special_tokens=False)[0].ids, self.type)
-            cuts = np.flatnonzero(self.spaced[ids])
-            data, size = ids.tobytes(), self.type.itemsize
-            self.known.update(zip(group, (data[a * size : b * size] for a, b in zip(cuts, np.append(cuts[1:], len(ids)))), strict=True))
-
-    def tokens_of(self, words: list[str]) -> list[bytes | None]:
-        """The tokens of distinct words with a space before each; None where white space is part of a word's edge."""
+    def learn(self, words: set[str]) -> None:
+        """Remember the tokens of words with a space before each, but for those with white space at an edge."""
+        again = {w: self.older[w] for w in words if w in self.older}
+        self.known |= again
+        new = [w for w in words if w and w not in again and not w[0].isspace() and not w[-1].isspace()]
+        for group in (new[at : at + 1000] for at in range(0, len(new), 1000)):
+            ids = np.array(self.tokenizer.encode_batch_fast([" " + " ".join(group)], add_special_tokens=False)[0].ids, self.type)
+            data, cuts = ids.tobytes(), (np.append(np.flatnonzero(self.spaced[ids]), len(ids)) * self.type.itemsize).tolist()
+            self.known.update(zip(group, (data[a:b] for a, b in pairwise(cuts)), strict=True))
+
+    def tokens_of(self, text: str) -> bytes:
+        """The tokens of a text: its words are looked up, and only those not known yet are encoded."""
         if len(self.known) > self.most_words:
             self.known, self.older = {}, self.known
-        missing = [w for w in words if w not in self.known]
-        again = {w: self.older[w] for w in missing if w in self.older}
-        self.known |= again
-        self.learn([w for w in missing if w not in again and w and not w[0].isspace() and not w[-1].isspace()])
-        return list(map(self.known.get, words))
+        first, *words = text.split(" ")
+        found = list(map(self.known.get, words))
+        missing = [k for k, tokens in enumerate(found) if tokens is None]
+        self.learn({words[k] for k in missing})
+        for k in missing:
+            found[k] = self.known.get(words[k])
+        if first[-1:].isspace() or any(found[k] is None for k in missing):
+            return self.whole(text)
+        return b"".join([self.whole(first), *found])
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """The tokens of each text. Words are looked up once for all texts, and their tokens gathered by place."""
-        pieces = pc.split_pattern(pa.array(texts, pa.large_string()), " ")
-        cuts = pieces.offsets.to_numpy()
-        first = np.zeros(cuts[-1], bool)
-        first[cuts[:-1]] = True
-        later = pieces.flatten().filter(pa.array(~first)).dictionary_encode()
-        entries = self.tokens_of(later.dictionary.to_pylist())
-        odd = np.array([e is None for e in entries], bool)
-        place = np.zeros(len(first), np.int64)
-        place[~first] = later.indices.to_numpy()
-        owner = np.repeat(np.arange(len(texts)), np.diff(cuts))
-        whole = np.bincount(owner[~first], odd[place[~first]], minlength=len(texts)) > 0
-        begins = pieces.flatten().filter(pa.array(first)).to_pylist()
-        whole |= [n > 1 and (not word or word[-1].isspace()) for word, n in zip(begins, np.diff(cuts))]
-        place[first] = len(entries) + np.arange(len(texts))
-        entries = [e or b"" for e in entries] + [self.whole(text if all_of_it else word) for text, word, all_of_it in zip(texts, begins, whole)]
-
-        sizes = np.fromiter(map(len, entries), np.int64, len(entries)) // self.type.itemsize
-        used = np.where(whole[owner] & ~first, 0, sizes[place])
-        tokens = pa.array(np.frombuffer(b"".join(entries), self.type))
-        data = pa.LargeListViewArray.from_arrays(pa.array((np.cumsum(sizes) - sizes)[place]), pa.array(used), tokens).flatten().to_numpy()
-        ends = np.append(0, np.cumsum(used))[cuts]
-        return [data[a:b].tobytes() for a, b in zip(ends, ends[1:])]
+        return [self.tokens_of(text) for text in texts]
 
 
 @lru_cache(maxsize=1)

@@ -3,6 +3,7 @@
 import os
 import random
 from pathlib import Path
+from time import process_time
 
 import numpy as np
 import pytest
@@ -57,6 +58,31 @@ def test_words_give_the_tokens_of_the_text(definition):
         assert np.frombuffer(found, own.type).tolist() == own.tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_known_words_take_a_fifth_of_the_time_of_encoding(definition):
+    own, pick = WordTokens(definition), random.Random(3)
+    # Made-up words; all are known after the first pass over the texts.
+    words = ["".join(pick.choices("abcdefghijkl", k=7)) for _ in range(20_000)]
+    texts = [" ".join(pick.choices(words, k=400)) for _ in range(200)]
+    own.encode(texts)
+
+    def seconds(encode):
+        start = process_time()
+        encode(texts)
+        return process_time() - start
+
+    def plain(texts):
+        return own.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+
+    looked_up, encoded = zip(*((seconds(own.encode), seconds(plain)) for _ in range(7)))
+    assert 5 * min(looked_up) < min(encoded)
+
+
+def test_words_stay_right_when_older_ones_are_forgotten(definition):
+    own, texts = WordTokens(definition, most_words=5), odd_texts(100, seed=4)
+    for text in texts + texts[::-1]:
+        assert np.frombuffer(own.encode([text])[0], own.type).tolist() == own.tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_token_files_hold_all_documents_in_order(spark, definition):
     rows = random_documents(60)
     documents = table(spark, rows)
